@@ -125,8 +125,8 @@ _DUCK_TS = (
 
 ITEM_DICTIONARY_SQL = f"""
 SELECT stock_code,
-       coalesce(max(CASE WHEN description IS NOT NULL
-                         THEN struct_pack(ts := {_DUCK_TS}, inv := invoice_no, d := description) END).d,
+       coalesce(first(description ORDER BY {_DUCK_TS} DESC NULLS LAST, invoice_no DESC NULLS LAST, description DESC)
+                  FILTER (WHERE description IS NOT NULL),
                 stock_code) AS description
 FROM retail_lines WHERE stock_code IS NOT NULL GROUP BY stock_code
 """

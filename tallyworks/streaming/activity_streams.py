@@ -1,8 +1,14 @@
 """Streaming jobs over the activity stream.
 
-All of them first drop redelivered copies: ``withWatermark`` on ``postedTime`` plus
-``dropDuplicates(["id", "postedTime"])``.  Copies are equal in every column, so the
-pair identifies an activity, and its dedup state expires once the watermark passes.
+All of them first drop redelivered copies with a streaming ``dropDuplicates``.
+
+* With no ``lateness`` (the default for the running tables) the state holds one key
+  per activity id, spread over the shuffle partitions of the state store, so a copy
+  is recognised however late and in whatever order it arrives.
+* With a ``lateness`` (the hourly counts, whose input promises at most six hours of
+  delay) the dedup is watermarked on ``postedTime``: copies are equal in every column,
+  so ``(id, postedTime)`` identifies an activity and its state expires once the
+  watermark passes -- bounded state, at the price of trusting the delay bound.
 """
 
 from __future__ import annotations
@@ -16,8 +22,14 @@ from tallyworks.operators.activities import hashtag_texts, mention_names
 from tallyworks.streaming.common import ACTIVITY_LATENESS, part_writer, read_parts, run_until_caught_up
 
 
-def deduplicated(stream: DataFrame, lateness: str = ACTIVITY_LATENESS) -> DataFrame:
-    """Each activity once, however often and in whichever batches it is delivered."""
+def deduplicated(stream: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Each activity once, however often and in whichever batches it is delivered.
+
+    ``lateness`` bounds the dedup state by event time; leave it unset when the input
+    gives no bound on how late a first delivery may come.
+    """
+    if lateness is None:
+        return stream.dropDuplicates(["id"])
     return stream.withWatermark("postedTime", lateness).dropDuplicates(["id", "postedTime"])
 
 
@@ -38,15 +50,15 @@ def _counts(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(F.col(key).alias("key")).agg(F.count("*").alias("occurrences"))
 
 
-def hashtag_counts_stream(stream: DataFrame, table: str, checkpoint: str) -> None:
+def hashtag_counts_stream(stream: DataFrame, table: str, checkpoint: str, lateness: str | None = None) -> None:
     """Running hashtag use counts over distinct activities, committed per batch."""
-    slim = deduplicated(stream.select("id", "postedTime", "twitter_entities"))
+    slim = deduplicated(stream.select("id", "postedTime", "twitter_entities"), lateness)
     run_until_caught_up(_start(slim, checkpoint, table, lambda b: _counts(hashtag_texts(b), "tag")))
 
 
-def mention_counts_stream(stream: DataFrame, table: str, checkpoint: str) -> None:
+def mention_counts_stream(stream: DataFrame, table: str, checkpoint: str, lateness: str | None = None) -> None:
     """Running mention counts (shared objects only) over distinct activities."""
-    slim = deduplicated(stream.select("id", "postedTime", "object"))
+    slim = deduplicated(stream.select("id", "postedTime", "object"), lateness)
     run_until_caught_up(_start(slim, checkpoint, table, lambda b: _counts(mention_names(b), "user_name")))
 
 
@@ -87,7 +99,7 @@ def hourly_hashtag_counts_stream(stream: DataFrame, table: str, checkpoint: str,
 
 def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
     """The latest committed count of each (hour, tag): ``(window_start, tag, occurrences)``."""
-    parts = spark.read.parquet(table)
+    parts = read_parts(spark, table, T.StructType(HOURLY_PART.fields + [T.StructField("batch", T.LongType())]))
     latest = parts.groupBy("window_start", "tag").agg(
         F.max_by("occurrences", "batch").alias("occurrences")
     )
@@ -133,9 +145,9 @@ def _account_partial(batch: DataFrame) -> DataFrame:
     )
 
 
-def account_activity_upsert(stream: DataFrame, table: str, checkpoint: str) -> None:
+def account_activity_upsert(stream: DataFrame, table: str, checkpoint: str, lateness: str | None = None) -> None:
     """Upsert per-account summaries: posts, first/last posting time, latest display name."""
-    slim = deduplicated(stream.select("id", "postedTime", "actor"))
+    slim = deduplicated(stream.select("id", "postedTime", "actor"), lateness)
     run_until_caught_up(_start(slim, checkpoint, table, _account_partial))
 
 
@@ -153,10 +165,10 @@ def read_account_table(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
-def activity_dedupe_stream(stream: DataFrame, table: str, checkpoint: str) -> None:
+def activity_dedupe_stream(stream: DataFrame, table: str, checkpoint: str, lateness: str | None = None) -> None:
     """Append each distinct activity to ``table`` exactly once (file sink + commit log)."""
     query = (
-        deduplicated(stream)
+        deduplicated(stream, lateness)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
