@@ -1,9 +1,4 @@
-"""Parsing the retail export's unpadded ``M/D/YYYY H:MM`` timestamps.
-
-The text is matched with a regular expression and the fields are assembled with
-``try_make_timestamp(..., 'UTC')``, so the result is independent of the session time
-zone and impossible dates (``2/30/2024``) become NULL instead of raising.
-"""
+"""Parsing the retail export's unpadded ``M/D/YYYY H:MM`` timestamps, and UTC calendar helpers."""
 
 from __future__ import annotations
 
@@ -14,24 +9,15 @@ INVOICE_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-
 
 
 def parse_invoice_ts(text: Column) -> Column:
-    """UTC timestamp of an ``M/D/YYYY H:MM`` string; NULL when malformed or out of range."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, INVOICE_DATE_PATTERN, i).try_cast("int")
-
-    month, day, year, hour, minute = (part(i) for i in range(1, 6))
-    valid = (
-        text.rlike(INVOICE_DATE_PATTERN)
-        & month.between(1, 12)
-        & day.between(1, 31)
-        & hour.between(0, 23)
-        & minute.between(0, 59)
-    )
-    return F.when(
-        valid,
-        F.call_function(
-            "try_make_timestamp", year, month, day, hour, minute, F.lit(0), F.lit("UTC")
-        ),
-    )
+    """UTC timestamp of an ``M/D/YYYY H:MM`` string; NULL when malformed or out of range.
+
+    One regular-expression check fixes the shape (1-2 digit month, day and hour, four
+    digit year, two digit minute); the datetime parser then rejects impossible values
+    (month 13, February 30, hour 24).  The text is parsed with an explicit ``+0000``
+    offset, so the session time zone never shifts the result.
+    """
+    parsed = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("M/d/yyyy H:mm Z"))
+    return F.when(text.rlike(INVOICE_DATE_PATTERN), parsed)
 
 
 def utc_day(ts: Column) -> Column:
