@@ -63,12 +63,16 @@ def index_labels(patients: DataFrame, label_col: str = "diabet") -> DataFrame:
     return counts.withColumn("label", (F.row_number().over(order) - 1).cast("double"))
 
 
+def split_bucket(key: F.Column, salt: str = SPLIT_SALT) -> F.Column:
+    """0..99 from the first eight hex digits of ``md5(salt + key)`` read as an integer."""
+    digest = F.md5(F.concat(F.lit(salt), key.cast("string")))
+    return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 100).cast("int")
+
+
 def keyed_split(patients: DataFrame, key: str = "patient_id", salt: str = SPLIT_SALT,
                 train_percent: int = TRAIN_PERCENT) -> DataFrame:
     """``(patient_id, bucket, is_train)`` from an MD5 hash of the salted key."""
-    digest = F.md5(F.concat(F.lit(salt), F.col(key).cast("string")))
-    h = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
-    bucket = (h % 100).cast("int")
+    bucket = split_bucket(F.col(key), salt)
     return patients.select(F.col(key).alias("patient_id"), bucket.alias("bucket")).withColumn(
         "is_train", F.col("bucket") < train_percent
     )
@@ -99,10 +103,10 @@ def prepared(patients: DataFrame, label_col: str = "diabet") -> tuple[DataFrame,
     labels = index_labels(patients, label_col)
     rows = labelled_rows(patients, label_col)
     assembler = VectorAssembler(inputCols=PATIENT_FEATURES, outputCol="features", handleInvalid="error")
-    split = keyed_split(rows).select("patient_id", "is_train")
-    # The label map has one row per class, so the join broadcasts a bounded table.
+    # The split is a column of the row itself, and the label map has one row per class,
+    # so the only join broadcasts a table bounded by the number of classes.
+    rows = rows.withColumn("is_train", split_bucket(F.col("patient_id")) < TRAIN_PERCENT)
     data = assembler.transform(rows).join(F.broadcast(labels.select(label_col, "label")), label_col)
-    data = data.join(split, "patient_id")
     return data.select("patient_id", "features", "label", "is_train"), labels
 
 

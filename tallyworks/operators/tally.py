@@ -21,19 +21,25 @@ def _fields(lines: DataFrame, line: str = "line") -> DataFrame:
     return lines.select("line_no", F.col(line).alias("line"), split_tokens(F.col(line), SEP).alias("f"))
 
 
-def split_tally_fields(lines: DataFrame, line: str = "line") -> DataFrame:
-    """``(line_no, record_id, name, kills, valid)`` for every line, bad values as NULL."""
+def parse_tally_lines(lines: DataFrame, line: str = "line") -> DataFrame:
+    """``(line_no, line, record_id, name, kills, valid)``: every line with its typed fields."""
     f = _fields(lines, line)
     first = F.get(F.col("f"), 0)
     third = F.get(F.col("f"), 2)
     return f.select(
         "line_no",
+        "line",
         F.when(is_int64(first), first.try_cast("bigint")).alias("record_id"),
         F.get(F.col("f"), 1).alias("name"),
         to_int32(third).alias("kills"),
     ).withColumn("valid", F.col("name").isNotNull() & F.col("kills").isNotNull())
 
 
+def split_tally_fields(lines: DataFrame, line: str = "line") -> DataFrame:
+    """``(line_no, record_id, name, kills, valid)`` for every line, bad values as NULL."""
+    return parse_tally_lines(lines, line).drop("line")
+
+
 def count_by_name(lines: DataFrame, line: str = "line") -> DataFrame:
     """``(name, records)`` over lines with at least three fields; the count is not parsed."""
     f = _fields(lines, line).where(F.size("f") >= 3)
@@ -58,15 +64,15 @@ def keyed_tally(fields: DataFrame) -> DataFrame:
     )
 
 
-def rejected_tally_lines(lines: DataFrame, fields: DataFrame) -> DataFrame:
-    """``(line_no, line, reason)`` for lines whose name or count is missing or invalid."""
-    bad = fields.where(~F.col("valid")).select(
+def rejected_tally_lines(parsed: DataFrame) -> DataFrame:
+    """``(line_no, line, reason)`` for lines of :func:`parse_tally_lines` that are not valid."""
+    return parsed.where(~F.col("valid")).select(
         "line_no",
+        "line",
         F.when(F.col("name").isNull(), F.lit("missing name"))
         .otherwise(F.lit("missing or invalid count"))
         .alias("reason"),
     )
-    return lines.select("line_no", "line").join(bad, "line_no")
 
 
 _DUCK_FIELDS = (

@@ -41,9 +41,9 @@ def word_count_job(lines: DataFrame, out: str) -> DataFrame:
 
 def keyed_tally_job(lines: DataFrame, out: str) -> DataFrame:
     """Per-name record counts and kill sums; invalid lines go to ``rejected``."""
-    fields = _written(tally.split_tally_fields(lines), f"{out}/fields")
-    write_table(tally.rejected_tally_lines(lines, fields), f"{out}/rejected")
-    return _written(tally.keyed_tally(fields), f"{out}/totals")
+    parsed = _written(tally.parse_tally_lines(lines), f"{out}/parsed")
+    write_table(tally.rejected_tally_lines(parsed), f"{out}/rejected")
+    return _written(tally.keyed_tally(parsed), f"{out}/totals")
 
 
 def numbers_report_job(lines: DataFrame, out: str) -> DataFrame:

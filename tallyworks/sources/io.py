@@ -62,9 +62,44 @@ def read_csv(
     )
 
 
-def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """JSON Lines with a declared (possibly nested) schema; no inference pass."""
-    return spark.read.schema(schema).json(path)
+def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",", header: bool = True) -> DataFrame:
+    """CSV with inferred column types (one extra pass over the data); empty fields are NULL.
+
+    Inference turns codes such as ``010`` into numbers, so production readers should
+    prefer :func:`read_csv` with a declared schema.
+    """
+    return (
+        spark.read.option("header", header)
+        .option("sep", sep)
+        .option("inferSchema", True)
+        .option("nullValue", "")
+        .csv(path)
+    )
+
+
+def read_tsv_headerless(spark: SparkSession, path: str) -> DataFrame:
+    """Tab-separated text without a header; columns are named ``_c0``, ``_c1``, ..."""
+    return read_csv_inferred(spark, path, sep="\t", header=False)
+
+
+def read_json(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """JSON Lines; with a declared (possibly nested) schema no inference pass runs."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.json(path)
+
+
+def sql_over_views(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
+    """Run ``query`` with each keyword frame visible under its keyword name.
+
+    Uses ``spark.sql`` with DataFrame arguments, so the frames stay scoped to this one
+    query instead of being registered in the session catalog.
+    """
+    return spark.sql(query, **frames)
+
+
+def preview(df: DataFrame, n: int = 10, order_by: list[Column] | None = None) -> DataFrame:
+    """The first ``n`` rows; with ``order_by`` the choice is repeatable (a top-n)."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
 
 
 def write_lines(df: DataFrame, path: str, line: Column | str = "line", order_by: list[Column] | None = None) -> None:

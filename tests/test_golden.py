@@ -65,5 +65,5 @@ def test_keyed_tally_golden(spark):
     assert got == {"batman": (2, 57), "shazam": (2, 87), "catwoman": (2, 47), "Batman ": (1, 1)}
     counts = {r["name"]: r["records"] for r in T.count_by_name(_lines(spark, lines)).collect()}
     assert counts["batman"] == 3  # the line with 'x' counts, the one with an empty count does not
-    rejected = {r["line_no"] for r in T.rejected_tally_lines(_lines(spark, lines), fields).collect()}
+    rejected = {r["line_no"] for r in T.rejected_tally_lines(T.parse_tally_lines(_lines(spark, lines))).collect()}
     assert rejected == {6, 7, 9}
