@@ -108,7 +108,7 @@ def hashtag_itemsets(spark, tables_dir):
     from pyspark.sql import functions as F
 
     df = activities(spark, tables_dir)
-    once = df.select("id", F.col(act.HASHTAGS_PATH).alias("_h")).dropDuplicates(["id"])
+    once = df.select("id", F.col(act.HASHTAGS_PATH).alias("_h")).distinct()
     tx = once.select(
         F.coalesce(
             F.array_sort(F.array_distinct(F.filter(F.transform("_h", lambda h: h.getField("text")),

@@ -130,14 +130,16 @@ def mention_pairs(activities: DataFrame) -> DataFrame:
     slim = activities.select(
         "id", F.col("actor.id").alias("actor_id"), F.col(MENTIONS_PATH).alias("_mentions")
     )
-    once = slim.dropDuplicates(["id"]).where(F.col("actor_id").isNotNull())
+    # Copies of an activity are equal in every column, so a keys-only distinct over the
+    # slim projection removes them with a hash aggregate (no sort, no value buffers).
+    once = slim.distinct().where(F.col("actor_id").isNotNull())
     names = mention_names(once, "_mentions", keep=["actor_id"])
     return names.groupBy("actor_id", "user_name").agg(F.count("*").alias("occurrences"))
 
 
 def body_word_count(activities: DataFrame) -> DataFrame:
     """``(word, occurrences)`` over the bodies of distinct activities, JVM split rules."""
-    bodies = activities.select("id", "body").dropDuplicates(["id"]).where(F.col("body").isNotNull())
+    bodies = activities.select("id", "body").distinct().where(F.col("body").isNotNull())
     tokens = bodies.select(F.explode(split_tokens(F.col("body"), " ")).alias("token"))
     return word_count(tokens)
 

@@ -18,12 +18,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.formatting import format_itemset, format_rule
 from tallyworks.operators.ranking import ranked_all
+from tallyworks.plans.storage import run_folder
 
 
 @dataclass
@@ -44,29 +46,57 @@ def mine(
 ) -> MinedBaskets:
     """Fit FP-growth once and expose itemsets and rules as ordinary DataFrames.
 
+    The model's itemsets are backed by a lazy RDD that would re-run the whole mining
+    on every action, so they are written once as a table under the session's shared
+    checkpoint folder (one pass, lineage cut) and the rules are derived from it.
     ``num_partitions`` sets the parallelism of the growth phase; by default it follows
     the input, which AQE may have shrunk, so large inputs should pass it explicitly.
-    The basket column is projected first so the model caches only the item arrays.
     """
-    data = baskets.select(F.col(items).alias("items"))
-    fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence)
-    if num_partitions:
-        fp = fp.setNumPartitions(num_partitions)
-    model = fp.fit(data)
-    n = data.count()
-    itemsets = model.freqItemsets.select(
-        F.array_sort("items").alias("items"),
-        F.size("items").cast("int").alias("size"),
-        F.col("freq").cast("bigint").alias("freq"),
+    data = baskets.select(F.col(items).alias("items")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = data.count()
+        fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence)
+        if num_partitions:
+            fp = fp.setNumPartitions(num_partitions)
+        model = fp.fit(data)
+        location = run_folder(baskets.sparkSession, "frequent_itemsets")
+        model.freqItemsets.select(
+            F.array_sort("items").alias("items"),
+            F.size("items").cast("int").alias("size"),
+            F.col("freq").cast("bigint").alias("freq"),
+        ).write.parquet(location)
+        itemsets = baskets.sparkSession.read.parquet(location)
+    finally:
+        data.unpersist()
+    return MinedBaskets(itemsets=itemsets, rules=rules_from_itemsets(itemsets, n, min_confidence), baskets=n)
+
+
+def rules_from_itemsets(itemsets: DataFrame, baskets: int, min_confidence: float) -> DataFrame:
+    """Single-consequent rules ``X - {y} => y`` from a complete table of frequent itemsets.
+
+    Each itemset of size ``k >= 2`` yields its ``k`` (antecedent, consequent) splits --
+    linear in the output, no pairs -- joined to the antecedent's and the consequent's
+    own frequencies.  Downward closure guarantees both are in the table.
+    """
+    n = float(baskets)
+    splits = itemsets.where(F.col("size") >= 2).select(
+        F.col("freq").alias("freq_union"), "items", F.posexplode("items").alias("drop_pos", "consequent")
+    ).select(
+        F.filter("items", lambda x, i: i != F.col("drop_pos")).alias("antecedent"), "consequent", "freq_union"
+    )
+    antecedents = itemsets.select(F.col("items").alias("antecedent"), F.col("freq").alias("freq_antecedent"))
+    singles = itemsets.where(F.col("size") == 1).select(
+        F.col("items").getItem(0).alias("consequent"), F.col("freq").alias("freq_consequent")
     )
-    rules = model.associationRules.select(
-        F.array_sort("antecedent").alias("antecedent"),
-        F.col("consequent").getItem(0).alias("consequent"),
-        F.col("confidence"),
-        F.col("support"),
-        F.col("lift"),
+    joined = splits.join(antecedents, "antecedent").join(singles, "consequent")
+    confidence = F.col("freq_union").cast("double") / F.col("freq_antecedent").cast("double")
+    return joined.select(
+        "antecedent",
+        "consequent",
+        confidence.alias("confidence"),
+        (F.col("freq_union").cast("double") / F.lit(n)).alias("support"),
+        (confidence / (F.col("freq_consequent").cast("double") / F.lit(n))).alias("lift"),
     ).where(F.col("confidence") >= F.lit(min_confidence))
-    return MinedBaskets(itemsets=itemsets, rules=rules, baskets=n)
 
 
 def frequent_itemsets(baskets: DataFrame, min_support: float, items: str = "items",

@@ -16,16 +16,37 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
+def read_table(
+    spark: SparkSession,
+    tables_dir: str,
+    name: str,
+    schema: StructType | None = None,
+    spread: bool = True,
+) -> DataFrame:
     """Read the parquet table ``name`` from ``tables_dir``.
 
     With ``schema`` the declared columns are selected and cast, so later operators can
-    rely on names and types even if the file carries extra columns.
+    rely on names and types even if the file carries extra columns.  With ``spread``,
+    see :func:`spread_small_input`.
     """
     df = spark.read.parquet(table_path(tables_dir, name))
-    if schema is None:
+    if schema is not None:
+        df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spread_small_input(df) if spread else df
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the cluster has task slots.
+
+    A parquet row group cannot be split, so a small table stored as one row group is
+    read by a single task, and every CPU-heavy expression after it (tokenising,
+    validation, array statistics) would run on one core.  Large inputs already scan as
+    many splits and are returned unchanged, so this never adds a shuffle at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
         return df
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.repartition(slots)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -10,6 +10,7 @@ from tallyworks.operators import activities as A
 from tallyworks.operators import retail as R
 from tallyworks.operators import words as W
 from tallyworks.plans import jobs
+from tallyworks.sources import io
 from tallyworks.sources.schemas import ACTIVITY_SCHEMA, LINES_SCHEMA, RETAIL_SCHEMA
 from tallyworks.streaming import activity_streams as S
 from tallyworks.streaming import retail_streams as RS
@@ -84,7 +85,7 @@ def test_mention_counts_and_accounts_stream(spark, sf001, scratch):
 
 
 def test_hourly_counts_include_late_rows(spark, sf001, scratch):
-    acts = catalog.activities(spark, sf001)
+    acts = io.read_table(spark, sf001, "activities", ACTIVITY_SCHEMA, spread=False)
     table, ck = os.path.join(scratch, "t"), os.path.join(scratch, "ck")
     # Files cut in the table's own row order, which carries its late deliveries.
     ordered = acts.withColumn("_row", F.col("_metadata.row_index"))
