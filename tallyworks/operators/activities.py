@@ -22,6 +22,14 @@ MENTIONS_PATH = "object.twitter_entities.user_mentions"
 HASHTAGS_PATH = "twitter_entities.hashtags"
 
 
+def project_nested(activities: DataFrame, *paths: str) -> DataFrame:
+    """Select top-level or dotted nested fields, named by their last path element.
+
+    Only the selected leaves are read from a columnar source (nested schema pruning).
+    """
+    return activities.select(*[F.col(p).alias(p.split(".")[-1]) for p in paths])
+
+
 def distinct_activities(activities: DataFrame) -> DataFrame:
     """One row per activity id; copies of a redelivered activity are equal, so any one is kept."""
     return activities.dropDuplicates(["id"])

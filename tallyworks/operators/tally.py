@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.integers import is_int64, to_int32
 from tallyworks.functions.tokens import split_tokens
+from tallyworks.operators.keyed import count_by_key, sum_by_key
 
 SEP = ";"
 
@@ -43,16 +44,12 @@ def split_tally_fields(lines: DataFrame, line: str = "line") -> DataFrame:
 def count_by_name(lines: DataFrame, line: str = "line") -> DataFrame:
     """``(name, records)`` over lines with at least three fields; the count is not parsed."""
     f = _fields(lines, line).where(F.size("f") >= 3)
-    return f.groupBy(F.get(F.col("f"), 1).alias("name")).agg(F.count("*").alias("records"))
+    return count_by_key(f.select(F.get(F.col("f"), 1).alias("name")), "name", "records")
 
 
 def sum_by_name(fields: DataFrame) -> DataFrame:
     """``(name, total_kills)`` over the valid rows of :func:`split_tally_fields`."""
-    return (
-        fields.where("valid")
-        .groupBy("name")
-        .agg(F.sum(F.col("kills").cast("bigint")).alias("total_kills"))
-    )
+    return sum_by_key(fields.where("valid"), "name", "kills", "total_kills")
 
 
 def keyed_tally(fields: DataFrame) -> DataFrame:

@@ -65,6 +65,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return df.select(pos.alias("pos"), F.col("value").alias("line"))
 
 
+def from_rows(spark: SparkSession, rows: list[tuple], schema: StructType | str) -> DataFrame:
+    """A small literal table (report titles, sample transactions) with an explicit schema."""
+    return spark.createDataFrame(rows, schema)
+
+
 def read_csv(
     spark: SparkSession,
     path: str,

@@ -67,3 +67,24 @@ def test_keyed_tally_golden(spark):
     assert counts["batman"] == 3  # the line with 'x' counts, the one with an empty count does not
     rejected = {r["line_no"] for r in T.rejected_tally_lines(T.parse_tally_lines(_lines(spark, lines))).collect()}
     assert rejected == {6, 7, 9}
+
+
+def test_generic_keyed_operators(spark):
+    from tallyworks.operators.keyed import count_by_key, split_fields, sum_by_key
+
+    lines = _lines(spark, ["1;batman;23", "2;shazam;45", "4;batman;34", "9;robin"])
+    fields = split_fields(lines, ";", {"id": 0, "name": 1, "kills": 2})
+    assert fields.columns == ["line_no", "id", "name", "kills"]
+    counts = {r["name"]: r["n"] for r in count_by_key(fields, "name").collect()}
+    sums = {r["name"]: r["total"] for r in sum_by_key(fields, "name", "kills").collect()}
+    assert counts == {"batman": 2, "shazam": 1, "robin": 1}
+    assert sums == {"batman": 57, "shazam": 45, "robin": None}
+
+
+def test_project_nested(spark, sf0001):
+    from tallyworks import catalog
+    from tallyworks.operators.activities import project_nested
+
+    df = project_nested(catalog.activities(spark, sf0001), "body", "actor.displayName", "twitter_entities.hashtags")
+    assert df.columns == ["body", "displayName", "hashtags"]
+    assert df.count() == catalog.activities(spark, sf0001).count()
