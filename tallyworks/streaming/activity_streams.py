@@ -17,9 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyworks.functions.timeparse import utc_hour_start
 from tallyworks.operators.activities import hashtag_texts, mention_names
-from tallyworks.streaming.common import ACTIVITY_LATENESS, part_writer, read_parts, run_until_caught_up
+from tallyworks.streaming.common import (
+    ACTIVITY_LATENESS,
+    MergeTable,
+    part_writer,
+    read_parts,
+    run_until_caught_up,
+)
 
 
 def deduplicated(stream: DataFrame, lateness: str | None = None) -> DataFrame:
@@ -33,40 +38,56 @@ def deduplicated(stream: DataFrame, lateness: str | None = None) -> DataFrame:
     return stream.withWatermark("postedTime", lateness).dropDuplicates(["id", "postedTime"])
 
 
-def _start(df: DataFrame, checkpoint: str, table: str, transform, mode: str = "append"):
+def _start(df: DataFrame, checkpoint: str, write_batch, mode: str = "append"):
     return (
         df.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(part_writer(table, transform))
+        .foreachBatch(write_batch)
         .trigger(availableNow=True)
         .start()
     )
 
 
+# --- running counts --------------------------------------------------------------------
+
 COUNT_PART = T.StructType([T.StructField("key", T.StringType()), T.StructField("occurrences", T.LongType())])
 
 
+def _sum_counts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("key").agg(F.sum("occurrences").alias("occurrences"))
+
+
+def count_table(table: str, snapshot_every: int = 50) -> MergeTable:
+    """A running ``(key, occurrences)`` table merged by summing."""
+    return MergeTable(table, COUNT_PART, _sum_counts, snapshot_every)
+
+
 def _counts(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(F.col(key).alias("key")).agg(F.count("*").alias("occurrences"))
 
 
-def hashtag_counts_stream(stream: DataFrame, table: str, checkpoint: str, lateness: str | None = None) -> None:
+def hashtag_counts_stream(stream: DataFrame, table: str, checkpoint: str, lateness: str | None = None,
+                          snapshot_every: int = 50) -> None:
     """Running hashtag use counts over distinct activities, committed per batch."""
     slim = deduplicated(stream.select("id", "postedTime", "twitter_entities"), lateness)
-    run_until_caught_up(_start(slim, checkpoint, table, lambda b: _counts(hashtag_texts(b), "tag")))
+    writer = count_table(table, snapshot_every).writer(lambda b: _counts(hashtag_texts(b), "tag"))
+    run_until_caught_up(_start(slim, checkpoint, writer))
 
 
-def mention_counts_stream(stream: DataFrame, table: str, checkpoint: str, lateness: str | None = None) -> None:
+def mention_counts_stream(stream: DataFrame, table: str, checkpoint: str, lateness: str | None = None,
+                          snapshot_every: int = 50) -> None:
     """Running mention counts (shared objects only) over distinct activities."""
     slim = deduplicated(stream.select("id", "postedTime", "object"), lateness)
-    run_until_caught_up(_start(slim, checkpoint, table, lambda b: _counts(mention_names(b), "user_name")))
+    writer = count_table(table, snapshot_every).writer(lambda b: _counts(mention_names(b), "user_name"))
+    run_until_caught_up(_start(slim, checkpoint, writer))
 
 
 def read_running_counts(spark: SparkSession, table: str, key: str) -> DataFrame:
-    """Merge the committed count parts: ``(key, occurrences)`` summed over batches."""
-    parts = read_parts(spark, table, COUNT_PART)
-    return parts.groupBy(F.col("key").alias(key)).agg(F.sum("occurrences").alias("occurrences"))
+    """The merged running counts: ``(key, occurrences)``."""
+    return count_table(table).read(spark).withColumnRenamed("key", key)
+
 
+# --- hourly counts ---------------------------------------------------------------------
 
 HOURLY_PART = T.StructType(
     [
@@ -82,9 +103,10 @@ def hourly_hashtag_counts_stream(stream: DataFrame, table: str, checkpoint: str,
     """Hashtag counts per UTC hour of posting, late activities counted in their own hour.
 
     A watermarked streaming aggregation keeps one running count per (hour, tag) in the
-    state store and drops an hour's state once the watermark has passed its end; each
-    batch commits the counts it produced.  Update mode reports every changed hour, so
-    the table holds the full count of every hour when the stream is caught up.
+    state store and drops an hour's state once the watermark has passed its end, so
+    state stays bounded.  Update mode commits, per batch, the current count of every
+    hour that changed; the latest committed count of an hour is its count, and it is
+    final once the watermark has passed the hour's end.
     """
     uses = hashtag_texts(
         deduplicated(stream.select("id", "postedTime", "twitter_entities"), lateness), keep=["postedTime"]
@@ -94,19 +116,16 @@ def hourly_hashtag_counts_stream(stream: DataFrame, table: str, checkpoint: str,
         .agg(F.count("*").alias("occurrences"))
         .select(F.col("w.start").alias("window_start"), "tag", "occurrences")
     )
-    run_until_caught_up(_start(hourly, checkpoint, table, lambda b: b, mode="update"))
+    run_until_caught_up(_start(hourly, checkpoint, part_writer(table, lambda b: b), mode="update"))
 
 
 def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
     """The latest committed count of each (hour, tag): ``(window_start, tag, occurrences)``."""
     parts = read_parts(spark, table, T.StructType(HOURLY_PART.fields + [T.StructField("batch", T.LongType())]))
-    latest = parts.groupBy("window_start", "tag").agg(
-        F.max_by("occurrences", "batch").alias("occurrences")
-    )
-    return latest.select(
-        utc_hour_start(F.col("window_start")).alias("window_start"), "tag", "occurrences"
-    )
+    return parts.groupBy("window_start", "tag").agg(F.max_by("occurrences", "batch").alias("occurrences"))
+
 
+# --- account upserts -------------------------------------------------------------------
 
 ACCOUNT_PART = T.StructType(
     [
@@ -128,6 +147,15 @@ ACCOUNT_PART = T.StructType(
 )
 
 
+def _merge_accounts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("actor_id").agg(
+        F.sum("posts").alias("posts"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.max("named").alias("named"),
+    )
+
+
 def _account_partial(batch: DataFrame) -> DataFrame:
     rows = batch.select(
         F.col("actor.id").alias("actor_id"),
@@ -145,26 +173,28 @@ def _account_partial(batch: DataFrame) -> DataFrame:
     )
 
 
-def account_activity_upsert(stream: DataFrame, table: str, checkpoint: str, lateness: str | None = None) -> None:
+def account_table(table: str, snapshot_every: int = 50) -> MergeTable:
+    """Per-account summaries merged by sum, min, max and the latest named post."""
+    return MergeTable(table, ACCOUNT_PART, _merge_accounts, snapshot_every)
+
+
+def account_activity_upsert(stream: DataFrame, table: str, checkpoint: str, lateness: str | None = None,
+                            snapshot_every: int = 50) -> None:
     """Upsert per-account summaries: posts, first/last posting time, latest display name."""
     slim = deduplicated(stream.select("id", "postedTime", "actor"), lateness)
-    run_until_caught_up(_start(slim, checkpoint, table, _account_partial))
+    run_until_caught_up(_start(slim, checkpoint, account_table(table, snapshot_every).writer(_account_partial)))
 
 
 def read_account_table(spark: SparkSession, table: str) -> DataFrame:
-    """Merge account parts: posts summed, times by min/max, name of the latest named post."""
-    parts = read_parts(spark, table, ACCOUNT_PART)
-    merged = parts.groupBy("actor_id").agg(
-        F.sum("posts").alias("posts"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.max("named").alias("named"),
-    )
+    """``(actor_id, posts, first_seen, last_seen, display_name)``, one row per account."""
+    merged = account_table(table).read(spark)
     return merged.select(
         "actor_id", "posts", "first_seen", "last_seen", F.col("named.displayName").alias("display_name")
     )
 
 
+# --- exactly-once dedup ----------------------------------------------------------------
+
 def activity_dedupe_stream(stream: DataFrame, table: str, checkpoint: str, lateness: str | None = None) -> None:
     """Append each distinct activity to ``table`` exactly once (file sink + commit log)."""
     query = (

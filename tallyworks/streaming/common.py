@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -49,3 +52,58 @@ def read_parts(spark: SparkSession, table: str, schema: StructType) -> DataFrame
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return spark.createDataFrame([], schema)
         raise
+
+
+@dataclass
+class MergeTable:
+    """A keyed table kept current by micro-batches, without a table format.
+
+    Every batch commits one folder ``batch=<id>/kind=delta`` holding the batch's partial
+    aggregate; every ``snapshot_every`` batches the batch instead commits
+    ``batch=<id>/kind=snapshot``: the whole table merged up to and including it.  A
+    reader takes the newest snapshot plus the deltas after it, so reads stay bounded
+    however long the stream runs.  ``merge`` combines rows of the part schema into one
+    row per key with the same schema (sum, min, max, set union), so the result does
+    not depend on how rows were split into batches.  Folders are rewritten whole when
+    a batch is retried, which makes every commit idempotent.
+    """
+
+    path: str
+    schema: StructType
+    merge: Callable[[DataFrame], DataFrame]
+    snapshot_every: int = 50
+
+    def _parts(self, spark: SparkSession) -> DataFrame:
+        full = T.StructType(
+            self.schema.fields + [T.StructField("batch", T.LongType()), T.StructField("kind", T.StringType())]
+        )
+        return read_parts(spark, self.path, full)
+
+    def _current(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        parts = self._parts(spark)
+        if before is not None:
+            parts = parts.where(F.col("batch") < before)
+        snapshots = parts.where(F.col("kind") == "snapshot").agg(F.max("batch").alias("b")).first()
+        latest = snapshots["b"] if snapshots else None
+        if latest is not None:
+            parts = parts.where(
+                ((F.col("batch") == latest) & (F.col("kind") == "snapshot")) | (F.col("batch") > latest)
+            )
+        return parts.drop("batch", "kind")
+
+    def writer(self, partial: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+        """A ``foreachBatch`` function committing ``partial(batch)`` as a delta or snapshot."""
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            part = partial(batch).select(*[f.name for f in self.schema.fields])
+            if self.snapshot_every and batch_id > 0 and batch_id % self.snapshot_every == 0:
+                merged = self.merge(self._current(batch.sparkSession, before=batch_id).unionByName(part))
+                merged.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}/kind=snapshot")
+            else:
+                part.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}/kind=delta")
+
+        return write
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The merged table: one row per key."""
+        return self.merge(self._current(spark))

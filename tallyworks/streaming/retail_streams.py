@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from tallyworks.functions.timeparse import parse_invoice_ts
 from tallyworks.plans.jobs import split_valid, validate_retail
-from tallyworks.streaming.common import read_parts, run_until_caught_up
+from tallyworks.streaming.common import MergeTable, run_until_caught_up
 
 
 def _start(df: DataFrame, checkpoint: str, write_batch):
@@ -44,6 +44,8 @@ def retail_ingest_stream(stream: DataFrame, clean: str, quarantine: str, checkpo
     run_until_caught_up(_start(stream, checkpoint, write))
 
 
+# --- item dictionary ---------------------------------------------------------------------
+
 DICTIONARY_PART = T.StructType(
     [
         T.StructField("stock_code", T.StringType()),
@@ -70,29 +72,31 @@ def _dictionary_partial(batch: DataFrame) -> DataFrame:
             F.col("description").alias("desc"),
         ),
     )
-    return (
-        batch.where(F.col("stock_code").isNotNull())
-        .groupBy("stock_code")
-        .agg(F.max(cand).alias("best"))
-    )
+    return batch.where(F.col("stock_code").isNotNull()).groupBy("stock_code").agg(F.max(cand).alias("best"))
 
 
-def item_dictionary_merge(stream: DataFrame, table: str, checkpoint: str) -> None:
-    """Merge each batch's best description per code into the dictionary table."""
+def _merge_dictionary(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("stock_code").agg(F.max("best").alias("best"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        _dictionary_partial(batch).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
-    run_until_caught_up(_start(stream, checkpoint, write))
+def dictionary_table(table: str, snapshot_every: int = 50) -> MergeTable:
+    """Best-ranked description candidate per code, merged by ``max``."""
+    return MergeTable(table, DICTIONARY_PART, _merge_dictionary, snapshot_every)
+
+
+def item_dictionary_merge(stream: DataFrame, table: str, checkpoint: str, snapshot_every: int = 50) -> None:
+    """Merge each batch's best description per code into the dictionary table."""
+    run_until_caught_up(_start(stream, checkpoint, dictionary_table(table, snapshot_every).writer(_dictionary_partial)))
 
 
 def read_dictionary(spark: SparkSession, table: str) -> DataFrame:
     """``(stock_code, description)``: the latest-ranked description, else the code itself."""
-    parts = read_parts(spark, table, DICTIONARY_PART)
-    best = parts.groupBy("stock_code").agg(F.max("best").alias("best"))
+    best = dictionary_table(table).read(spark)
     return best.select("stock_code", F.coalesce(F.col("best.desc"), F.col("stock_code")).alias("description"))
 
 
+# --- invoice baskets ---------------------------------------------------------------------
+
 BASKET_PART = T.StructType(
     [
         T.StructField("invoice_no", T.StringType()),
@@ -106,24 +110,27 @@ def _basket_partial(batch: DataFrame) -> DataFrame:
     return (
         batch.where(F.col("invoice_no").isNotNull() & F.col("stock_code").isNotNull())
         .groupBy("invoice_no")
-        .agg(F.collect_set("stock_code").alias("items"), F.count("*").alias("lines"))
+        .agg(F.array_sort(F.collect_set("stock_code")).alias("items"), F.count("*").alias("lines"))
     )
 
 
-def retail_baskets_upsert(stream: DataFrame, table: str, checkpoint: str) -> None:
-    """Merge each batch's lines into the basket table by invoice number."""
+def _merge_baskets(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("invoice_no").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+        F.sum("lines").alias("lines"),
+    )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        _basket_partial(batch).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
-    run_until_caught_up(_start(stream, checkpoint, write))
+def basket_table(table: str, snapshot_every: int = 50) -> MergeTable:
+    """Invoice baskets merged by item-set union and line-count sum."""
+    return MergeTable(table, BASKET_PART, _merge_baskets, snapshot_every)
+
+
+def retail_baskets_upsert(stream: DataFrame, table: str, checkpoint: str, snapshot_every: int = 50) -> None:
+    """Merge each batch's lines into the basket table by invoice number."""
+    run_until_caught_up(_start(stream, checkpoint, basket_table(table, snapshot_every).writer(_basket_partial)))
 
 
 def read_baskets(spark: SparkSession, table: str) -> DataFrame:
-    """``(invoice_no, items, lines)``: item sets unioned and line counts summed over parts."""
-    parts = read_parts(spark, table, BASKET_PART)
-    merged = parts.groupBy("invoice_no").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-        F.sum("lines").alias("lines"),
-    )
-    return merged
+    """``(invoice_no, items, lines)``: one row per invoice."""
+    return basket_table(table).read(spark)

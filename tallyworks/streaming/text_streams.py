@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyworks.operators.words import line_word_count
-from tallyworks.streaming.common import part_writer, read_parts, run_until_caught_up
-from tallyworks.streaming.activity_streams import COUNT_PART
+from tallyworks.streaming.activity_streams import count_table
+from tallyworks.streaming.common import run_until_caught_up
 
 
-def word_count_stream(stream: DataFrame, table: str, checkpoint: str) -> None:
-    """Commit each batch's token counts as one part of the running-count table."""
+def word_count_stream(stream: DataFrame, table: str, checkpoint: str, snapshot_every: int = 50) -> None:
+    """Commit each batch's token counts into the running-count table."""
+    writer = count_table(table, snapshot_every).writer(lambda b: line_word_count(b).withColumnRenamed("word", "key"))
     query = (
         stream.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(part_writer(table, lambda b: line_word_count(b).withColumnRenamed("word", "key")))
+        .foreachBatch(writer)
         .trigger(availableNow=True)
         .start()
     )
@@ -23,6 +23,5 @@ def word_count_stream(stream: DataFrame, table: str, checkpoint: str) -> None:
 
 
 def read_word_counts(spark: SparkSession, table: str) -> DataFrame:
-    """``(word, occurrences)`` summed over all committed parts."""
-    parts = read_parts(spark, table, COUNT_PART)
-    return parts.groupBy(F.col("key").alias("word")).agg(F.sum("occurrences").alias("occurrences"))
+    """``(word, occurrences)`` over all committed batches."""
+    return count_table(table).read(spark).withColumnRenamed("key", "word")

@@ -139,3 +139,15 @@ def test_word_count_stream(spark, sf0001, scratch):
     got = {r["word"]: r["occurrences"] for r in TS.read_word_counts(spark, table).collect()}
     want = {r["word"]: r["occurrences"] for r in W.line_word_count(lines).collect()}
     assert got == want
+
+
+def test_snapshots_keep_reads_bounded_and_equal(spark, sf0001, scratch):
+    lines = catalog.text_table(spark, sf0001, "product_text")
+    table, ck = os.path.join(scratch, "t"), os.path.join(scratch, "ck")
+    _run_in_two_stops(spark, scratch, lines, LINES_SCHEMA,
+                      lambda s: TS.word_count_stream(s, table, ck, snapshot_every=2), parts=7)
+    kinds = {(r["batch"], r["kind"]) for r in spark.read.parquet(table).select("batch", "kind").distinct().collect()}
+    assert (2, "snapshot") in kinds and (4, "snapshot") in kinds and (5, "delta") in kinds
+    got = {r["word"]: r["occurrences"] for r in TS.read_word_counts(spark, table).collect()}
+    want = {r["word"]: r["occurrences"] for r in W.line_word_count(lines).collect()}
+    assert got == want
