@@ -250,3 +250,30 @@ FROM (SELECT actor_id, unnest(mentions) AS m
 WHERE m.name IS NOT NULL
 GROUP BY 1, 2
 """
+
+DISTINCT_ACTIVITIES_SQL = """
+SELECT DISTINCT * FROM activities
+"""
+
+ACTIVITY_REPORT_SQL = f"""
+SELECT 'top_mentions' AS section, rank, user_name AS item, CAST(NULL AS VARCHAR) AS label, occurrences
+FROM ({TOP_MENTIONS_SQL})
+UNION ALL
+SELECT 'rarest_hashtags', rank, tag, NULL, occurrences FROM ({RAREST_HASHTAGS_SQL})
+UNION ALL
+SELECT 'top_languages', rank, '[' || array_to_string(languages, ',') || ']', NULL, occurrences FROM ({TOP_LANGUAGES_SQL})
+UNION ALL
+SELECT 'top_users', rank, id, user_name, tweets FROM ({TOP_USERS_SQL})
+"""
+
+ACCOUNT_ACTIVITY_SQL = """
+SELECT actor.id AS actor_id, count(*) AS posts, min(postedTime) AS first_seen, max(postedTime) AS last_seen,
+       arg_max(actor.displayName, (postedTime, id)) FILTER (WHERE actor.displayName IS NOT NULL) AS display_name
+FROM (SELECT DISTINCT * FROM activities) WHERE actor.id IS NOT NULL GROUP BY 1
+"""
+
+HOURLY_HASHTAG_COUNTS_SQL = """
+SELECT date_trunc('hour', postedTime) AS window_start, h.text AS tag, count(*) AS occurrences
+FROM (SELECT postedTime, unnest(twitter_entities.hashtags) AS h FROM (SELECT DISTINCT * FROM activities))
+WHERE h.text IS NOT NULL GROUP BY 1, 2
+"""

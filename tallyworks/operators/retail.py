@@ -155,3 +155,16 @@ SELECT stock_code,
        count(DISTINCT CASE WHEN coalesce(starts_with(invoice_no, 'C'), false) THEN customer_id END) AS cancellers
 FROM retail_lines WHERE stock_code IS NOT NULL AND customer_id IS NOT NULL GROUP BY 1
 """
+
+BASKET_TABLE_SQL = """
+SELECT invoice_no, list_sort(list_distinct(list(stock_code))) AS items, count(*) AS lines
+FROM retail_lines WHERE invoice_no IS NOT NULL AND stock_code IS NOT NULL GROUP BY 1
+"""
+
+RETAIL_INGEST_SQL = f"""
+SELECT invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country,
+       ts AS invoice_ts, starts_with(invoice_no, 'C') AS is_cancellation
+FROM (SELECT *, {_DUCK_TS} AS ts FROM retail_lines)
+WHERE invoice_no IS NOT NULL AND stock_code IS NOT NULL AND quantity IS NOT NULL
+  AND unit_price IS NOT NULL AND ts IS NOT NULL
+"""

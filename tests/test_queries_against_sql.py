@@ -59,6 +59,26 @@ CASES = {
     "assemble_features": (catalog.assemble_features, C.ASSEMBLE_FEATURES_SQL),
     "index_labels": (catalog.index_labels, C.INDEX_LABELS_SQL),
     "keyed_split": (catalog.keyed_split, C.KEYED_SPLIT_SQL),
+    "word_count_job": (catalog.word_count_job, W.WORD_COUNT_SQL),
+    "keyed_tally_job": (catalog.keyed_tally_job, T.KEYED_TALLY_SQL),
+    "numbers_report_job": (catalog.numbers_report_job, N.NUMBERS_REPORT_SQL),
+    "activity_report_job": (catalog.activity_report_job, A.ACTIVITY_REPORT_SQL),
+    "activity_ingest_job": (catalog.activity_ingest_job, A.DISTINCT_ACTIVITIES_SQL),
+    "retail_ingest_job": (catalog.retail_ingest_job, R.RETAIL_INGEST_SQL),
+    "retail_baskets_upsert_job": (catalog.retail_baskets_upsert_job, R.BASKET_TABLE_SQL),
+    "activity_dedupe_stream": (catalog.activity_dedupe_stream, A.DISTINCT_ACTIVITIES_SQL),
+    "account_activity_upsert": (catalog.account_activity_upsert, A.ACCOUNT_ACTIVITY_SQL),
+    "retail_ingest_stream": (catalog.retail_ingest_stream, R.RETAIL_INGEST_SQL),
+    "item_dictionary_merge": (catalog.item_dictionary_merge, R.ITEM_DICTIONARY_SQL),
+    "word_count_stream": (catalog.word_count_stream, W.WORD_COUNT_SQL),
+    "hashtag_counts_stream": (catalog.hashtag_counts_stream, A.HASHTAG_COUNTS_SQL.replace("FROM activities", "FROM (SELECT DISTINCT * FROM activities)")),
+    "mention_counts_stream": (catalog.mention_counts_stream, A.MENTION_COUNTS_SQL.replace("FROM activities", "FROM (SELECT DISTINCT * FROM activities)")),
+}
+
+# The hourly stream trusts the promised six-hour lateness, which holds for the tables in
+# posting order but not for the shuffled odd copy.
+ORDERED_ONLY = {
+    "hourly_hashtag_counts_stream": (catalog.hourly_hashtag_counts_stream, A.HOURLY_HASHTAG_COUNTS_SQL),
 }
 
 
@@ -93,6 +113,15 @@ def tables(request, data_root):
     return path, duck(path)
 
 
+@pytest.mark.parametrize("name", sorted(ORDERED_ONLY))
+def test_ordered_stream_matches_sql(spark, data_root, name):
+    tables_dir = os.path.join(data_root, "sf0.01")
+    fn, sql = ORDERED_ONLY[name]
+    got = rows(fn(spark, tables_dir).collect())
+    want = rows(duck(tables_dir).sql(sql).fetchall())
+    assert len(got) > 0 and got == want
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_sql(spark, tables, name):
     tables_dir, con = tables
