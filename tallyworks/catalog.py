@@ -107,16 +107,29 @@ def hashtag_itemsets(spark, tables_dir):
     """Frequent sets of hashtags used together, one transaction per distinct activity."""
     from pyspark.sql import functions as F
 
+    return mining.frequent_itemsets(hashtag_transactions(spark, tables_dir), HASHTAG_MIN_SUPPORT)
+
+
+def hashtag_transactions(spark, tables_dir):
+    """One duplicate-free, sorted hashtag set per distinct activity (empty when none)."""
+    from pyspark.sql import functions as F
+
     df = activities(spark, tables_dir)
     once = df.select("id", F.col(act.HASHTAGS_PATH).alias("_h")).distinct()
-    tx = once.select(
+    return once.select(
+        "id",
         F.coalesce(
             F.array_sort(F.array_distinct(F.filter(F.transform("_h", lambda h: h.getField("text")),
                                                    lambda t: t.isNotNull()))),
             F.array().cast("array<string>"),
-        ).alias("items")
+        ).alias("items"),
     )
-    return mining.frequent_itemsets(tx, HASHTAG_MIN_SUPPORT)
+
+
+def hashtag_association_rules(spark, tables_dir):
+    """Rules between hashtags used together, at 1% support and 1% confidence."""
+    rules = mining.association_rules(hashtag_transactions(spark, tables_dir), HASHTAG_MIN_SUPPORT, 0.01)
+    return rules.select("antecedent", "consequent", "confidence", "lift")
 
 
 # --- number rows -------------------------------------------------------------------
@@ -285,6 +298,14 @@ def formatted_rules(spark, tables_dir):
     return mining.formatted_rules(named_rules(spark, tables_dir))
 
 
+def revenue_by_country(spark, tables_dir):
+    return ret.revenue_by_country(retail_lines(spark, tables_dir))
+
+
+def monthly_sales(spark, tables_dir):
+    return ret.monthly_sales(retail_lines(spark, tables_dir))
+
+
 def approx_distinct_customers(spark, tables_dir):
     return sketches.approx_distinct_customers(retail_lines(spark, tables_dir))
 

@@ -168,3 +168,52 @@ FROM (SELECT *, {_DUCK_TS} AS ts FROM retail_lines)
 WHERE invoice_no IS NOT NULL AND stock_code IS NOT NULL AND quantity IS NOT NULL
   AND unit_price IS NOT NULL AND ts IS NOT NULL
 """
+
+
+def revenue_by_country(retail: DataFrame) -> DataFrame:
+    """``(country, invoices, units, revenue)`` over lines with quantity and price present.
+
+    Cancellations carry negative quantities, so revenue is net of returns.  Revenue is
+    summed as a decimal so the total does not depend on the order of addition.
+    """
+    priced = retail.where(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull())
+    amount = (F.col("quantity").cast("decimal(20,0)") * F.col("unit_price").cast("decimal(20,4)"))
+    return priced.groupBy("country").agg(
+        F.count_distinct("invoice_no").alias("invoices"),
+        F.sum(F.col("quantity").cast("bigint")).alias("units"),
+        F.sum(amount).cast("decimal(38,4)").alias("revenue"),
+    )
+
+
+def monthly_sales(retail: DataFrame) -> DataFrame:
+    """``(month, invoices, lines, units, revenue)`` per UTC calendar month of the invoice date.
+
+    Lines whose date does not parse are left out; revenue is net of cancellations.
+    """
+    from tallyworks.functions.timeparse import utc_day
+
+    ts = parse_invoice_ts(F.col("invoice_date"))
+    dated = retail.select(
+        "invoice_no", "quantity", "unit_price", F.trunc(utc_day(ts), "month").alias("month")
+    ).where(F.col("month").isNotNull())
+    amount = F.col("quantity").cast("decimal(20,0)") * F.col("unit_price").cast("decimal(20,4)")
+    return dated.groupBy("month").agg(
+        F.count_distinct("invoice_no").alias("invoices"),
+        F.count("*").alias("lines"),
+        F.sum(F.col("quantity").cast("bigint")).alias("units"),
+        F.sum(amount).cast("decimal(38,4)").alias("revenue"),
+    )
+
+
+REVENUE_BY_COUNTRY_SQL = """
+SELECT country, count(DISTINCT invoice_no) AS invoices, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(CAST(quantity AS DECIMAL(20,0)) * CAST(unit_price AS DECIMAL(20,4))) AS DECIMAL(38,4)) AS revenue
+FROM retail_lines WHERE quantity IS NOT NULL AND unit_price IS NOT NULL GROUP BY 1
+"""
+
+MONTHLY_SALES_SQL = f"""
+SELECT CAST(date_trunc('month', ts) AS DATE) AS month, count(DISTINCT invoice_no) AS invoices, count(*) AS lines,
+       CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(CAST(quantity AS DECIMAL(20,0)) * CAST(unit_price AS DECIMAL(20,4))) AS DECIMAL(38,4)) AS revenue
+FROM (SELECT *, {_DUCK_TS} AS ts FROM retail_lines) WHERE ts IS NOT NULL GROUP BY 1
+"""

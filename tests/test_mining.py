@@ -154,3 +154,21 @@ def test_text_rules(spark, sf0001):
         conf = sets[tuple(sorted(ante + (y,)))] / sets[ante]
         assert math.isclose(lift, conf * n / sets[(y,)], rel_tol=1e-12)
     assert len(got) == sum(len(k) for k in sets if len(k) >= 2)
+
+
+def test_hashtag_rules_against_brute_force(spark, sf0001):
+    tx = [r["items"] for r in catalog.hashtag_transactions(spark, sf0001).collect()]
+    sets = brute_force(tx, 0.01)
+    n = len(tx)
+    want = {}
+    for items, freq in sets.items():
+        for y in items if len(items) > 1 else []:
+            ante = tuple(i for i in items if i != y)
+            conf = freq / sets[ante]
+            if conf >= 0.01:
+                want[(ante, y)] = (conf, conf * n / sets[(y,)])
+    got = {(tuple(r["antecedent"]), r["consequent"]): (r["confidence"], r["lift"])
+           for r in catalog.hashtag_association_rules(spark, sf0001).collect()}
+    assert set(got) == set(want)
+    for k, (c, l) in want.items():
+        assert math.isclose(got[k][0], c, rel_tol=1e-12) and math.isclose(got[k][1], l, rel_tol=1e-12)

@@ -59,6 +59,8 @@ CASES = {
     "assemble_features": (catalog.assemble_features, C.ASSEMBLE_FEATURES_SQL),
     "index_labels": (catalog.index_labels, C.INDEX_LABELS_SQL),
     "keyed_split": (catalog.keyed_split, C.KEYED_SPLIT_SQL),
+    "revenue_by_country": (catalog.revenue_by_country, R.REVENUE_BY_COUNTRY_SQL),
+    "monthly_sales": (catalog.monthly_sales, R.MONTHLY_SALES_SQL),
     "word_count_job": (catalog.word_count_job, W.WORD_COUNT_SQL),
     "keyed_tally_job": (catalog.keyed_tally_job, T.KEYED_TALLY_SQL),
     "numbers_report_job": (catalog.numbers_report_job, N.NUMBERS_REPORT_SQL),
