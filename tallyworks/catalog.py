@@ -329,7 +329,14 @@ def approx_distinct_mentioned(spark, tables_dir):
 # --- classifier --------------------------------------------------------------------
 
 def assemble_features(spark, tables_dir):
-    return clf.assemble_features(patients(spark, tables_dir))
+    """Feature arrays of complete rows; rows with a NULL feature are written to a report."""
+    import logging
+
+    rows = patients(spark, tables_dir)
+    report = _out(spark, "assemble_features") + "/skipped"
+    clf.skipped_feature_rows(rows).write.parquet(report)
+    logging.getLogger(__name__).info("rows skipped for NULL features: %s", report)
+    return clf.assemble_features(rows)
 
 
 def index_labels(spark, tables_dir):
@@ -455,7 +462,9 @@ def hourly_hashtag_counts_stream(spark, tables_dir):
     from tallyworks.streaming import activity_streams as s
 
     out = _out(spark, "hourly_hashtag_counts_stream")
-    s.hourly_hashtag_counts_stream(_stream(spark, tables_dir, "activities", ACTIVITY_SCHEMA), f"{out}/table", f"{out}/checkpoint")
+    s.hourly_hashtag_counts_stream(
+        _stream(spark, tables_dir, "activities", ACTIVITY_SCHEMA), f"{out}/table", f"{out}/checkpoint", final=f"{out}/final"
+    )
     return s.read_hourly_counts(spark, f"{out}/table")
 
 

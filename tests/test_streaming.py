@@ -90,12 +90,18 @@ def test_hourly_counts_include_late_rows(spark, sf001, scratch):
     # Files cut in the table's own row order, which carries its late deliveries.
     ordered = acts.withColumn("_row", F.col("_metadata.row_index"))
     in_order = ordered.repartitionByRange(6, "_row").sortWithinPartitions("_row").drop("_row")
+    final = os.path.join(scratch, "final")
     _run_in_two_stops(spark, scratch, in_order, ACTIVITY_SCHEMA,
-                      lambda s: S.hourly_hashtag_counts_stream(s, table, ck), parts=None)
+                      lambda s: S.hourly_hashtag_counts_stream(s, table, ck, final=final), parts=None)
     got = {(r[0], r[1]): r[2] for r in S.read_hourly_counts(spark, table).collect()}
     uses = A.hashtag_texts(A.distinct_activities(acts), keep=["postedTime"])
     want = {(r[0], r[1]): r[2] for r in uses.groupBy(F.date_trunc("hour", "postedTime"), "tag").count().collect()}
     assert got == want
+    published = [(r[0], r[1], r[2]) for r in S.read_final_hours(spark, final).collect()]
+    assert len(published) == len({(h, t) for h, t, _ in published}) > 0
+    assert all(want[(h, t)] == c for h, t, c in published)
+    newest = max(h for h, _ in want)
+    assert all(h < newest for h, _, _ in published)
 
 
 def test_dedupe_stream_writes_each_activity_once(spark, data_root, scratch):
