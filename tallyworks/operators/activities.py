@@ -178,7 +178,7 @@ def activity_report(activities: DataFrame) -> DataFrame:
     return mentions.unionByName(rare).unionByName(langs).unionByName(users)
 
 
-# Reference SQL (DuckDB dialect) for the counts above, over a view named ``activities``.
+# Equivalent SQL (DuckDB dialect), used by the tests, for the counts above, over a view named ``activities``.
 MENTION_COUNTS_SQL = """
 SELECT m.name AS user_name, count(*) AS occurrences
 FROM (SELECT unnest("object".twitter_entities.user_mentions) AS m FROM activities)

@@ -194,7 +194,7 @@ def precision_recall(predictions: DataFrame) -> DataFrame:
 
 _DUCK_COMPLETE = " AND ".join(f"{f} IS NOT NULL" for f in PATIENT_FEATURES)
 
-# Reference SQL (DuckDB dialect) over a view named ``patients``.
+# Equivalent SQL (DuckDB dialect), used by the tests, over a view named ``patients``.
 ASSEMBLE_FEATURES_SQL = f"""
 SELECT patient_id, [{", ".join(f"CAST({f} AS DOUBLE)" for f in PATIENT_FEATURES)}] AS features
 FROM patients WHERE {_DUCK_COMPLETE}

@@ -194,7 +194,7 @@ def text_transactions(lines: DataFrame, line: str = "line") -> DataFrame:
     return lines.select("line_no", distinct_items(F.col(line), " ").alias("items"))
 
 
-# Reference SQL (DuckDB dialect) over a view named ``basket_text``.
+# Equivalent SQL (DuckDB dialect), used by the tests, over a view named ``basket_text``.
 TEXT_TRANSACTIONS_SQL = """
 SELECT line_no, list_sort(list_distinct(list_filter(string_split(line, ' '), lambda t: t <> ''))) AS items
 FROM basket_text

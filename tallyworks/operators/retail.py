@@ -108,7 +108,7 @@ def customer_item_reach(retail: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over a view named ``retail_lines``.
+# Equivalent SQL (DuckDB dialect), used by the tests, over a view named ``retail_lines``.
 INVOICE_ITEMS_SQL = """
 SELECT invoice_no, stock_code FROM retail_lines WHERE invoice_no IS NOT NULL AND stock_code IS NOT NULL
 """

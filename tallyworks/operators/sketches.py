@@ -92,10 +92,3 @@ def approx_frequent_itemsets(baskets: DataFrame, min_support: float = 0.02) -> D
     return mined.itemsets.select(
         "items", "size", (F.col("freq") / F.lit(float(mined.baskets))).alias("support")
     )
-
-
-# Exact reference SQL (DuckDB dialect) that the estimates are checked against.
-EXACT_DISTINCT_CUSTOMERS_SQL = """
-SELECT country, count(DISTINCT customer_id) AS customers
-FROM retail_lines WHERE customer_id IS NOT NULL GROUP BY 1
-"""

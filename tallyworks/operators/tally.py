@@ -81,7 +81,7 @@ _DUCK_VALID_INT = (
     "AND TRY_CAST(f[3] AS BIGINT) BETWEEN -2147483648 AND 2147483647)"
 )
 
-# Reference SQL (DuckDB dialect) over a view named ``tally_lines``; DuckDB lists are 1-based.
+# Equivalent SQL (DuckDB dialect), used by the tests, over a view named ``tally_lines``; DuckDB lists are 1-based.
 SPLIT_TALLY_FIELDS_SQL = f"""
 SELECT line_no,
        CASE WHEN regexp_full_match(f[1], '-?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS record_id,

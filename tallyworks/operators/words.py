@@ -46,7 +46,7 @@ def _duck_tokens(expr: str) -> str:
     )
 
 
-# Reference SQL (DuckDB dialect) over a view named ``product_text``.
+# Equivalent SQL (DuckDB dialect), used by the tests, over a view named ``product_text``.
 TOKENIZE_LINES_SQL = f"""
 SELECT line_no, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS token_pos, unnest(toks) AS token
 FROM (SELECT line_no, {_duck_tokens('line')} AS toks FROM product_text)

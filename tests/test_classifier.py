@@ -58,6 +58,7 @@ def test_precision_recall_against_brute_force(spark):
 
 
 def test_index_labels_ties_sort_as_text(spark):
+    # Made-up patients whose class counts tie between 9 and 10.
     rows = [(i, *([1] * len(PATIENT_FEATURES)), d) for i, d in enumerate([9, 9, 10, 10, 3])]
     df = spark.createDataFrame(rows, ["patient_id", *PATIENT_FEATURES, "diabet"])
     got = {r["diabet"]: r["label"] for r in C.index_labels(df).collect()}

@@ -3,6 +3,7 @@
 from tallyworks.operators import numbers as N
 from tallyworks.operators import tally as T
 
+# Five made-up rows of integers with hand-computed statistics.
 NUMBER_LINES = ["1 5 3 21 65 45", "45 2 3 5 54 87 98", "65 45 5 3 1 56 54", "78 51 23 20 14 48 1", "321 54 7 8 965 1 5"]
 
 
@@ -35,6 +36,7 @@ def test_report_has_sixty_lines_in_order(spark):
 
 
 def test_dirty_number_lines(spark):
+    # Made-up dirty lines: repeats, negatives, overflow-sized sums, bad tokens, blanks, a tab.
     lines = ["5 3 5 1", "-10 0 7", "2147483647 2147483647", "12a 3", "", "   ", " 4", "1\t2", "3 -"]
     parsed = N.parse_number_lines(_lines(spark, lines))
     valid = {r["line_no"]: r["values"] for r in N.int_rows(parsed).collect()}
@@ -58,6 +60,7 @@ def test_token_chars(spark):
 
 
 def test_keyed_tally_golden(spark):
+    # Made-up tally records, including a missing count, a bad count and a blank-suffixed name.
     lines = ["1;batman;23", "2;shazam;45", "3;catwoman;13", "4;batman;34", "5;shazam;42", "6;catwoman;34",
              "7;batman;", "8;batman;x", "9;Batman ;1", "10;robin"]
     fields = T.split_tally_fields(_lines(spark, lines))
@@ -72,6 +75,7 @@ def test_keyed_tally_golden(spark):
 def test_generic_keyed_operators(spark):
     from tallyworks.operators.keyed import count_by_key, split_fields, sum_by_key
 
+    # Made-up records; the last one has no count.
     lines = _lines(spark, ["1;batman;23", "2;shazam;45", "4;batman;34", "9;robin"])
     fields = split_fields(lines, ";", {"id": 0, "name": 1, "kills": 2})
     assert fields.columns == ["line_no", "id", "name", "kills"]

@@ -1,4 +1,4 @@
-"""Every exact query against its reference SQL, run by DuckDB over the same parquet tables.
+"""Every exact query against its equivalent SQL, run by DuckDB over the same parquet tables.
 
 Runs on the sf0.01 tables and on the odd tables (NULLs, repeated rows and keys).
 """

@@ -27,6 +27,7 @@ def test_csv_round_trip_keeps_nulls_and_quoted_separators(spark, data_root, scra
 def test_inferred_csv_and_headerless_tsv(spark, scratch):
     path = os.path.join(scratch, "t.tsv")
     with open(path, "w", encoding="utf-8") as fh:
+        # Made-up passenger-like rows: a comma inside a field, empty fields, a quoted field.
         fh.write("1\tAllen, Mr\t22.5\n2\t\t\n3\t\"Quoted\"\t7\n")
     df = io.read_tsv_headerless(spark, path)
     assert df.columns == ["_c0", "_c1", "_c2"]
