@@ -40,10 +40,13 @@ def word_count_job(lines: DataFrame, out: str) -> DataFrame:
 
 
 def keyed_tally_job(lines: DataFrame, out: str) -> DataFrame:
-    """Per-name record counts and kill sums; invalid lines go to ``rejected``."""
-    parsed = _written(tally.parse_tally_lines(lines), f"{out}/parsed")
-    write_table(tally.rejected_tally_lines(parsed), f"{out}/rejected")
-    return _written(tally.keyed_tally(parsed), f"{out}/totals")
+    """Per-name record counts and kill sums; invalid lines go to ``rejected``.
+
+    Parsing is a cheap projection, so each output re-parses its own scan instead of
+    materialising a full parsed copy: two reads, and only the small outputs are written.
+    """
+    write_table(tally.rejected_tally_lines(tally.parse_tally_lines(lines)), f"{out}/rejected")
+    return _written(tally.keyed_tally(tally.parse_tally_lines(lines)), f"{out}/totals")
 
 
 def numbers_report_job(lines: DataFrame, out: str) -> DataFrame:
@@ -116,15 +119,20 @@ def diabetes_classifier_job(patients: DataFrame, out: str, max_iter: int = 100)
     write_table(clf.coefficients(trained), f"{out}/coefficients")
     write_table(trained.labels, f"{out}/labels")
     preds = _written(clf.holdout_predictions(trained), f"{out}/predictions")
-    usable = clf.labelled_rows(patients)
-    train_rows = trained.train.count()
-    dropped = patients.count() - usable.count()
-    summary = preds.agg(
-        F.lit(train_rows).cast("bigint").alias("train_rows"),
+    usable = clf.complete_rows(patients) & F.col("diabet").isNotNull()
+    in_train = clf.split_bucket(F.col("patient_id")) < clf.TRAIN_PERCENT
+    counts = patients.agg(
+        F.count_if(usable & in_train).alias("train_rows"),
+        F.count_if(~usable).alias("dropped_rows"),
+    )
+    scored = preds.agg(
         F.count("*").alias("test_rows"),
-        F.lit(dropped).cast("bigint").alias("dropped_rows"),
         F.count_if(F.col("label") == F.col("prediction")).alias("correct"),
     )
+    # Two one-row aggregates side by side: a join on a constant key of one row each.
+    summary = counts.withColumn("_k", F.lit(1)).join(scored.withColumn("_k", F.lit(1)), "_k").select(
+        "train_rows", "test_rows", "dropped_rows", "correct"
+    )
     return _written(summary, f"{out}/summary")
 
 
@@ -162,10 +170,10 @@ def split_valid(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
 def retail_ingest_job(retail: DataFrame, out: str) -> DataFrame:
     """Validate typed retail lines; valid rows to ``clean``, the rest to ``quarantine``.
 
-    The validity check runs once into a written table; both outputs read from it.
+    The check is a cheap projection, so each output filters its own scan: the data is
+    read twice and written once, with no intermediate full copy.
     """
-    checked = _written(validate_retail(retail), f"{out}/checked")
-    good, bad = split_valid(checked)
+    good, bad = split_valid(validate_retail(retail))
     write_table(bad, f"{out}/quarantine")
     return _written(good, f"{out}/clean")
 
