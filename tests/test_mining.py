@@ -174,3 +174,36 @@ def test_hashtag_rules_against_brute_force(spark, sf0001):
     assert set(got) == set(want)
     for k, (c, l) in want.items():
         assert math.isclose(got[k][0], c, rel_tol=1e-12) and math.isclose(got[k][1], l, rel_tol=1e-12)
+
+
+def test_sales_only_itemsets_equal_brute_force(spark, sf0001):
+    retail = catalog.retail_lines(spark, sf0001)
+    sales = retail.where("invoice_no IS NOT NULL AND stock_code IS NOT NULL AND NOT startswith(invoice_no, 'C')")
+    baskets = {}
+    for r in sales.select("invoice_no", "stock_code").collect():
+        baskets.setdefault(r[0], set()).add(r[1])
+    want = brute_force([sorted(b) for b in baskets.values()], 0.02)
+    got = {tuple(r["items"]): r["freq"] for r in catalog.sales_only_frequent_itemsets(spark, sf0001).collect()}
+    assert got == want and len(got) > 0
+
+
+def test_text_itemsets_job_equals_brute_force(spark, sf001, scratch):
+    from tallyworks.plans import jobs
+
+    lines = catalog.text_table(spark, sf001, "basket_text")
+    baskets = [sorted({t for t in r["line"].split(" ") if t}) for r in lines.collect()]
+    want = brute_force(baskets, 0.2)
+    got = {tuple(r["items"]): (r["size"], r["freq"]) for r in jobs.text_itemsets_job(lines, scratch).collect()}
+    assert got == {k: (len(k), v) for k, v in want.items()} and len(got) > 0
+    text = spark.read.text(os.path.join(scratch, "itemsets_text")).collect()
+    assert sorted(r["value"] for r in text) == sorted(f"[{','.join(k)}], {v}" for k, v in want.items())
+
+
+def test_formatted_rules_lines(spark, sf0001):
+    named = {(tuple(r["antecedent"]), r["consequent"]): r for r in catalog.named_rules(spark, sf0001).collect()}
+    lines = catalog.formatted_rules(spark, sf0001).collect()
+    assert len(lines) == len(named) > 0
+    for r in lines:
+        n = named[(tuple(r["antecedent"]), r["consequent"])]
+        want = f"[{','.join(n['antecedent_names'])}] => [{n['consequent_name']}], {n['confidence']!r}"
+        assert r["line"] == want

@@ -132,3 +132,12 @@ def test_query_matches_sql(spark, tables, name):
     want = rows(con.sql(sql).fetchall())
     assert len(got) > 0
     assert got == want
+
+
+def test_posts_by_display_name_matches_sql(spark, tables):
+    tables_dir, con = tables
+    name = "Turo Bravo"
+    got = catalog.posts_by_display_name(spark, tables_dir, name).select("id").collect()
+    want = con.execute("SELECT id FROM activities WHERE actor.displayName = ?", [name]).fetchall()
+    assert sorted(r[0] for r in got) == sorted(r[0] for r in want)
+    assert len(want) > 0
