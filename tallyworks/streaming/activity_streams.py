@@ -22,6 +22,7 @@ from tallyworks.streaming.common import (
     ACTIVITY_LATENESS,
     MergeTable,
     part_writer,
+    prefer_rocksdb_state,
     read_parts,
     run_until_caught_up,
 )
@@ -39,6 +40,7 @@ def deduplicated(stream: DataFrame, lateness: str | None = None) -> DataFrame:
 
 
 def _start(df: DataFrame, checkpoint: str, write_batch, mode: str = "append"):
+    prefer_rocksdb_state(df.sparkSession)
     return (
         df.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint)
@@ -233,6 +235,7 @@ def read_account_table(spark: SparkSession, table: str) -> DataFrame:
 
 def activity_dedupe_stream(stream: DataFrame, table: str, checkpoint: str, lateness: str | None = None) -> None:
     """Append each distinct activity to ``table`` exactly once (file sink + commit log)."""
+    prefer_rocksdb_state(stream.sparkSession)
     query = (
         deduplicated(stream, lateness)
         .writeStream.format("parquet")

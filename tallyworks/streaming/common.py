@@ -16,6 +16,22 @@ from pyspark.sql.types import StructType
 ACTIVITY_LATENESS = "7 hours"
 
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Use the RocksDB state store unless the session names a provider already.
+
+    Exact dedup keeps one entry per activity id; RocksDB keeps that state on local disk
+    with checkpointed changelogs instead of in executor memory.  The provider is
+    recorded in each query's checkpoint on its first start, so set it before starting.
+    """
+    current = spark.conf.get(_PROVIDER_KEY, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(_PROVIDER_KEY, ROCKSDB_STATE)
+
+
 def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """A parquet file stream over ``path`` (a folder or a glob) with a declared schema."""
     reader = spark.readStream.schema(schema)
