@@ -70,6 +70,41 @@ def from_rows(spark: SparkSession, rows: list[tuple], schema: StructType | str)
     return spark.createDataFrame(rows, schema)
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(line_no, line)``: text lines with dense 0-based numbers in file order.
+
+    Lines are read in parallel splits; the numbering is a range-partitioned sort on the
+    scan position with per-partition offsets, so no single task sees all lines.
+    """
+    from tallyworks.operators.ranking import ranked_all
+
+    lines = read_lines(spark, path)
+    numbered = ranked_all(lines, [F.col("pos")])
+    return numbered.select((F.col("rank") - 1).alias("line_no"), "line")
+
+
+def read_patients_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The screening CSV (eight measurements and the class, header names with spaces).
+
+    Columns are taken by position under the snake-case names the classifier uses, and
+    each row gets ``patient_id``, its dense 0-based position in the file.
+    """
+    from tallyworks.operators.ranking import ranked_all
+    from tallyworks.sources.schemas import PATIENT_SCHEMA
+
+    csv_schema = StructType([f for f in PATIENT_SCHEMA.fields if f.name != "patient_id"])
+    rows = read_csv(spark, path, csv_schema).withColumn(
+        "pos",
+        F.struct(
+            F.col("_metadata.file_path"),
+            F.col("_metadata.file_block_start"),
+            F.monotonically_increasing_id(),
+        ),
+    )
+    numbered = ranked_all(rows, [F.col("pos")])
+    return numbered.select((F.col("rank") - 1).alias("patient_id"), *[f.name for f in csv_schema.fields])
+
+
 def read_csv(
     spark: SparkSession,
     path: str,

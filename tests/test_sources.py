@@ -74,3 +74,31 @@ def test_sql_over_views(spark, sf0001):
     df = io.sql_over_views(spark, "SELECT count(*) AS n FROM {a} WHERE actor.displayName IS NOT NULL", a=acts)
     assert df.first()["n"] == acts.where(F.col("actor.displayName").isNotNull()).count()
     assert io.preview(acts, 5, [F.col("id")]).count() == 5
+
+
+def test_numbered_lines_are_dense_and_in_file_order(spark, scratch):
+    path = os.path.join(scratch, "numbers.txt")
+    # Made-up ragged integer rows, including an empty line and trailing blanks.
+    texts = [" ".join(str((i * 7 + j) % 100) for j in range(i % 9)) + (" " if i % 5 == 0 else "") for i in range(3000)]
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(texts))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        got = io.read_numbered_lines(spark, path).orderBy("line_no").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [r["line_no"] for r in got] == list(range(len(texts)))
+    assert [r["line"] for r in got] == texts
+
+
+def test_patients_csv(spark, scratch):
+    path = os.path.join(scratch, "patients.csv")
+    # Made-up screening rows in the CSV layout with spaced header names; one empty field.
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("pregnancy,glucose,arterial pressure,thickness of TC,insulin,body mass index,heredity,age,diabet\n")
+        fh.write("6,148,72,35,0,33.6,0.627,50,1\n1,85,66,29,0,26.6,0.351,31,0\n8,183,64,,0,23.3,0.672,32,1\n")
+    df = io.read_patients_csv(spark, path)
+    rows = df.orderBy("patient_id").collect()
+    assert [r["patient_id"] for r in rows] == [0, 1, 2]
+    assert rows[0]["arterial_pressure"] == 72 and rows[2]["thickness_of_tc"] is None
+    assert rows[1]["body_mass_index"] == 26.6 and rows[1]["diabet"] == 0
