@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators import activities as act
 from tallyworks.operators import classifier as clf
+from tallyworks.operators.joins import keep_keys
 from tallyworks.operators import mining
 from tallyworks.operators import numbers as num
 from tallyworks.operators import retail as ret
@@ -286,7 +287,7 @@ def named_rules(spark, tables_dir):
     rules = mining.association_rules(ret.invoice_baskets(retail), RETAIL_MIN_SUPPORT, RETAIL_MIN_CONFIDENCE)
     # Only codes that occur in a rule need a name: a semi-join against that small set
     # shrinks the dictionary aggregation before its shuffle.
-    wanted = retail.join(mining.rule_item_codes(rules), "stock_code", "left_semi")
+    wanted = keep_keys(retail, mining.rule_item_codes(rules), "stock_code")
     return mining.named_rules(rules, ret.item_dictionary(wanted))
 
 

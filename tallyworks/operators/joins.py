@@ -1,0 +1,25 @@
+"""Join helpers that broadcast only what has been measured to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a join side that may be shipped to every task; a few million short keys
+# stay well under executor memory.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows.
+
+    The count is an action, so pass frames that are cheap to count (already written or
+    small by construction).  Larger frames are returned unhinted and join by shuffle,
+    where adaptive execution can still split skewed partitions.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def keep_keys(big: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """Rows of ``big`` whose ``on`` value occurs in ``keys`` (a left semi-join)."""
+    return big.join(broadcast_if_small(keys.select(on).distinct()), on, "left_semi")

@@ -23,6 +23,7 @@ from tallyworks.operators import mining
 from tallyworks.operators import numbers as num
 from tallyworks.operators import retail as ret
 from tallyworks.operators import tally
+from tallyworks.operators.joins import keep_keys
 from tallyworks.operators import words
 from tallyworks.sources.io import write_lines, write_table
 
@@ -89,7 +90,7 @@ def market_basket_rules_job(retail: DataFrame, out: str, min_support: float = 0.
     itemsets = _written(mined.itemsets, f"{out}/itemsets")
     write_lines(itemsets, f"{out}/itemsets_text", format_itemset(F.col("items"), F.col("freq")))
     rules = _written(mined.rules, f"{out}/rules_raw")
-    wanted = retail.join(mining.rule_item_codes(rules), "stock_code", "left_semi")
+    wanted = keep_keys(retail, mining.rule_item_codes(rules), "stock_code")
     named = _written(mining.named_rules(rules, ret.item_dictionary(wanted)), f"{out}/rules")
     order = [F.desc("confidence"), F.asc("antecedent"), F.asc("consequent")]
     write_lines(
