@@ -30,56 +30,69 @@ HASHTAG_MIN_SUPPORT = 0.01
 
 
 def activities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The activity stream with its declared nested schema."""
     return read_table(spark, tables_dir, "activities", ACTIVITY_SCHEMA)
 
 
 def retail_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retail invoice lines with their declared schema."""
     return read_table(spark, tables_dir, "retail_lines", RETAIL_SCHEMA)
 
 
 def patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Screening records with their declared schema."""
     return read_table(spark, tables_dir, "patients", PATIENT_SCHEMA)
 
 
 def text_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A ``(line_no, line)`` text table."""
     return read_table(spark, tables_dir, name, LINES_SCHEMA)
 
 
 # --- activity stream ---------------------------------------------------------------
 
 def mention_counts(spark, tables_dir):
+    """Mentions per exact display name in the shared objects of activities."""
     return act.mention_counts(activities(spark, tables_dir))
 
 
 def hashtag_counts(spark, tables_dir):
+    """Uses per case-sensitive hashtag text."""
     return act.hashtag_counts(activities(spark, tables_dir))
 
 
 def language_counts(spark, tables_dir):
+    """Activities per whole account language list."""
     return act.language_counts(activities(spark, tables_dir))
 
 
 def user_activity_counts(spark, tables_dir):
+    """Activities per account, with the name on its earliest named activity."""
     return act.user_activity_counts(activities(spark, tables_dir))
 
 
 def top_mentions(spark, tables_dir):
+    """The ten most mentioned names."""
     return act.top_mentions(activities(spark, tables_dir))
 
 
 def rarest_hashtags(spark, tables_dir):
+    """The twenty least used hashtags."""
     return act.rarest_hashtags(activities(spark, tables_dir))
 
 
 def top_hashtags(spark, tables_dir):
+    """The ten most used hashtags."""
     return act.top_hashtags(activities(spark, tables_dir))
 
 
 def top_languages(spark, tables_dir):
+    """The ten most common language lists."""
     return act.top_languages(activities(spark, tables_dir))
 
 
 def top_users(spark, tables_dir):
+    """The twenty most active accounts."""
     return act.top_users(activities(spark, tables_dir))
 
 
@@ -93,14 +106,17 @@ def posts_by_display_name(spark, tables_dir, display_name: str | None = None):
 
 
 def hashtag_counts_by_language(spark, tables_dir):
+    """Hashtag uses per (language list, tag)."""
     return act.hashtag_counts_by_language(activities(spark, tables_dir))
 
 
 def mention_pairs(spark, tables_dir):
+    """How often each account mentions each name, over distinct activities."""
     return act.mention_pairs(activities(spark, tables_dir))
 
 
 def activity_body_word_count(spark, tables_dir):
+    """Word counts over the bodies of distinct activities."""
     return act.body_word_count(activities(spark, tables_dir))
 
 
@@ -140,86 +156,106 @@ def _parsed_numbers(spark, tables_dir):
 
 
 def int_rows(spark, tables_dir):
+    """Valid integer rows of the number lines."""
     return num.int_rows(_parsed_numbers(spark, tables_dir))
 
 
 def invalid_number_lines(spark, tables_dir):
+    """Number lines that fail to parse, with the first bad token."""
     return num.invalid_number_lines(_parsed_numbers(spark, tables_dir))
 
 
 def lenient_int_rows(spark, tables_dir):
+    """Every number line with its valid integers kept and the rest counted."""
     return num.lenient_int_rows(_parsed_numbers(spark, tables_dir))
 
 
 def row_statistics(spark, tables_dir):
+    """Sum, sum of multiples of five, max and min per integer row."""
     return num.row_statistics(int_rows(spark, tables_dir))
 
 
 def row_distinct_values(spark, tables_dir):
+    """Distinct values of each integer row in first-seen order."""
     return num.row_distinct_values(int_rows(spark, tables_dir))
 
 
 def number_totals(spark, tables_dir):
+    """Whole-file sum, sum of multiples of five, max and min."""
     return num.number_totals(row_statistics(spark, tables_dir))
 
 
 def distinct_numbers(spark, tables_dir):
+    """Every distinct integer with its number of occurrences."""
     return num.distinct_numbers(int_rows(spark, tables_dir))
 
 
 def line_concatenation(spark, tables_dir):
+    """Each number line's tokens glued together."""
     return num.line_concatenation(_parsed_numbers(spark, tables_dir))
 
 
 def filtered_char_concatenation(spark, tables_dir):
+    """Per number line, the characters whose code point is a multiple of five."""
     return num.filtered_char_concatenation(_parsed_numbers(spark, tables_dir))
 
 
 def token_char_stats(spark, tables_dir):
+    """Greatest, least and de-duplicated characters of every token."""
     return num.token_char_stats(_parsed_numbers(spark, tables_dir))
 
 
 def approx_number_quantiles(spark, tables_dir):
+    """Approximate quantiles of all integers of the valid rows."""
     return sketches.approx_number_quantiles(int_rows(spark, tables_dir))
 
 
 # --- product text and tallies ------------------------------------------------------
 
 def tokenize_lines(spark, tables_dir):
+    """Every token of the product text with its position."""
     return words.tokenize_lines(text_table(spark, tables_dir, "product_text"))
 
 
 def word_count(spark, tables_dir):
+    """Token counts over the product text."""
     return words.line_word_count(text_table(spark, tables_dir, "product_text"))
 
 
 def formatted_word_counts(spark, tables_dir):
+    """Word counts rendered as ``(word,n)`` lines."""
     return words.formatted_word_counts(word_count(spark, tables_dir))
 
 
 def approx_distinct_words(spark, tables_dir):
+    """Estimated distinct tokens and the exact token count of the product text."""
     return sketches.approx_distinct_words(text_table(spark, tables_dir, "product_text"))
 
 
 def split_tally_fields(spark, tables_dir):
+    """Typed fields of every tally record, bad values as NULL."""
     return tally.split_tally_fields(text_table(spark, tables_dir, "tally_lines"))
 
 
 def count_by_name(spark, tables_dir):
+    """Records per name among tally lines with three fields."""
     return tally.count_by_name(text_table(spark, tables_dir, "tally_lines"))
 
 
 def sum_by_name(spark, tables_dir):
+    """Total kills per name over valid tally records."""
     return tally.sum_by_name(split_tally_fields(spark, tables_dir))
 
 
 # --- text transactions -------------------------------------------------------------
 
 def text_transactions(spark, tables_dir):
+    """Each basket text line as a sorted set of distinct items."""
     return mining.text_transactions(text_table(spark, tables_dir, "basket_text"))
 
 
 def text_association_rules(spark, tables_dir):
+    """Rules between items of the text transactions at support 0.2."""
     rules = mining.association_rules(text_transactions(spark, tables_dir), TEXT_MIN_SUPPORT, TEXT_MIN_CONFIDENCE)
     return rules.select("antecedent", "consequent", "confidence", "lift")
 
@@ -227,43 +263,53 @@ def text_association_rules(spark, tables_dir):
 # --- retail ------------------------------------------------------------------------
 
 def invoice_items(spark, tables_dir):
+    """Invoice and stock code of every line that has both."""
     return ret.invoice_items(retail_lines(spark, tables_dir))
 
 
 def item_descriptions(spark, tables_dir):
+    """Distinct (stock code, description) pairs."""
     return ret.item_descriptions(retail_lines(spark, tables_dir))
 
 
 def item_dictionary(spark, tables_dir):
+    """The latest description per stock code."""
     return ret.item_dictionary(retail_lines(spark, tables_dir))
 
 
 def invoice_baskets(spark, tables_dir):
+    """The sorted set of distinct stock codes per invoice."""
     return ret.invoice_baskets(retail_lines(spark, tables_dir))
 
 
 def quantity_by_stock_code(spark, tables_dir):
+    """Lines, net units and invoices per stock code."""
     return ret.quantity_by_stock_code(retail_lines(spark, tables_dir))
 
 
 def lines_per_country(spark, tables_dir):
+    """Lines, invoices and known customers per country."""
     return ret.lines_per_country(retail_lines(spark, tables_dir))
 
 
 def customer_item_reach(spark, tables_dir):
+    """Distinct buying and cancelling customers per stock code."""
     return ret.customer_item_reach(retail_lines(spark, tables_dir))
 
 
 def description_word_count(spark, tables_dir):
+    """Word counts over the distinct item descriptions."""
     descs = ret.item_descriptions(retail_lines(spark, tables_dir))
     return words.line_word_count(descs, line="description")
 
 
 def retail_frequent_itemsets(spark, tables_dir):
+    """Stock-code itemsets in at least 2% of invoices."""
     return mining.frequent_itemsets(invoice_baskets(spark, tables_dir), RETAIL_MIN_SUPPORT)
 
 
 def sales_only_frequent_itemsets(spark, tables_dir):
+    """Frequent itemsets over sale invoices only."""
     from pyspark.sql import functions as F
 
     sales = retail_lines(spark, tables_dir).where(~F.col("invoice_no").startswith("C"))
@@ -271,18 +317,22 @@ def sales_only_frequent_itemsets(spark, tables_dir):
 
 
 def maximal_frequent_itemsets(spark, tables_dir):
+    """Frequent itemsets with no frequent superset."""
     return mining.maximal_itemsets(retail_frequent_itemsets(spark, tables_dir))
 
 
 def retail_association_rules(spark, tables_dir):
+    """Single-consequent rules between stock codes."""
     return mining.association_rules(invoice_baskets(spark, tables_dir), RETAIL_MIN_SUPPORT, RETAIL_MIN_CONFIDENCE)
 
 
 def ranked_rules(spark, tables_dir):
+    """All retail rules with their rank by confidence."""
     return mining.ranked_rules(retail_association_rules(spark, tables_dir))
 
 
 def named_rules(spark, tables_dir):
+    """Retail rules with every code named by its current description."""
     retail = retail_lines(spark, tables_dir)
     rules = mining.association_rules(ret.invoice_baskets(retail), RETAIL_MIN_SUPPORT, RETAIL_MIN_CONFIDENCE)
     # Only codes that occur in a rule need a name: a semi-join against that small set
@@ -292,38 +342,47 @@ def named_rules(spark, tables_dir):
 
 
 def formatted_itemsets(spark, tables_dir):
+    """Retail itemsets rendered as printed lines."""
     return mining.formatted_itemsets(retail_frequent_itemsets(spark, tables_dir))
 
 
 def formatted_rules(spark, tables_dir):
+    """Named retail rules rendered as printed lines."""
     return mining.formatted_rules(named_rules(spark, tables_dir))
 
 
 def revenue_by_country(spark, tables_dir):
+    """Invoices, units and net revenue per country."""
     return ret.revenue_by_country(retail_lines(spark, tables_dir))
 
 
 def monthly_sales(spark, tables_dir):
+    """Invoices, lines, units and net revenue per calendar month."""
     return ret.monthly_sales(retail_lines(spark, tables_dir))
 
 
 def approx_distinct_customers(spark, tables_dir):
+    """Estimated distinct known customers per country."""
     return sketches.approx_distinct_customers(retail_lines(spark, tables_dir))
 
 
 def approx_unit_price_quantiles(spark, tables_dir):
+    """Approximate median, 90th and 99th percentile price per stock code."""
     return sketches.approx_unit_price_quantiles(retail_lines(spark, tables_dir))
 
 
 def approx_frequent_itemsets(spark, tables_dir):
+    """Retail itemsets with their support, within a bounded error."""
     return sketches.approx_frequent_itemsets(invoice_baskets(spark, tables_dir), RETAIL_MIN_SUPPORT)
 
 
 def approx_heavy_hashtags(spark, tables_dir):
+    """Hashtags with at least 0.5% of all uses."""
     return sketches.heavy_hashtags(activities(spark, tables_dir))
 
 
 def approx_distinct_mentioned(spark, tables_dir):
+    """Estimated distinct mentioned names per UTC day."""
     return sketches.approx_distinct_mentioned(activities(spark, tables_dir))
 
 
@@ -341,30 +400,37 @@ def assemble_features(spark, tables_dir):
 
 
 def index_labels(spark, tables_dir):
+    """Class values mapped to label indexes, most frequent first."""
     return clf.index_labels(patients(spark, tables_dir))
 
 
 def keyed_split(spark, tables_dir):
+    """Stable 60/40 train/test assignment from a hash of the patient id."""
     return clf.keyed_split(patients(spark, tables_dir))
 
 
 def random_split(spark, tables_dir):
+    """Seeded random 60/40 train/test assignment."""
     return clf.random_split(patients(spark, tables_dir))
 
 
 def logistic_coefficients(spark, tables_dir):
+    """Intercept and coefficients of the elastic-net logistic model."""
     return clf.coefficients(clf.train_classifier(patients(spark, tables_dir)))
 
 
 def holdout_predictions(spark, tables_dir):
+    """Probability and predicted class of every test patient."""
     return clf.holdout_predictions(clf.train_classifier(patients(spark, tables_dir)))
 
 
 def accuracy_counts(spark, tables_dir):
+    """Correct and total predictions on the test split."""
     return clf.accuracy_counts(holdout_predictions(spark, tables_dir))
 
 
 def precision_recall(spark, tables_dir):
+    """Precision and recall per class on the test split."""
     return clf.precision_recall(holdout_predictions(spark, tables_dir))
 
 
@@ -379,54 +445,63 @@ def _out(spark, job):
 
 
 def word_count_job(spark, tables_dir):
+    """Word counts of the product text, written as counts and ``(word,n)`` lines."""
     from tallyworks.plans import jobs
 
     return jobs.word_count_job(text_table(spark, tables_dir, "product_text"), _out(spark, "word_count_job"))
 
 
 def keyed_tally_job(spark, tables_dir):
+    """Per-name tallies of valid records; invalid lines to a rejected output."""
     from tallyworks.plans import jobs
 
     return jobs.keyed_tally_job(text_table(spark, tables_dir, "tally_lines"), _out(spark, "keyed_tally_job"))
 
 
 def numbers_report_job(spark, tables_dir):
+    """The ten-section integer report, written as ordered text; bad lines rejected."""
     from tallyworks.plans import jobs
 
     return jobs.numbers_report_job(text_table(spark, tables_dir, "number_lines"), _out(spark, "numbers_report_job"))
 
 
 def activity_report_job(spark, tables_dir):
+    """The four ranked activity sections in one written table."""
     from tallyworks.plans import jobs
 
     return jobs.activity_report_job(activities(spark, tables_dir), _out(spark, "activity_report_job"))
 
 
 def market_basket_rules_job(spark, tables_dir):
+    """Baskets, itemsets and named rules, written as tables and printed lines."""
     from tallyworks.plans import jobs
 
     return jobs.market_basket_rules_job(retail_lines(spark, tables_dir), _out(spark, "market_basket_rules_job"))
 
 
 def text_itemsets_job(spark, tables_dir):
+    """Frequent itemsets of the basket text, written as a table and printed lines."""
     from tallyworks.plans import jobs
 
     return jobs.text_itemsets_job(text_table(spark, tables_dir, "basket_text"), _out(spark, "text_itemsets_job"))
 
 
 def diabetes_classifier_job(spark, tables_dir):
+    """Train, evaluate and report the classifier; one summary row."""
     from tallyworks.plans import jobs
 
     return jobs.diabetes_classifier_job(patients(spark, tables_dir), _out(spark, "diabetes_classifier_job"))
 
 
 def retail_ingest_job(spark, tables_dir):
+    """Validated retail lines; invalid ones quarantined with a reason."""
     from tallyworks.plans import jobs
 
     return jobs.retail_ingest_job(retail_lines(spark, tables_dir), _out(spark, "retail_ingest_job"))
 
 
 def activity_ingest_job(spark, tables_dir):
+    """One row per activity id, written as a table."""
     from tallyworks.plans import jobs
 
     return jobs.activity_ingest_job(activities(spark, tables_dir), _out(spark, "activity_ingest_job"))
@@ -444,6 +519,7 @@ def _stream(spark, tables_dir, name, schema):
 
 
 def hashtag_counts_stream(spark, tables_dir):
+    """Running hashtag counts from the activity stream, each activity once."""
     from tallyworks.streaming import activity_streams as s
 
     out = _out(spark, "hashtag_counts_stream")
@@ -452,6 +528,7 @@ def hashtag_counts_stream(spark, tables_dir):
 
 
 def mention_counts_stream(spark, tables_dir):
+    """Running mention counts from the activity stream, each activity once."""
     from tallyworks.streaming import activity_streams as s
 
     out = _out(spark, "mention_counts_stream")
@@ -460,6 +537,7 @@ def mention_counts_stream(spark, tables_dir):
 
 
 def hourly_hashtag_counts_stream(spark, tables_dir):
+    """Hashtag counts per UTC hour from the stream, late activities included."""
     from tallyworks.streaming import activity_streams as s
 
     out = _out(spark, "hourly_hashtag_counts_stream")
@@ -470,6 +548,7 @@ def hourly_hashtag_counts_stream(spark, tables_dir):
 
 
 def account_activity_upsert(spark, tables_dir):
+    """Per-account summaries upserted from the activity stream."""
     from tallyworks.streaming import activity_streams as s
 
     out = _out(spark, "account_activity_upsert")
@@ -478,6 +557,7 @@ def account_activity_upsert(spark, tables_dir):
 
 
 def activity_dedupe_stream(spark, tables_dir):
+    """Each activity of the stream written once."""
     from tallyworks.streaming import activity_streams as s
 
     out = _out(spark, "activity_dedupe_stream")
@@ -486,6 +566,7 @@ def activity_dedupe_stream(spark, tables_dir):
 
 
 def retail_ingest_stream(spark, tables_dir):
+    """Retail lines validated as they arrive; bad rows quarantined."""
     from tallyworks.plans.jobs import RETAIL_OUTPUT_COLUMNS
     from tallyworks.streaming import retail_streams as s
 
@@ -495,6 +576,7 @@ def retail_ingest_stream(spark, tables_dir):
 
 
 def item_dictionary_merge(spark, tables_dir):
+    """The stock-code dictionary merged batch by batch."""
     from tallyworks.streaming import retail_streams as s
 
     out = _out(spark, "item_dictionary_merge")
@@ -503,6 +585,7 @@ def item_dictionary_merge(spark, tables_dir):
 
 
 def retail_baskets_upsert_job(spark, tables_dir):
+    """Invoice baskets merged batch by batch from streamed lines."""
     from tallyworks.streaming import retail_streams as s
 
     out = _out(spark, "retail_baskets_upsert_job")
@@ -511,6 +594,7 @@ def retail_baskets_upsert_job(spark, tables_dir):
 
 
 def word_count_stream(spark, tables_dir):
+    """Running token counts from the product text stream."""
     from tallyworks.streaming import text_streams as s
 
     out = _out(spark, "word_count_stream")
