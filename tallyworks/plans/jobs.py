@@ -53,12 +53,12 @@ def keyed_tally_job(lines: DataFrame, out: str) -> DataFrame:
 def numbers_report_job(lines: DataFrame, out: str) -> DataFrame:
     """The ten-section report; rejected lines to ``rejected``, report text to ``report``.
 
-    Lines are parsed once into a written table that both outputs read.  The text is
-    globally sorted by ``(section, is_data, pos)``, so its part files read in order.
+    Each output parses its own scan (a parsed copy would be larger than the input).
+    The report rows are written once; the text is produced from them, globally sorted by
+    ``(section, is_data, pos)``, so its part files read in order.
     """
-    parsed = _written(num.parse_number_lines(lines), f"{out}/parsed")
-    write_table(num.invalid_number_lines(parsed), f"{out}/rejected")
-    report = _written(num.numbers_report(num.int_rows(parsed)), f"{out}/report_rows")
+    write_table(num.invalid_number_lines(num.parse_number_lines(lines)), f"{out}/rejected")
+    report = _written(num.numbers_report(num.int_rows(num.parse_number_lines(lines))), f"{out}/report_rows")
     write_lines(report, f"{out}/report", "line", order_by=[F.col("section"), F.col("is_data"), F.col("pos")])
     return report
 
