@@ -174,20 +174,29 @@ def accuracy_counts(predictions: DataFrame) -> DataFrame:
 def precision_recall(predictions: DataFrame) -> DataFrame:
     """``(label, true_positives, precision, recall)`` per label present.
 
-    One pass builds the small confusion table (label x prediction); per-class figures
-    come from conditional sums over it.
+    One pass builds the small confusion table (label x prediction); each cell then
+    counts once for its true class and once for its predicted class, and a single
+    aggregation per class yields true positives, actual and predicted totals.
     """
     confusion = predictions.groupBy("label", "prediction").agg(F.count("*").alias("n"))
-    by_label = confusion.groupBy(F.col("label").alias("cls")).agg(
-        F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(0)).alias("tp"),
-        F.sum("n").alias("actual"),
-    )
-    by_pred = confusion.groupBy(F.col("prediction").alias("cls")).agg(F.sum("n").alias("predicted"))
-    joined = by_label.join(by_pred, "cls", "left")
-    return joined.select(
+    hit = F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(F.lit(0))
+    sides = confusion.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("label").alias("cls"), F.col("n").alias("actual"),
+                         F.lit(0).cast("bigint").alias("predicted"), hit.alias("tp")),
+                F.struct(F.col("prediction").alias("cls"), F.lit(0).cast("bigint").alias("actual"),
+                         F.col("n").alias("predicted"), F.lit(0).cast("bigint").alias("tp")),
+            )
+        ).alias("s")
+    ).select("s.*")
+    per_class = sides.groupBy("cls").agg(
+        F.sum("tp").alias("tp"), F.sum("actual").alias("actual"), F.sum("predicted").alias("predicted")
+    ).where(F.col("actual") > 0)
+    return per_class.select(
         F.col("cls").alias("label"),
         F.col("tp").cast("bigint").alias("true_positives"),
-        F.try_divide(F.col("tp").cast("double"), F.col("predicted").cast("double")).alias("precision"),
+        F.try_divide(F.col("tp").cast("double"), F.nullif(F.col("predicted"), F.lit(0)).cast("double")).alias("precision"),
         F.try_divide(F.col("tp").cast("double"), F.col("actual").cast("double")).alias("recall"),
     )
 
