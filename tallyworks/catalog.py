@@ -2,8 +2,10 @@
 
 ``tables_dir`` is a folder holding one parquet table per input (``retail_lines``,
 ``activities``, ``patients``, ``number_lines``, ``tally_lines``, ``product_text``,
-``basket_text``).  Each function reads what it needs with the declared schema and
-returns a lazy DataFrame; nothing is collected to the driver.
+``basket_text``).  Each function reads what it needs with the declared schema.
+Plain queries return lazy DataFrames.  Jobs and streams (the ``*_job``, ``*_stream``,
+``*_upsert`` and ``*_merge`` functions) run when called, write under a fresh folder in
+the session's ``spark.checkpoint.dir`` and return their result read back from it.
 """
 
 from __future__ import annotations
@@ -12,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators import activities as act
 from tallyworks.operators import classifier as clf
-from tallyworks.operators.joins import keep_keys
 from tallyworks.operators import mining
 from tallyworks.operators import numbers as num
 from tallyworks.operators import retail as ret
 from tallyworks.operators import sketches
 from tallyworks.operators import tally
 from tallyworks.operators import words
+from tallyworks.operators.joins import keep_keys
 from tallyworks.sources.io import read_table
 from tallyworks.sources.schemas import ACTIVITY_SCHEMA, LINES_SCHEMA, PATIENT_SCHEMA, RETAIL_SCHEMA
 
