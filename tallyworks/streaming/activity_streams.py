@@ -96,18 +96,31 @@ HOURLY_PART = T.StructType(
         T.StructField("window_start", T.TimestampType()),
         T.StructField("tag", T.StringType()),
         T.StructField("occurrences", T.LongType()),
+        T.StructField("as_of", T.LongType()),
     ]
 )
 
 
+def _latest_hourly(parts: DataFrame) -> DataFrame:
+    """Per (hour, tag) the count committed by the newest batch."""
+    latest = parts.groupBy("window_start", "tag").agg(F.max(F.struct("as_of", "occurrences")).alias("l"))
+    return latest.select("window_start", "tag", "l.occurrences", "l.as_of")
+
+
+def hourly_table(table: str, snapshot_every: int = 50) -> MergeTable:
+    """Hourly counts where the newest committed count of an (hour, tag) wins."""
+    return MergeTable(table, HOURLY_PART, _latest_hourly, snapshot_every)
+
+
 def hourly_hashtag_counts_stream(stream: DataFrame, table: str, checkpoint: str,
-                                 lateness: str = ACTIVITY_LATENESS, final: str | None = None) -> None:
+                                 lateness: str = ACTIVITY_LATENESS, final: str | None = None,
+                                 snapshot_every: int = 50) -> None:
     """Hashtag counts per UTC hour of posting, late activities counted in their own hour.
 
     A watermarked streaming aggregation keeps one running count per (hour, tag) in the
     state store and drops an hour's state once the watermark has passed its end, so
     state stays bounded.  Update mode commits, per batch, the current count of every
-    hour that changed into ``table``; the latest committed count of an hour is its
+    hour that changed into ``table``; the newest committed count of an hour is its
     count so far.  With ``final``, each batch also publishes there, exactly once, the
     hours that can no longer change (see :func:`_publish_final_hours`).
     """
@@ -119,48 +132,44 @@ def hourly_hashtag_counts_stream(stream: DataFrame, table: str, checkpoint: str,
         .agg(F.count("*").alias("occurrences"))
         .select(F.col("w.start").alias("window_start"), "tag", "occurrences")
     )
+    merged = hourly_table(table, snapshot_every)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        merged.writer(lambda b: b.withColumn("as_of", F.lit(batch_id).cast("bigint")))(batch, batch_id)
         if final is not None:
-            _publish_final_hours(batch.sparkSession, table, final, batch_id, lateness)
+            _publish_final_hours(batch.sparkSession, merged, final, batch_id, lateness)
 
     run_until_caught_up(_start(hourly, checkpoint, write, mode="update"))
 
 
-def _hourly_parts(spark: SparkSession, table: str) -> DataFrame:
-    return read_parts(spark, table, T.StructType(HOURLY_PART.fields + [T.StructField("batch", T.LongType())]))
-
-
-def _publish_final_hours(spark: SparkSession, table: str, final: str, batch_id: int, lateness: str) -> None:
+def _publish_final_hours(spark: SparkSession, merged: MergeTable, final: str, batch_id: int, lateness: str) -> None:
     """Write to ``final/batch=<id>`` the hours that became final with this batch.
 
     Every committed batch holds the hour of its newest activity, so the newest committed
     hour start minus ``lateness`` is at most the stream's event-time watermark.  An hour
     ending at or before that estimate can receive no more rows (later ones are dropped
     as late), so its latest count is final.  Each hour is published by the one batch
-    whose estimate first passes its end; both estimates are scalar subqueries, nothing
-    is collected to the driver.
+    whose estimate first passes its end; both estimates are scalar subqueries over the
+    merged table, nothing is collected to the driver.
     """
-    parts = _hourly_parts(spark, table).where(F.col("batch") <= batch_id)
+    current = merged.read(spark)
     delay = F.expr(f"INTERVAL {lateness}")
-    now = parts.select(F.max("window_start") - delay).scalar()
-    before = parts.where(F.col("batch") < batch_id).select(F.max("window_start") - delay).scalar()
+    now = merged.rows(spark).select(F.max("window_start") - delay).scalar()
+    before = merged.rows(spark, before=batch_id).select(F.max("window_start") - delay).scalar()
     end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
-    latest = parts.groupBy("window_start", "tag").agg(F.max_by("occurrences", "batch").alias("occurrences"))
-    newly = latest.where((end <= now) & (before.isNull() | (end > before)))
-    newly.write.mode("overwrite").parquet(f"{final}/batch={batch_id}")
+    newly = current.where((end <= now) & (before.isNull() | (end > before)))
+    newly.select("window_start", "tag", "occurrences").write.mode("overwrite").parquet(f"{final}/batch={batch_id}")
 
 
 def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The latest committed count of each (hour, tag): ``(window_start, tag, occurrences)``."""
-    parts = _hourly_parts(spark, table)
-    return parts.groupBy("window_start", "tag").agg(F.max_by("occurrences", "batch").alias("occurrences"))
+    """The newest committed count of each (hour, tag): ``(window_start, tag, occurrences)``."""
+    return hourly_table(table).read(spark).select("window_start", "tag", "occurrences")
 
 
 def read_final_hours(spark: SparkSession, final: str) -> DataFrame:
     """Hours published as final: ``(window_start, tag, occurrences)``, each hour once."""
-    return read_parts(spark, final, HOURLY_PART).select("window_start", "tag", "occurrences")
+    schema = T.StructType(HOURLY_PART.fields[:3])
+    return read_parts(spark, final, schema).select("window_start", "tag", "occurrences")
 
 
 # --- account upserts -------------------------------------------------------------------

@@ -95,7 +95,8 @@ class MergeTable:
         )
         return read_parts(spark, self.path, full)
 
-    def _current(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+    def rows(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """Unmerged rows of the newest snapshot and later deltas (of batches < ``before``)."""
         parts = self._parts(spark)
         if before is not None:
             parts = parts.where(F.col("batch") < before)
@@ -113,7 +114,7 @@ class MergeTable:
         def write(batch: DataFrame, batch_id: int) -> None:
             part = partial(batch).select(*[f.name for f in self.schema.fields])
             if self.snapshot_every and batch_id > 0 and batch_id % self.snapshot_every == 0:
-                merged = self.merge(self._current(batch.sparkSession, before=batch_id).unionByName(part))
+                merged = self.merge(self.rows(batch.sparkSession, before=batch_id).unionByName(part))
                 merged.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}/kind=snapshot")
             else:
                 part.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}/kind=delta")
@@ -122,4 +123,4 @@ class MergeTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The merged table: one row per key."""
-        return self.merge(self._current(spark))
+        return self.merge(self.rows(spark))

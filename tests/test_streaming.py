@@ -92,7 +92,7 @@ def test_hourly_counts_include_late_rows(spark, sf001, scratch):
     in_order = ordered.repartitionByRange(6, "_row").sortWithinPartitions("_row").drop("_row")
     final = os.path.join(scratch, "final")
     _run_in_two_stops(spark, scratch, in_order, ACTIVITY_SCHEMA,
-                      lambda s: S.hourly_hashtag_counts_stream(s, table, ck, final=final), parts=None)
+                      lambda s: S.hourly_hashtag_counts_stream(s, table, ck, final=final, snapshot_every=2), parts=None)
     got = {(r[0], r[1]): r[2] for r in S.read_hourly_counts(spark, table).collect()}
     uses = A.hashtag_texts(A.distinct_activities(acts), keep=["postedTime"])
     want = {(r[0], r[1]): r[2] for r in uses.groupBy(F.date_trunc("hour", "postedTime"), "tag").count().collect()}
