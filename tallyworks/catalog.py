@@ -437,8 +437,9 @@ def precision_recall(spark, tables_dir):
 
 
 # --- batch jobs --------------------------------------------------------------------
-# Each job writes under a fresh run folder in the session's shared checkpoint folder
-# and returns its main result read back from what it wrote.
+# Each job writes a fresh run folder under the session's shared checkpoint folder,
+# is logged as the job's current output when it finishes, and returns its main result
+# read back from what it wrote.
 
 def _out(spark, job):
     from tallyworks.plans.storage import run_folder
@@ -446,67 +447,73 @@ def _out(spark, job):
     return run_folder(spark, job)
 
 
+def _job(spark, job, body):
+    from tallyworks.plans.storage import run_job
+
+    return run_job(spark, job, body)
+
+
 def word_count_job(spark, tables_dir):
     """Word counts of the product text, written as counts and ``(word,n)`` lines."""
     from tallyworks.plans import jobs
 
-    return jobs.word_count_job(text_table(spark, tables_dir, "product_text"), _out(spark, "word_count_job"))
+    return _job(spark, "word_count_job", lambda out: jobs.word_count_job(text_table(spark, tables_dir, "product_text"), out))
 
 
 def keyed_tally_job(spark, tables_dir):
     """Per-name tallies of valid records; invalid lines to a rejected output."""
     from tallyworks.plans import jobs
 
-    return jobs.keyed_tally_job(text_table(spark, tables_dir, "tally_lines"), _out(spark, "keyed_tally_job"))
+    return _job(spark, "keyed_tally_job", lambda out: jobs.keyed_tally_job(text_table(spark, tables_dir, "tally_lines"), out))
 
 
 def numbers_report_job(spark, tables_dir):
     """The ten-section integer report, written as ordered text; bad lines rejected."""
     from tallyworks.plans import jobs
 
-    return jobs.numbers_report_job(text_table(spark, tables_dir, "number_lines"), _out(spark, "numbers_report_job"))
+    return _job(spark, "numbers_report_job", lambda out: jobs.numbers_report_job(text_table(spark, tables_dir, "number_lines"), out))
 
 
 def activity_report_job(spark, tables_dir):
     """The four ranked activity sections in one written table."""
     from tallyworks.plans import jobs
 
-    return jobs.activity_report_job(activities(spark, tables_dir), _out(spark, "activity_report_job"))
+    return _job(spark, "activity_report_job", lambda out: jobs.activity_report_job(activities(spark, tables_dir), out))
 
 
 def market_basket_rules_job(spark, tables_dir):
     """Baskets, itemsets and named rules, written as tables and printed lines."""
     from tallyworks.plans import jobs
 
-    return jobs.market_basket_rules_job(retail_lines(spark, tables_dir), _out(spark, "market_basket_rules_job"))
+    return _job(spark, "market_basket_rules_job", lambda out: jobs.market_basket_rules_job(retail_lines(spark, tables_dir), out))
 
 
 def text_itemsets_job(spark, tables_dir):
     """Frequent itemsets of the basket text, written as a table and printed lines."""
     from tallyworks.plans import jobs
 
-    return jobs.text_itemsets_job(text_table(spark, tables_dir, "basket_text"), _out(spark, "text_itemsets_job"))
+    return _job(spark, "text_itemsets_job", lambda out: jobs.text_itemsets_job(text_table(spark, tables_dir, "basket_text"), out))
 
 
 def diabetes_classifier_job(spark, tables_dir):
     """Train, evaluate and report the classifier; one summary row."""
     from tallyworks.plans import jobs
 
-    return jobs.diabetes_classifier_job(patients(spark, tables_dir), _out(spark, "diabetes_classifier_job"))
+    return _job(spark, "diabetes_classifier_job", lambda out: jobs.diabetes_classifier_job(patients(spark, tables_dir), out))
 
 
 def retail_ingest_job(spark, tables_dir):
     """Validated retail lines; invalid ones quarantined with a reason."""
     from tallyworks.plans import jobs
 
-    return jobs.retail_ingest_job(retail_lines(spark, tables_dir), _out(spark, "retail_ingest_job"))
+    return _job(spark, "retail_ingest_job", lambda out: jobs.retail_ingest_job(retail_lines(spark, tables_dir), out))
 
 
 def activity_ingest_job(spark, tables_dir):
     """One row per activity id, written as a table."""
     from tallyworks.plans import jobs
 
-    return jobs.activity_ingest_job(activities(spark, tables_dir), _out(spark, "activity_ingest_job"))
+    return _job(spark, "activity_ingest_job", lambda out: jobs.activity_ingest_job(activities(spark, tables_dir), out))
 
 
 # --- streaming jobs ----------------------------------------------------------------

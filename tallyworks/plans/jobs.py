@@ -1,8 +1,10 @@
 """Batch jobs.
 
-Each job takes an input DataFrame (or a session plus a path) and an output folder,
-writes its results there -- replacing earlier output -- and returns the main result
-read back from what it wrote, so callers never recompute the job's plan.
+Each job takes an input DataFrame and a new output folder, writes its results there
+and returns the main result read back from what it wrote, so callers never recompute
+the job's plan.  Jobs never delete or replace existing files: a rerun writes a fresh
+folder, and :func:`tallyworks.plans.storage.run_job` logs it as the job's current
+output, superseding the previous run.
 
 Outputs are written once as parquet and, where a text rendering is part of the job,
 the text is produced from the written parquet rather than from the source again.

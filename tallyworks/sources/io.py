@@ -164,18 +164,43 @@ def preview(df: DataFrame, n: int = 10, order_by: list[Column] | None = None) ->
 
 
 def write_lines(df: DataFrame, path: str, line: Column | str = "line", order_by: list[Column] | None = None) -> None:
-    """Replace the folder at ``path`` with text part files holding one line per row.
+    """Write text part files holding one line per row into the new folder ``path``.
 
     With ``order_by`` the rows are range-partitioned and sorted, so reading the part
-    files in name order yields the lines in that order.
+    files in name order yields the lines in that order.  Existing data is never
+    replaced: the write fails if ``path`` exists (runs write fresh folders, see
+    :mod:`tallyworks.plans.storage`).
     """
     col = F.col(line) if isinstance(line, str) else line
     out = df
     if order_by:
         out = out.orderBy(*order_by)
-    out.select(col.alias("value")).write.mode("overwrite").text(path)
+    out.select(col.alias("value")).write.mode("errorifexists").text(path)
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    """Replace the folder at ``path`` with a parquet table."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a parquet table into the new folder ``path`` (fails if it exists)."""
+    df.write.mode("errorifexists").parquet(path)
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write into ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    try:
+        spark.read.text(f"{path.rstrip('/')}/_SUCCESS")
+        return True
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return False
+        raise
+
+
+def commit_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` as parquet into ``path`` unless an earlier attempt already committed it.
+
+    Streaming batches are replayed with the same input after a restart, so a finished
+    earlier attempt holds exactly these rows; nothing is ever deleted.  Leftovers of an
+    attempt that failed before committing are only Spark's own temporary files, which
+    readers ignore and the next commit clears.
+    """
+    if not is_committed(df.sparkSession, path):
+        df.write.mode("append").parquet(path)

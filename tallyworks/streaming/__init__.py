@@ -7,7 +7,7 @@ checkpoint folder.  Results are kept in one of two ways:
   log makes each row appear once across restarts;
 * keyed running tables (counts, dictionaries, baskets, account summaries) are
   *merge tables*: every micro-batch commits its partial aggregate as one part named
-  by the batch id (rewritten whole if the batch is retried), and reading the table
+  by the batch id (a replayed batch finds it committed and skips it), and reading the table
   merges all parts with the aggregate's own combine rule (sum, min, max, set union).
   A batch therefore costs work proportional to the batch, not to the table.
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyworks.operators.activities import hashtag_texts, mention_names
+from tallyworks.sources.io import commit_once
 from tallyworks.streaming.common import (
     ACTIVITY_LATENESS,
     MergeTable,
@@ -158,7 +159,7 @@ def _publish_final_hours(spark: SparkSession, merged: MergeTable, final: str, ba
     before = merged.rows(spark, before=batch_id).select(F.max("window_start") - delay).scalar()
     end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
     newly = current.where((end <= now) & (before.isNull() | (end > before)))
-    newly.select("window_start", "tag", "occurrences").write.mode("overwrite").parquet(f"{final}/batch={batch_id}")
+    commit_once(newly.select("window_start", "tag", "occurrences"), f"{final}/batch={batch_id}")
 
 
 def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyworks.sources.io import commit_once
+
 # How far behind the newest posting time an activity may still arrive.  Deliveries
 # are promised at most six hours late; one extra hour keeps boundary cases inside.
 ACTIVITY_LATENESS = "7 hours"
@@ -43,11 +45,12 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_pe
 def part_writer(table: str, transform: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function committing ``transform(batch)`` as part ``batch=<id>``.
 
-    Overwriting the part folder makes a retried batch replace, not repeat, its rows.
+    A replayed batch whose part was already committed writes nothing, so rows are never
+    repeated and nothing is deleted.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        transform(batch).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        commit_once(transform(batch), f"{table}/batch={batch_id}")
 
     return write
 
@@ -80,8 +83,8 @@ class MergeTable:
     reader takes the newest snapshot plus the deltas after it, so reads stay bounded
     however long the stream runs.  ``merge`` combines rows of the part schema into one
     row per key with the same schema (sum, min, max, set union), so the result does
-    not depend on how rows were split into batches.  Folders are rewritten whole when
-    a batch is retried, which makes every commit idempotent.
+    not depend on how rows were split into batches.  A replayed batch finds its folder
+    already committed and writes nothing, which makes every commit idempotent.
     """
 
     path: str
@@ -115,9 +118,9 @@ class MergeTable:
             part = partial(batch).select(*[f.name for f in self.schema.fields])
             if self.snapshot_every and batch_id > 0 and batch_id % self.snapshot_every == 0:
                 merged = self.merge(self.rows(batch.sparkSession, before=batch_id).unionByName(part))
-                merged.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}/kind=snapshot")
+                commit_once(merged, f"{self.path}/batch={batch_id}/kind=snapshot")
             else:
-                part.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}/kind=delta")
+                commit_once(part, f"{self.path}/batch={batch_id}/kind=delta")
 
         return write
 

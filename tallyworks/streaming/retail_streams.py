@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from tallyworks.functions.timeparse import parse_invoice_ts
 from tallyworks.plans.jobs import split_valid, validate_retail
+from tallyworks.sources.io import commit_once
 from tallyworks.streaming.common import MergeTable, run_until_caught_up
 
 
@@ -30,15 +31,15 @@ def _start(df: DataFrame, checkpoint: str, write_batch):
 def retail_ingest_stream(stream: DataFrame, clean: str, quarantine: str, checkpoint: str) -> None:
     """Validate arriving lines: valid rows appended to ``clean``, the rest to ``quarantine``.
 
-    Both outputs of a batch are written as parts named by the batch id, so a retried
-    batch rewrites exactly its own rows and every input row lands once.
+    Both outputs of a batch are written as parts named by the batch id; a replayed batch
+    skips parts already committed, so every input row lands exactly once.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         checked = validate_retail(batch).persist()
         good, bad = split_valid(checked)
-        good.write.mode("overwrite").parquet(f"{clean}/batch={batch_id}")
-        bad.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
+        commit_once(good, f"{clean}/batch={batch_id}")
+        commit_once(bad, f"{quarantine}/batch={batch_id}")
         checked.unpersist()
 
     run_until_caught_up(_start(stream, checkpoint, write))

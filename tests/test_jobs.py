@@ -17,16 +17,25 @@ def _text(path):
     return out
 
 
-def test_word_count_job_replaces_output(spark, sf0001, scratch):
+def test_word_count_job_lines_and_rerun(spark, sf0001, scratch):
+    from tallyworks.plans import storage
+
     lines = catalog.text_table(spark, sf0001, "product_text")
-    first = jobs.word_count_job(lines, scratch).count()
-    second = jobs.word_count_job(lines, scratch)
-    assert first == second.count()
-    text = _text(os.path.join(scratch, "lines"))
+    first = catalog.word_count_job(spark, sf0001).count()
+    root = f"{storage.shared_root(spark)}/word_count_job"
+    first_run = storage.latest_run(spark, root)
+    second = catalog.word_count_job(spark, sf0001)
+    second_run = storage.latest_run(spark, root)
+    assert second_run != first_run and first == second.count()
+    # The earlier run's files stay in place; the run log makes the newest run current.
+    assert spark.read.parquet(f"{first_run}/counts").count() == first
+    assert storage.read_latest(spark, "word_count_job", "counts").count() == first
+    text = _text(os.path.join(second_run.replace("file:", ""), "lines"))
     assert len(text) == second.count()
     want = {f"({r['word']},{r['occurrences']})" for r in second.collect()}
-    # Words may hold newlines only if lines did; product lines never do.
     assert set(text) == want
+    direct = jobs.word_count_job(lines, os.path.join(scratch, "direct"))
+    assert direct.count() == first
 
 
 def test_numbers_report_job_text_order(spark, sf0001, scratch):

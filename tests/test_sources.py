@@ -60,13 +60,29 @@ def test_read_lines_keeps_file_order(spark, scratch):
     assert got == texts
 
 
-def test_write_lines_replaces_folder(spark, scratch):
+def test_write_lines_in_order_and_never_over_existing_data(spark, scratch):
+    import pytest
+
     path = os.path.join(scratch, "out")
     df = spark.createDataFrame([(i, f"v{i}") for i in range(20)], "k int, line string")
     io.write_lines(df, path, order_by=[F.col("k")])
-    io.write_lines(df.where("k < 3"), path, order_by=[F.col("k")])
-    back = [r["value"] for r in spark.read.text(path).collect()]
-    assert sorted(back) == ["v0", "v1", "v2"]
+    parts = sorted(f for f in os.listdir(path) if f.startswith("part-"))
+    lines = []
+    for part in parts:
+        with open(os.path.join(path, part), encoding="utf-8") as fh:
+            lines.extend(fh.read().splitlines())
+    assert lines == [f"v{i}" for i in range(20)]
+    with pytest.raises(Exception):
+        io.write_lines(df.where("k < 3"), path)
+    assert spark.read.text(path).count() == 20
+
+
+def test_commit_once_skips_a_committed_part(spark, scratch):
+    path = os.path.join(scratch, "part")
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    io.commit_once(df, path)
+    io.commit_once(df, path)
+    assert spark.read.parquet(path).count() == 2
 
 
 def test_sql_over_views(spark, sf0001):
