@@ -23,16 +23,18 @@ def _quote(sep: str) -> str:
 
 
 def split_tokens(line: Column | str, sep: str = " ") -> Column:
-    """Split ``line`` on the literal ``sep`` with JVM ``String.split`` semantics."""
+    """Split ``line`` on the literal ``sep`` with JVM ``String.split`` semantics.
+
+    The split runs once per row: its result is bound to a lambda variable, so neither
+    this expression nor a filter that the optimizer copies it into repeats the regex.
+    A line of separators only strips to ``''``, which splits to ``['']``; dropping that
+    lone empty token gives ``[]``.
+    """
     col = F.col(line) if isinstance(line, str) else line
     pattern = _quote(sep)
-    stripped = F.regexp_replace(col, "(" + pattern + ")+$", "")
-    return (
-        F.when(col.isNull(), F.lit(None))
-        .when(col == "", F.array(F.lit("")))
-        .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, pattern, -1))
-    )
+    parts = F.split(F.regexp_replace(col, "(" + pattern + ")+$", ""), pattern, -1)
+    cleaned = F.transform(F.array(parts), lambda a: F.filter(a, lambda x: (F.size(a) > 1) | (x != "")))
+    return F.when(col == "", F.array(F.lit(""))).otherwise(F.element_at(cleaned, 1))
 
 
 def distinct_items(line: Column | str, sep: str = " ") -> Column:

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.integers import is_int64, to_int32
+from tallyworks.functions.integers import to_int32, to_int64
 from tallyworks.functions.tokens import split_tokens
-from tallyworks.operators.keyed import count_by_key, sum_by_key
+from tallyworks.operators.keyed import count_by_key
 
 SEP = ";"
 
@@ -30,7 +30,7 @@ def parse_tally_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     return f.select(
         "line_no",
         "line",
-        F.when(is_int64(first), first.try_cast("bigint")).alias("record_id"),
+        to_int64(first).alias("record_id"),
         F.get(F.col("f"), 1).alias("name"),
         to_int32(third).alias("kills"),
     ).withColumn("valid", F.col("name").isNotNull() & F.col("kills").isNotNull())
@@ -48,16 +48,27 @@ def count_by_name(lines: DataFrame, line: str = "line") -> DataFrame:
 
 
 def sum_by_name(fields: DataFrame) -> DataFrame:
-    """``(name, total_kills)`` over the valid rows of :func:`split_tally_fields`."""
-    return sum_by_key(fields.where("valid"), "name", "kills", "total_kills")
+    """``(name, total_kills)`` over the valid rows of :func:`split_tally_fields`.
+
+    Validity is applied inside the aggregation (and names without a valid line are
+    dropped after it) rather than as a row filter, which the optimizer would push below
+    the parsing projection and evaluate with its own copy of the parse.
+    """
+    return keyed_tally(fields).select("name", "total_kills")
 
 
 def keyed_tally(fields: DataFrame) -> DataFrame:
-    """``(name, records, total_kills)`` over the valid rows of :func:`split_tally_fields`."""
+    """``(name, records, total_kills)`` over the valid rows of :func:`split_tally_fields`.
+
+    Conditional aggregates keep the parse in one projection (see :func:`sum_by_name`).
+    """
     return (
-        fields.where("valid")
-        .groupBy("name")
-        .agg(F.count("*").alias("records"), F.sum(F.col("kills").cast("bigint")).alias("total_kills"))
+        fields.groupBy("name")
+        .agg(
+            F.count_if(F.col("valid")).alias("records"),
+            F.sum(F.when(F.col("valid"), F.col("kills").cast("bigint"))).alias("total_kills"),
+        )
+        .where(F.col("records") > 0)
     )
 
 
