@@ -1,9 +1,10 @@
 """Frequent itemsets and association rules with Spark's parallel FP-growth.
 
-``pyspark.ml.fpm.FPGrowth`` counts items in a distributed pass, then ships each
-transaction's conditional suffixes to the partition that owns each frequent item, and
-grows a local FP-tree per item group -- the PFP algorithm.  No task receives a whole
-table, and a hot item only costs the suffixes that end with it.
+``pyspark.ml.fpm.FPGrowth`` counts items in a distributed pass, orders each
+transaction's frequent items by descending frequency, ships the prefix ending at each
+item to the partition that owns that item, and grows a local FP-tree per item group --
+the PFP algorithm.  No task receives a whole table, and the hottest item ranks first,
+so its conditional transactions are the item alone.
 
 Conventions used by every operator here:
 
