@@ -24,6 +24,7 @@ from tallyworks.streaming.common import (
     MergeTable,
     part_writer,
     prefer_rocksdb_state,
+    state_partitions,
     read_parts,
     run_until_caught_up,
 )
@@ -42,13 +43,14 @@ def deduplicated(stream: DataFrame, lateness: str | None = None) -> DataFrame:
 
 def _start(df: DataFrame, checkpoint: str, write_batch, mode: str = "append"):
     prefer_rocksdb_state(df.sparkSession)
-    return (
-        df.writeStream.outputMode(mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_partitions(df.sparkSession):
+        return (
+            df.writeStream.outputMode(mode)
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(write_batch)
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 # --- running counts --------------------------------------------------------------------
@@ -246,12 +248,13 @@ def read_account_table(spark: SparkSession, table: str) -> DataFrame:
 def activity_dedupe_stream(stream: DataFrame, table: str, checkpoint: str, lateness: str | None = None) -> None:
     """Append each distinct activity to ``table`` exactly once (file sink + commit log)."""
     prefer_rocksdb_state(stream.sparkSession)
-    query = (
-        deduplicated(stream, lateness)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(table)
-    )
+    with state_partitions(stream.sparkSession):
+        query = (
+            deduplicated(stream, lateness)
+            .writeStream.format("parquet")
+            .outputMode("append")
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start(table)
+        )
     run_until_caught_up(query)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,26 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(_PROVIDER_KEY, ROCKSDB_STATE)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None) -> Iterator[int]:
+    """Start streaming queries inside this block with ``partitions`` state partitions.
+
+    A stateful query fixes its number of state partitions (``spark.sql.shuffle.partitions``)
+    at its first start and keeps it for the life of its checkpoint.  The default is one
+    partition per task slot of the cluster, so state is spread over every core without
+    hundreds of near-empty state stores on a small cluster.  The session's own setting is
+    restored when the block ends; a started query keeps the value it started with.
+    """
+    key = "spark.sql.shuffle.partitions"
+    wanted = partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(wanted))
+    try:
+        yield wanted
+    finally:
+        spark.conf.set(key, previous)
+
+
 def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """A parquet file stream over ``path`` (a folder or a glob) with a declared schema."""
     reader = spark.readStream.schema(schema)

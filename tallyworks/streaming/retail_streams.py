@@ -15,17 +15,18 @@ from pyspark.sql import types as T
 from tallyworks.functions.timeparse import parse_invoice_ts
 from tallyworks.plans.jobs import split_valid, validate_retail
 from tallyworks.sources.io import commit_once
-from tallyworks.streaming.common import MergeTable, run_until_caught_up
+from tallyworks.streaming.common import MergeTable, run_until_caught_up, state_partitions
 
 
 def _start(df: DataFrame, checkpoint: str, write_batch):
-    return (
-        df.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_partitions(df.sparkSession):
+        return (
+            df.writeStream.outputMode("append")
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(write_batch)
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 def retail_ingest_stream(stream: DataFrame, clean: str, quarantine: str, checkpoint: str) -> None:

@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators.words import line_word_count
 from tallyworks.streaming.activity_streams import count_table
-from tallyworks.streaming.common import run_until_caught_up
+from tallyworks.streaming.common import run_until_caught_up, state_partitions
 
 
 def word_count_stream(stream: DataFrame, table: str, checkpoint: str, snapshot_every: int = 50) -> None:
     """Commit each batch's token counts into the running-count table."""
     writer = count_table(table, snapshot_every).writer(lambda b: line_word_count(b).withColumnRenamed("word", "key"))
-    query = (
-        stream.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(writer)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_partitions(stream.sparkSession):
+        query = (
+            stream.writeStream.outputMode("append")
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(writer)
+            .trigger(availableNow=True)
+            .start()
+        )
     run_until_caught_up(query)
 
 
