@@ -576,12 +576,12 @@ def activity_dedupe_stream(spark, tables_dir):
 
 def retail_ingest_stream(spark, tables_dir):
     """Retail lines validated as they arrive; bad rows quarantined."""
-    from tallyworks.plans.jobs import RETAIL_OUTPUT_COLUMNS
+    from tallyworks.plans.jobs import read_clean
     from tallyworks.streaming import retail_streams as s
 
     out = _out(spark, "retail_ingest_stream")
-    s.retail_ingest_stream(_stream(spark, tables_dir, "retail_lines", RETAIL_SCHEMA), f"{out}/clean", f"{out}/quarantine", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/clean").select(*RETAIL_OUTPUT_COLUMNS)
+    s.retail_ingest_stream(_stream(spark, tables_dir, "retail_lines", RETAIL_SCHEMA), f"{out}/rows", f"{out}/checkpoint")
+    return read_clean(spark, f"{out}/rows")
 
 
 def item_dictionary_merge(spark, tables_dir):

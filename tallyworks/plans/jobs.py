@@ -170,15 +170,34 @@ def split_valid(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def with_status(checked: DataFrame) -> DataFrame:
+    """Validated rows with ``status`` = ``clean`` or ``quarantine``."""
+    return checked.withColumn(
+        "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    )
+
+
 def retail_ingest_job(retail: DataFrame, out: str) -> DataFrame:
-    """Validate typed retail lines; valid rows to ``clean``, the rest to ``quarantine``.
+    """Validate typed retail lines; valid rows are the clean table, the rest quarantined.
 
-    The check is a cheap projection, so each output filters its own scan: the data is
-    read twice and written once, with no intermediate full copy.
+    One pass: every row is validated once and written once into ``rows``, partitioned
+    by ``status`` -- ``rows/status=clean`` holds the typed valid rows and
+    ``rows/status=quarantine`` the invalid ones with their ``reason``.  Each side is read
+    back by partition pruning.
     """
-    good, bad = split_valid(validate_retail(retail))
-    write_table(bad, f"{out}/quarantine")
-    return _written(good, f"{out}/clean")
+    with_status(validate_retail(retail)).write.partitionBy("status").parquet(f"{out}/rows")
+    return read_clean(retail.sparkSession, f"{out}/rows")
+
+
+def read_clean(spark: SparkSession, rows: str) -> DataFrame:
+    """The valid rows of an ingest output, with the ten output columns."""
+    return spark.read.parquet(rows).where(F.col("status") == "clean").select(*RETAIL_OUTPUT_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, rows: str) -> DataFrame:
+    """The quarantined rows of an ingest output: the eight input columns and ``reason``."""
+    cols = [c for c in RETAIL_OUTPUT_COLUMNS if c not in ("invoice_ts", "is_cancellation")]
+    return spark.read.parquet(rows).where(F.col("status") == "quarantine").select(*cols, "reason")
 
 
 def activity_ingest_job(activities: DataFrame, out: str) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyworks.functions.timeparse import parse_invoice_ts
-from tallyworks.plans.jobs import split_valid, validate_retail
-from tallyworks.sources.io import commit_once
+from tallyworks.plans.jobs import validate_retail, with_status
+from tallyworks.sources.io import is_committed
 from tallyworks.streaming.common import MergeTable, run_until_caught_up, state_partitions
 
 
@@ -29,19 +29,19 @@ def _start(df: DataFrame, checkpoint: str, write_batch):
         )
 
 
-def retail_ingest_stream(stream: DataFrame, clean: str, quarantine: str, checkpoint: str) -> None:
-    """Validate arriving lines: valid rows appended to ``clean``, the rest to ``quarantine``.
+def retail_ingest_stream(stream: DataFrame, rows: str, checkpoint: str) -> None:
+    """Validate arriving lines into ``rows``, partitioned by batch and ``status``.
 
-    Both outputs of a batch are written as parts named by the batch id; a replayed batch
-    skips parts already committed, so every input row lands exactly once.
+    Each batch is validated once and written once as ``rows/batch=<id>``, itself split
+    into ``status=clean`` and ``status=quarantine``; a replayed batch finds its part
+    committed and writes nothing, so every input row lands exactly once.  Read the two
+    sides with :func:`tallyworks.plans.jobs.read_clean` and ``read_quarantine``.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        checked = validate_retail(batch).persist()
-        good, bad = split_valid(checked)
-        commit_once(good, f"{clean}/batch={batch_id}")
-        commit_once(bad, f"{quarantine}/batch={batch_id}")
-        checked.unpersist()
+        path = f"{rows}/batch={batch_id}"
+        if not is_committed(batch.sparkSession, path):
+            with_status(validate_retail(batch)).write.mode("append").partitionBy("status").parquet(path)
 
     run_until_caught_up(_start(stream, checkpoint, write))
 

@@ -81,7 +81,7 @@ def test_diabetes_job(spark, sf001, scratch):
 def test_retail_ingest_job_partitions_rows(spark, data_root, scratch):
     retail = catalog.retail_lines(spark, os.path.join(data_root, "odd"))
     clean = jobs.retail_ingest_job(retail, scratch)
-    quarantine = spark.read.parquet(os.path.join(scratch, "quarantine"))
+    quarantine = jobs.read_quarantine(spark, os.path.join(scratch, "rows"))
     assert clean.count() + quarantine.count() == retail.count()
     assert quarantine.where("reason IS NULL").count() == 0
     assert clean.where("invoice_ts IS NULL OR quantity IS NULL").count() == 0

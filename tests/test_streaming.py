@@ -115,17 +115,17 @@ def test_dedupe_stream_writes_each_activity_once(spark, data_root, scratch):
 
 def test_retail_streams(spark, data_root, scratch):
     retail = catalog.retail_lines(spark, os.path.join(data_root, "odd"))
-    clean, quarantine = os.path.join(scratch, "clean"), os.path.join(scratch, "q")
+    rows = os.path.join(scratch, "rows")
     dic, baskets = os.path.join(scratch, "dict"), os.path.join(scratch, "baskets")
 
     def start(s):
-        RS.retail_ingest_stream(s, clean, quarantine, os.path.join(scratch, "ck1"))
+        RS.retail_ingest_stream(s, rows, os.path.join(scratch, "ck1"))
         RS.item_dictionary_merge(s, dic, os.path.join(scratch, "ck2"))
         RS.retail_baskets_upsert(s, baskets, os.path.join(scratch, "ck3"))
 
     _run_in_two_stops(spark, scratch, retail, RETAIL_SCHEMA, start, parts=5)
-    good = spark.read.parquet(clean).select(*jobs.RETAIL_OUTPUT_COLUMNS)
-    bad = spark.read.parquet(quarantine)
+    good = jobs.read_clean(spark, rows)
+    bad = jobs.read_quarantine(spark, rows)
     assert good.count() + bad.count() == retail.count()
     want_good, _ = jobs.split_valid(jobs.validate_retail(retail))
     assert good.exceptAll(want_good).count() == 0 and want_good.exceptAll(good).count() == 0
