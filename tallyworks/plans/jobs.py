@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,12 +56,18 @@ def keyed_tally_job(lines: DataFrame, out: str) -> DataFrame:
 def numbers_report_job(lines: DataFrame, out: str) -> DataFrame:
     """The ten-section report; rejected lines to ``rejected``, report text to ``report``.
 
-    Each output parses its own scan (a parsed copy would be larger than the input).
-    The report rows are written once; the text is produced from them, globally sorted by
-    ``(section, is_data, pos)``, so its part files read in order.
+    The lines are parsed once and kept (memory, spilling to disk) while the rejected
+    lines and the three report branches read them; a lost executor's blocks are
+    recomputed from the scan.  The report rows are written once; the text is produced
+    from them, globally sorted by ``(section, is_data, pos)``, so its part files read in
+    order.
     """
-    write_table(num.invalid_number_lines(num.parse_number_lines(lines)), f"{out}/rejected")
-    report = _written(num.numbers_report(num.int_rows(num.parse_number_lines(lines))), f"{out}/report_rows")
+    parsed = num.parse_number_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(num.invalid_number_lines(parsed), f"{out}/rejected")
+        report = _written(num.numbers_report(num.int_rows(parsed)), f"{out}/report_rows")
+    finally:
+        parsed.unpersist()
     write_lines(report, f"{out}/report", "line", order_by=[F.col("section"), F.col("is_data"), F.col("pos")])
     return report
 
