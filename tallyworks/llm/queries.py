@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm import binary, chat, packing, quality, token_counts
+from tallyworks.llm import binary, chat, line_dedup, packing, quality, simhash, token_counts
 from tallyworks.llm.common import documents
 
 
@@ -53,3 +53,17 @@ def formatted_chats(conversations: DataFrame) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality measures of every document and whether it is kept."""
     return quality.judge(documents(spark, tables_dir)).select("doc_id", "quality.*").drop("cleaned")
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of every document, those dropped as common, and a digest of the text that stays."""
+    return line_dedup.dedup_lines(documents(spark, tables_dir)).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    )
+
+
+def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group of near-duplicates it is in."""
+    return simhash.near_duplicates(documents(spark, tables_dir)).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    )
