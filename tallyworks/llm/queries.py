@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm import binary, chat, line_dedup, packing, quality, simhash, token_counts
+from tallyworks.llm import binary, chat, line_dedup, packing, quality, simhash, token_counts, urls
 from tallyworks.llm.common import documents
 
 
@@ -67,3 +67,8 @@ def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame
     return simhash.near_duplicates(documents(spark, tables_dir)).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's URL."""
+    return urls.judge_urls(spark.read.parquet(f"{tables_dir}/pages.parquet"))
