@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm import binary, chat, line_dedup, packing, quality, simhash, token_counts, urls
+from tallyworks.llm import binary, chat, decontamination, line_dedup, packing, quality, simhash, token_counts, urls
 from tallyworks.llm.common import documents
 
 
@@ -72,3 +72,9 @@ def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's URL."""
     return urls.judge_urls(spark.read.parquet(f"{tables_dir}/pages.parquet"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, word for word or paraphrased."""
+    benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    return decontamination.find_benchmark(documents(spark, tables_dir), benchmark).drop("text_key")
