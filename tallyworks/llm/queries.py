@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm import binary, chat, decontamination, line_dedup, packing, quality, simhash, token_counts, urls
+from tallyworks.llm import binary, chat, decontamination, line_dedup, packing, quality, repeats, simhash, token_counts, urls
 from tallyworks.llm.common import documents
 
 
@@ -78,3 +78,10 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, word for word or paraphrased."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
     return decontamination.find_benchmark(documents(spark, tables_dir), benchmark).drop("text_key")
+
+
+def removed_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document without the strings of 400 bytes that recur in the corpus."""
+    kept = repeats.remove_repeats(documents(spark, tables_dir))
+    removed = (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed")
+    return kept.select("doc_id", "n_bytes", removed, "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
