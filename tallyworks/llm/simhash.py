@@ -180,10 +180,10 @@ def near_duplicates(
     max_distance: int = MAX_DISTANCE,
     exact_blocks: int = EXACT_BLOCKS,
 ) -> DataFrame:
-    """``doc_id, text_key, fingerprint, component_id`` of every row.
+    """``doc_id, text_key, fingerprint, root, component_id`` of every row.
 
     ``component_id`` is the smallest id of the documents that a chain of links reaches,
-    the document itself included.
+    the document itself included; ``root`` is the smallest of their fingerprints.
     """
     tables = Workspace(docs.sparkSession, "simhash")
     rows = tables.keep(fingerprints(docs, shingle_words), "fingerprints")
@@ -193,5 +193,16 @@ def near_duplicates(
         "fingerprint", "least_id", F.coalesce("v", "fingerprint").alias("root")
     )
     least = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    named = tables.keep(rooted.join(least, "root").select("fingerprint", "component_id"), "components")
-    return rows.join(named, "fingerprint").select("doc_id", "text_key", "fingerprint", "component_id")
+    named = tables.keep(rooted.join(least, "root").select("fingerprint", "root", "component_id"), "components")
+    return rows.join(named, "fingerprint").select("doc_id", "text_key", "fingerprint", "root", "component_id")
+
+
+def keep_first(docs: DataFrame) -> DataFrame:
+    """``docs`` with only the smallest id of each group of near-duplicates, as a single row.
+
+    Rows without an id stay only where their whole group has none.
+    """
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "text_key")
+    first = near_duplicates(docs).groupBy("root").agg(F.min(order).alias("_first"))
+    named = docs.withColumn("_first", F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", text_key(F.col("text")).alias("text_key")))
+    return named.join(first, "_first", "left_semi").dropDuplicates(["_first"]).select(docs.columns)
