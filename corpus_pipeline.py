@@ -20,9 +20,9 @@ from tallyworks.llm.queries import tokenizer_file
 
 def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """``docs`` without the rows that have the id and text of one of ``rows`` (``doc_id, text_key``)."""
-    gone = rows.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key(F.col("text")) == F.col("_key"))
-    return docs.join(gone, same, "left_anti")
+    gone = rows.select(F.struct("doc_id", "text_key").alias("name"))
+    named = docs.select(F.struct("*").alias("row"), F.struct("doc_id", text_key(F.col("text")).alias("text_key")).alias("name"))
+    return named.join(gone, named["name"].eqNullSafe(gone["name"]), "left_anti").select("row.*")
 
 
 def clean(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -124,11 +124,16 @@ def dedup_lines(
         keys.join(common, KEY)
         .where(F.col("id") < F.col("keeper"))
         .groupBy("id", "text_key")
-        .agg(F.array_sort(F.collect_set("position")).alias("_dropped"))
+        .agg(F.array_sort(F.collect_set("position")).alias("dropped"))
     )
-    named = docs.withColumns({"_id": F.coalesce("doc_id", F.lit(SMALLEST_ID)), "_key": text_key(F.col("text"))})
-    same_row = (F.col("_id") == F.col("id")) & (F.col("_key") == F.col("text_key"))
-    lines, gone = F.col("_lines"), F.col("_dropped")
+    # The documents' own columns travel as one, apart from the names used here.
+    named = docs.select(
+        F.struct("*").alias("row"),
+        F.coalesce("doc_id", F.lit(SMALLEST_ID)).alias("id"),
+        text_key(F.col("text")).alias("text_key"),
+        F.col("text"),
+    )
+    lines, gone = F.col("lines"), F.col("dropped")
 
     def stretch(i: Column) -> Column:
         """The lines between one dropped line and the next."""
@@ -136,15 +141,13 @@ def dedup_lines(
         return F.slice(lines, first + 1, F.coalesce(F.get(gone, i), F.size(lines)) - first)
 
     kept = F.flatten(F.transform(F.sequence(F.lit(0), F.size(gone)), stretch))
+    text = F.when(gone.isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    counts = {"n_lines": F.size(lines), "n_dropped": F.coalesce(F.size(gone), F.lit(0))}
     return (
-        named.join(dropped.select(F.col("id"), "text_key", "_dropped"), same_row, "left")
-        .withColumn("_lines", _lines(F.col("text")))
-        .withColumns(
-            {
-                "n_lines": F.size(lines).cast("long"),
-                "n_dropped": F.coalesce(F.size(gone), F.lit(0)).cast("long"),
-                "text": F.when(gone.isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
-            }
+        named.join(dropped, ["id", "text_key"], "left")
+        .withColumn("lines", _lines(F.col("text")))
+        .select(
+            *[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c not in counts],
+            *[n.cast("long").alias(name) for name, n in counts.items()],
         )
-        .select(*[c for c in docs.columns if c not in ("n_lines", "n_dropped")], "n_lines", "n_dropped")
     )

@@ -202,7 +202,7 @@ def keep_first(docs: DataFrame) -> DataFrame:
 
     Rows without an id stay only where their whole group has none.
     """
-    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "text_key")
-    first = near_duplicates(docs).groupBy("root").agg(F.min(order).alias("_first"))
-    named = docs.withColumn("_first", F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", text_key(F.col("text")).alias("text_key")))
-    return named.join(first, "_first", "left_semi").dropDuplicates(["_first"]).select(docs.columns)
+    row_name = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "text_key").alias("name")
+    first = near_duplicates(docs).select("root", row_name).groupBy("root").agg(F.min("name").alias("name"))
+    named = docs.select(F.struct("*").alias("row"), "doc_id", text_key(F.col("text")).alias("text_key"))
+    return named.select("row", row_name).join(first, "name", "left_semi").dropDuplicates(["name"]).select("row.*")

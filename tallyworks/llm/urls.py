@@ -150,8 +150,8 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> D
     parsed = pages.select("page_id", host.alias("host"), path.alias("path"))
     tokens = parsed.select(words("host").alias("host_words"), words("path").alias("path_words"))
     seeded = F.arrays_overlap("host_words", F.array(*map(F.lit, sorted(SEED_WORDS)))).cast("long")
-    # The empty word counts the URLs themselves.
-    used = F.array_append(F.concat("host_words", "path_words"), "")
+    # A word counts once in a URL; the empty word counts the URLs themselves.
+    used = F.array_append(F.array_union("host_words", "path_words"), "")
     counted = (
         tokens.select(F.explode(used).alias("word"), seeded.alias("unwanted"))
         .groupBy("word")
@@ -166,7 +166,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> D
         for hosts, paths in batches:
             yield pd.Series(
                 [
-                    prior + sum(model.value.get(w, rest) for w in segmenter.words(h) + segmenter.words(p))
+                    prior + sum(model.value.get(w, rest) for w in {*segmenter.words(h), *segmenter.words(p)})
                     for h, p in zip(hosts, paths)
                 ],
                 dtype="float64",
