@@ -3,9 +3,10 @@
 ``tables_dir`` is a folder holding one parquet table per input (``retail_lines``,
 ``activities``, ``patients``, ``number_lines``, ``tally_lines``, ``product_text``,
 ``basket_text``).  Each function reads what it needs with the declared schema.
-Plain queries return lazy DataFrames.  Jobs and streams (the ``*_job``, ``*_stream``,
-``*_upsert`` and ``*_merge`` functions) run when called, write under a fresh folder in
-the session's ``spark.checkpoint.dir`` and return their result read back from it.
+Plain queries return lazy DataFrames; those that mine itemsets, rank all rows or train a
+model run jobs when called.  Jobs and streams (the ``*_job``, ``*_stream``, ``*_upsert`` and
+``*_merge`` functions) run when called, write into the session's ``spark.checkpoint.dir``
+and return their result read back from it.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from tallyworks.operators import retail as ret
 from tallyworks.operators import sketches
 from tallyworks.operators import tally
 from tallyworks.operators import words
-from tallyworks.operators.joins import keep_keys
-from tallyworks.sources.io import read_table
+from tallyworks.plans.storage import job_folder, run_folder
+from tallyworks.sources.io import read_table, write_table
 from tallyworks.sources.schemas import ACTIVITY_SCHEMA, LINES_SCHEMA, PATIENT_SCHEMA, RETAIL_SCHEMA
 
 RETAIL_MIN_SUPPORT = 0.02
@@ -339,7 +340,7 @@ def named_rules(spark, tables_dir):
     rules = mining.association_rules(ret.invoice_baskets(retail), RETAIL_MIN_SUPPORT, RETAIL_MIN_CONFIDENCE)
     # Only codes that occur in a rule need a name: a semi-join against that small set
     # shrinks the dictionary aggregation before its shuffle.
-    wanted = keep_keys(retail, mining.rule_item_codes(rules), "stock_code")
+    wanted = retail.join(mining.rule_item_codes(rules), "stock_code", "left_semi")
     return mining.named_rules(rules, ret.item_dictionary(wanted))
 
 
@@ -391,13 +392,9 @@ def approx_distinct_mentioned(spark, tables_dir):
 # --- classifier --------------------------------------------------------------------
 
 def assemble_features(spark, tables_dir):
-    """Feature arrays of complete rows; rows with a NULL feature are written to a report."""
-    import logging
-
+    """Feature arrays of complete rows; the others are written to ``skipped`` in the job's folder."""
     rows = patients(spark, tables_dir)
-    report = _out(spark, "assemble_features") + "/skipped"
-    clf.skipped_feature_rows(rows).write.parquet(report)
-    logging.getLogger(__name__).info("rows skipped for NULL features: %s", report)
+    write_table(clf.skipped_feature_rows(rows), f"{job_folder(spark, 'assemble_features')}/skipped")
     return clf.assemble_features(rows)
 
 
@@ -437,101 +434,87 @@ def precision_recall(spark, tables_dir):
 
 
 # --- batch jobs --------------------------------------------------------------------
-# Each job writes a fresh run folder under the session's shared checkpoint folder,
-# is logged as the job's current output when it finishes, and returns its main result
-# read back from what it wrote.
-
-def _out(spark, job):
-    from tallyworks.plans.storage import run_folder
-
-    return run_folder(spark, job)
-
-
-def _job(spark, job, body):
-    from tallyworks.plans.storage import run_job
-
-    return run_job(spark, job, body)
-
+# Each job keeps its output in its own folder under the session's shared checkpoint folder,
+# replaces there what an earlier run wrote, and returns its main result read back.
 
 def word_count_job(spark, tables_dir):
     """Word counts of the product text, written as counts and ``(word,n)`` lines."""
     from tallyworks.plans import jobs
 
-    return _job(spark, "word_count_job", lambda out: jobs.word_count_job(text_table(spark, tables_dir, "product_text"), out))
+    return jobs.word_count_job(text_table(spark, tables_dir, "product_text"), job_folder(spark, "word_count_job"))
 
 
 def keyed_tally_job(spark, tables_dir):
     """Per-name tallies of valid records; invalid lines to a rejected output."""
     from tallyworks.plans import jobs
 
-    return _job(spark, "keyed_tally_job", lambda out: jobs.keyed_tally_job(text_table(spark, tables_dir, "tally_lines"), out))
+    return jobs.keyed_tally_job(text_table(spark, tables_dir, "tally_lines"), job_folder(spark, "keyed_tally_job"))
 
 
 def numbers_report_job(spark, tables_dir):
     """The ten-section integer report, written as ordered text; bad lines rejected."""
     from tallyworks.plans import jobs
 
-    return _job(spark, "numbers_report_job", lambda out: jobs.numbers_report_job(text_table(spark, tables_dir, "number_lines"), out))
+    return jobs.numbers_report_job(text_table(spark, tables_dir, "number_lines"), job_folder(spark, "numbers_report_job"))
 
 
 def activity_report_job(spark, tables_dir):
     """The four ranked activity sections in one written table."""
     from tallyworks.plans import jobs
 
-    return _job(spark, "activity_report_job", lambda out: jobs.activity_report_job(activities(spark, tables_dir), out))
+    return jobs.activity_report_job(activities(spark, tables_dir), job_folder(spark, "activity_report_job"))
 
 
 def market_basket_rules_job(spark, tables_dir):
     """Baskets, itemsets and named rules, written as tables and printed lines."""
     from tallyworks.plans import jobs
 
-    return _job(spark, "market_basket_rules_job", lambda out: jobs.market_basket_rules_job(retail_lines(spark, tables_dir), out))
+    return jobs.market_basket_rules_job(retail_lines(spark, tables_dir), job_folder(spark, "market_basket_rules_job"))
 
 
 def text_itemsets_job(spark, tables_dir):
     """Frequent itemsets of the basket text, written as a table and printed lines."""
     from tallyworks.plans import jobs
 
-    return _job(spark, "text_itemsets_job", lambda out: jobs.text_itemsets_job(text_table(spark, tables_dir, "basket_text"), out))
+    return jobs.text_itemsets_job(text_table(spark, tables_dir, "basket_text"), job_folder(spark, "text_itemsets_job"))
 
 
 def diabetes_classifier_job(spark, tables_dir):
     """Train, evaluate and report the classifier; one summary row."""
     from tallyworks.plans import jobs
 
-    return _job(spark, "diabetes_classifier_job", lambda out: jobs.diabetes_classifier_job(patients(spark, tables_dir), out))
+    return jobs.diabetes_classifier_job(patients(spark, tables_dir), job_folder(spark, "diabetes_classifier_job"))
 
 
 def retail_ingest_job(spark, tables_dir):
     """Validated retail lines; invalid ones quarantined with a reason."""
     from tallyworks.plans import jobs
 
-    return _job(spark, "retail_ingest_job", lambda out: jobs.retail_ingest_job(retail_lines(spark, tables_dir), out))
+    return jobs.retail_ingest_job(retail_lines(spark, tables_dir), job_folder(spark, "retail_ingest_job"))
 
 
 def activity_ingest_job(spark, tables_dir):
     """One row per activity id, written as a table."""
     from tallyworks.plans import jobs
 
-    return _job(spark, "activity_ingest_job", lambda out: jobs.activity_ingest_job(activities(spark, tables_dir), out))
+    return jobs.activity_ingest_job(activities(spark, tables_dir), job_folder(spark, "activity_ingest_job"))
 
 
 # --- streaming jobs ----------------------------------------------------------------
-# The table file itself is the stream source (a glob, since a file stream watches a
-# folder pattern); each run keeps its checkpoint and tables in a fresh run folder.
+# The table itself is the stream source; each run keeps its checkpoint and tables in a fresh run folder.
 
 def _stream(spark, tables_dir, name, schema):
     from tallyworks.sources.io import table_path
-    from tallyworks.streaming.common import file_stream
+    from tallyworks.streaming.common import file_stream, only
 
-    return file_stream(spark, table_path(tables_dir, name) + "*", schema)
+    return file_stream(spark, only(table_path(tables_dir, name)), schema)
 
 
 def hashtag_counts_stream(spark, tables_dir):
     """Running hashtag counts from the activity stream, each activity once."""
     from tallyworks.streaming import activity_streams as s
 
-    out = _out(spark, "hashtag_counts_stream")
+    out = run_folder(spark, "hashtag_counts_stream")
     s.hashtag_counts_stream(_stream(spark, tables_dir, "activities", ACTIVITY_SCHEMA), f"{out}/table", f"{out}/checkpoint")
     return s.read_running_counts(spark, f"{out}/table", "tag")
 
@@ -540,7 +523,7 @@ def mention_counts_stream(spark, tables_dir):
     """Running mention counts from the activity stream, each activity once."""
     from tallyworks.streaming import activity_streams as s
 
-    out = _out(spark, "mention_counts_stream")
+    out = run_folder(spark, "mention_counts_stream")
     s.mention_counts_stream(_stream(spark, tables_dir, "activities", ACTIVITY_SCHEMA), f"{out}/table", f"{out}/checkpoint")
     return s.read_running_counts(spark, f"{out}/table", "user_name")
 
@@ -549,7 +532,7 @@ def hourly_hashtag_counts_stream(spark, tables_dir):
     """Hashtag counts per UTC hour from the stream, late activities included."""
     from tallyworks.streaming import activity_streams as s
 
-    out = _out(spark, "hourly_hashtag_counts_stream")
+    out = run_folder(spark, "hourly_hashtag_counts_stream")
     s.hourly_hashtag_counts_stream(
         _stream(spark, tables_dir, "activities", ACTIVITY_SCHEMA), f"{out}/table", f"{out}/checkpoint", final=f"{out}/final"
     )
@@ -560,7 +543,7 @@ def account_activity_upsert(spark, tables_dir):
     """Per-account summaries upserted from the activity stream."""
     from tallyworks.streaming import activity_streams as s
 
-    out = _out(spark, "account_activity_upsert")
+    out = run_folder(spark, "account_activity_upsert")
     s.account_activity_upsert(_stream(spark, tables_dir, "activities", ACTIVITY_SCHEMA), f"{out}/table", f"{out}/checkpoint")
     return s.read_account_table(spark, f"{out}/table")
 
@@ -569,7 +552,7 @@ def activity_dedupe_stream(spark, tables_dir):
     """Each activity of the stream written once."""
     from tallyworks.streaming import activity_streams as s
 
-    out = _out(spark, "activity_dedupe_stream")
+    out = run_folder(spark, "activity_dedupe_stream")
     s.activity_dedupe_stream(_stream(spark, tables_dir, "activities", ACTIVITY_SCHEMA), f"{out}/table", f"{out}/checkpoint")
     return spark.read.schema(ACTIVITY_SCHEMA).parquet(f"{out}/table")
 
@@ -579,7 +562,7 @@ def retail_ingest_stream(spark, tables_dir):
     from tallyworks.plans.jobs import read_clean
     from tallyworks.streaming import retail_streams as s
 
-    out = _out(spark, "retail_ingest_stream")
+    out = run_folder(spark, "retail_ingest_stream")
     s.retail_ingest_stream(_stream(spark, tables_dir, "retail_lines", RETAIL_SCHEMA), f"{out}/rows", f"{out}/checkpoint")
     return read_clean(spark, f"{out}/rows")
 
@@ -588,7 +571,7 @@ def item_dictionary_merge(spark, tables_dir):
     """The stock-code dictionary merged batch by batch."""
     from tallyworks.streaming import retail_streams as s
 
-    out = _out(spark, "item_dictionary_merge")
+    out = run_folder(spark, "item_dictionary_merge")
     s.item_dictionary_merge(_stream(spark, tables_dir, "retail_lines", RETAIL_SCHEMA), f"{out}/table", f"{out}/checkpoint")
     return s.read_dictionary(spark, f"{out}/table")
 
@@ -597,7 +580,7 @@ def retail_baskets_upsert_job(spark, tables_dir):
     """Invoice baskets merged batch by batch from streamed lines."""
     from tallyworks.streaming import retail_streams as s
 
-    out = _out(spark, "retail_baskets_upsert_job")
+    out = run_folder(spark, "retail_baskets_upsert_job")
     s.retail_baskets_upsert(_stream(spark, tables_dir, "retail_lines", RETAIL_SCHEMA), f"{out}/table", f"{out}/checkpoint")
     return s.read_baskets(spark, f"{out}/table")
 
@@ -606,6 +589,6 @@ def word_count_stream(spark, tables_dir):
     """Running token counts from the product text stream."""
     from tallyworks.streaming import text_streams as s
 
-    out = _out(spark, "word_count_stream")
+    out = run_folder(spark, "word_count_stream")
     s.word_count_stream(_stream(spark, tables_dir, "product_text", LINES_SCHEMA), f"{out}/table", f"{out}/checkpoint")
     return s.read_word_counts(spark, f"{out}/table")

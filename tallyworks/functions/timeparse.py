@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INVOICE_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
+INVOICE_DATE_PATTERN = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z"
 
 
 def parse_invoice_ts(text: Column) -> Column:
@@ -23,9 +23,3 @@ def parse_invoice_ts(text: Column) -> Column:
 def utc_day(ts: Column) -> Column:
     """Calendar day of an instant in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-
-
-def utc_hour_start(ts: Column) -> Column:
-    """The instant truncated to the start of its UTC hour."""
-    micros = F.unix_micros(ts)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))

@@ -32,7 +32,7 @@ def split_tokens(line: Column | str, sep: str = " ") -> Column:
     """
     col = F.col(line) if isinstance(line, str) else line
     pattern = _quote(sep)
-    parts = F.split(F.regexp_replace(col, "(" + pattern + ")+$", ""), pattern, -1)
+    parts = F.split(F.regexp_replace(col, "(" + pattern + ")+\\z", ""), pattern, -1)
     cleaned = F.transform(F.array(parts), lambda a: F.filter(a, lambda x: (F.size(a) > 1) | (x != "")))
     return F.when(col == "", F.array(F.lit(""))).otherwise(F.element_at(cleaned, 1))
 

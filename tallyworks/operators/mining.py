@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.formatting import format_itemset, format_rule
 from tallyworks.operators.ranking import ranked_all
 from tallyworks.plans.storage import run_folder
+from tallyworks.sources.io import write_table
 
 
 @dataclass
@@ -44,12 +45,14 @@ def mine(
     min_confidence: float = 0.0,
     items: str = "items",
     num_partitions: int | None = None,
+    location: str | None = None,
 ) -> MinedBaskets:
     """Fit FP-growth once and expose itemsets and rules as ordinary DataFrames.
 
     The model's itemsets are backed by a lazy RDD that would re-run the whole mining
-    on every action, so they are written once as a table under the session's shared
-    checkpoint folder (one pass, lineage cut) and the rules are derived from it.
+    on every action, so they are written once as a table (one pass, lineage cut) and the
+    rules are derived from it.  ``location`` is the folder of that table, by default a
+    fresh one in the session's shared checkpoint folder.
     ``num_partitions`` sets the parallelism of the growth phase; by default it follows
     the input, which AQE may have shrunk, so large inputs should pass it explicitly.
     """
@@ -60,13 +63,12 @@ def mine(
         if num_partitions:
             fp = fp.setNumPartitions(num_partitions)
         model = fp.fit(data)
-        location = run_folder(baskets.sparkSession, "frequent_itemsets")
-        model.freqItemsets.select(
+        found = model.freqItemsets.select(
             F.array_sort("items").alias("items"),
             F.size("items").cast("int").alias("size"),
             F.col("freq").cast("bigint").alias("freq"),
-        ).write.parquet(location)
-        itemsets = baskets.sparkSession.read.parquet(location)
+        )
+        itemsets = write_table(found, location or run_folder(baskets.sparkSession, "frequent_itemsets"))
     finally:
         data.unpersist()
     return MinedBaskets(itemsets=itemsets, rules=rules_from_itemsets(itemsets, n, min_confidence), baskets=n)
@@ -145,26 +147,20 @@ def named_rules(rules: DataFrame, dictionary: DataFrame) -> DataFrame:
     yields exactly one row.  Rules are few; AQE turns the join into a broadcast of
     whichever side its runtime statistics show to be small.
     """
-    keyed = rules.select("antecedent", "consequent", "confidence")
-    items = keyed.select(
-        "antecedent",
-        "consequent",
-        F.posexplode(F.concat("antecedent", F.array("consequent"))).alias("pos", "code"),
-    )
+    rule = ["antecedent", "consequent", "confidence"]
+    items = rules.select(*rule, F.posexplode(F.concat("antecedent", F.array("consequent"))).alias("pos", "code"))
     named = items.join(dictionary.withColumnRenamed("stock_code", "code"), "code", "left").select(
-        "antecedent", "consequent", "pos", F.coalesce("description", "code").alias("name")
-    )
-    regrouped = named.groupBy("antecedent", "consequent").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "name"))).alias("_names")
+        *rule, "pos", F.coalesce("description", "code").alias("name")
     )
+    regrouped = named.groupBy(rule).agg(F.array_sort(F.collect_list(F.struct("pos", "name"))).alias("_names"))
     names = F.transform("_names", lambda s: s.getField("name"))
-    out = regrouped.select(
+    return regrouped.select(
         "antecedent",
         "consequent",
         F.slice(names, 1, F.size(names) - 1).alias("antecedent_names"),
         F.element_at(names, -1).alias("consequent_name"),
+        "confidence",
     )
-    return out.join(keyed, ["antecedent", "consequent"])
 
 
 def rule_item_codes(rules: DataFrame) -> DataFrame:

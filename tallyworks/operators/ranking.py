@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.plans.storage import Workspace
+
 
 def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     """The first ``k`` rows of ``df`` under ``order`` (a total order), with ``rank`` 1..k."""
@@ -18,28 +20,27 @@ def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     return ranked.select("rank", *[c for c in df.columns])
 
 
+def numbered(placed: DataFrame, stretch: list[str], columns: list[str], number: str) -> DataFrame:
+    """``columns`` with a dense 1-based ``number`` over rows that are in order already.
+
+    The columns in ``stretch`` order the stretches that the rows were read or sorted in, and
+    ``place`` counts the rows of each without gaps.  ``placed`` must be a written table: a
+    second pass over a query may cut its stretches elsewhere.  Only one row for each
+    stretch is seen by a single task.
+    """
+    sizes = placed.groupBy(stretch).agg(F.count("*").alias("rows"), F.min("place").alias("first"))
+    earlier = F.sum("rows").over(Window.orderBy(*stretch).rowsBetween(Window.unboundedPreceding, -1))
+    starts = sizes.select(*stretch, (F.coalesce(earlier, F.lit(0)) - F.col("first")).alias("shift"))
+    return placed.join(starts, stretch).select((F.col("shift") + F.col("place") + 1).alias(number), *columns)
+
+
 def ranked_all(df: DataFrame, order: list[Column]) -> DataFrame:
     """Every row of ``df`` with a dense 1-based ``rank`` under the total order ``order``.
 
-    Uses a range-partitioned global sort and per-partition offsets instead of an
-    unpartitioned window, so the work stays spread over all tasks.
+    The rows are sorted over all tasks and written once with the task and place they have
+    there; the ranks are computed from that table.
     """
-    sorted_df = df.orderBy(*order)
-    with_idx = sorted_df.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_mid", F.monotonically_increasing_id()
-    )
-    # Within a partition of the sorted output, monotonically_increasing_id grows with
-    # the sort order; its low 33 bits are the row's offset inside the partition.
-    with_idx = with_idx.withColumn("_off", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
-    sizes = with_idx.groupBy("_pid").agg(F.count("*").alias("_n"))
-    starts = sizes.withColumn(
-        "_start",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("_pid", "_start")
-    out = with_idx.join(F.broadcast(starts), "_pid").withColumn(
-        "rank", (F.col("_start") + F.col("_off") + 1).cast("bigint")
+    placed = df.orderBy(*order).select(
+        F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place"), *df.columns
     )
-    return out.select("rank", *df.columns)
+    return numbered(Workspace(df.sparkSession, "ranking").keep(placed, "sorted"), ["part"], df.columns, "rank")

@@ -87,8 +87,11 @@ def quantity_by_stock_code(retail: DataFrame) -> DataFrame:
 
 def lines_per_country(retail: DataFrame) -> DataFrame:
     """``(country, lines, invoices, customers)``; NULL country is one group."""
-    return retail.groupBy("country").agg(
-        F.count("*").alias("lines"),
+    # Distinct counts read every row once more for each counted column, so the rows are
+    # counted by country, invoice and customer first.
+    groups = retail.groupBy("country", "invoice_no", "customer_id").agg(F.count("*").alias("lines"))
+    return groups.groupBy("country").agg(
+        F.sum("lines").alias("lines"),
         F.count_distinct("invoice_no").alias("invoices"),
         F.count_distinct("customer_id").alias("customers"),
     )
@@ -157,8 +160,9 @@ FROM retail_lines WHERE stock_code IS NOT NULL AND customer_id IS NOT NULL GROUP
 """
 
 BASKET_TABLE_SQL = """
-SELECT invoice_no, list_sort(list_distinct(list(stock_code))) AS items, count(*) AS lines
-FROM retail_lines WHERE invoice_no IS NOT NULL AND stock_code IS NOT NULL GROUP BY 1
+SELECT invoice_no, coalesce(list_sort(list_distinct(list(stock_code) FILTER (WHERE stock_code IS NOT NULL))), []) AS items,
+       count(stock_code) AS lines
+FROM retail_lines WHERE invoice_no IS NOT NULL GROUP BY 1
 """
 
 RETAIL_INGEST_SQL = f"""

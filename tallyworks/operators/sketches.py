@@ -22,12 +22,18 @@ from tallyworks.operators.mining import mine
 
 HLL_LG_K = 14
 QUANTILE_ACCURACY = 10_000
+# One summary is kept for each stock code, so it is coarser.
+PRICE_ACCURACY = 1_000
 NUMBER_QUANTILES = [0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99]
 
 
 def hll_estimate(col: str, lg_k: int = HLL_LG_K) -> F.Column:
-    """Estimated distinct count of ``col`` in the group, as a bigint."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).cast("bigint")
+    """Estimated distinct count of ``col`` in the group, as a bigint.
+
+    The sketch passes over empty strings, so they are added as one value.
+    """
+    has_empty = F.coalesce(F.max(F.when(F.col(col).cast("string") == "", 1)), F.lit(0))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).cast("bigint") + has_empty
 
 
 def approx_distinct_customers(retail: DataFrame) -> DataFrame:
@@ -59,7 +65,7 @@ def approx_number_quantiles(rows: DataFrame, probabilities: list[float] = NUMBER
     )
 
 
-def approx_unit_price_quantiles(retail: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+def approx_unit_price_quantiles(retail: DataFrame, accuracy: int = PRICE_ACCURACY) -> DataFrame:
     """``(stock_code, p50, p90, p99, lines)`` of unit price per stock code."""
     priced = retail.where(F.col("stock_code").isNotNull() & F.col("unit_price").isNotNull())
     q = priced.groupBy("stock_code").agg(

@@ -1,10 +1,9 @@
 """Batch jobs.
 
-Each job takes an input DataFrame and a new output folder, writes its results there
-and returns the main result read back from what it wrote, so callers never recompute
-the job's plan.  Jobs never delete or replace existing files: a rerun writes a fresh
-folder, and :func:`tallyworks.plans.storage.run_job` logs it as the job's current
-output, superseding the previous run.
+Each job takes an input DataFrame and an output folder, writes its results there and
+returns the main result read back from what it wrote, so callers never recompute the
+job's plan.  A rerun replaces the job's own subfolders; anything else in the output folder
+stays.  The input must not be read from there.
 
 Outputs are written once as parquet and, where a text rendering is part of the job,
 the text is produced from the written parquet rather than from the source again.
@@ -12,11 +11,9 @@ the text is produced from the written parquet rather than from the source again.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyworks.functions.formatting import format_itemset, format_pair, format_rule
 from tallyworks.functions.timeparse import parse_invoice_ts
@@ -26,19 +23,14 @@ from tallyworks.operators import mining
 from tallyworks.operators import numbers as num
 from tallyworks.operators import retail as ret
 from tallyworks.operators import tally
-from tallyworks.operators.joins import keep_keys
 from tallyworks.operators import words
 from tallyworks.sources.io import write_lines, write_table
-
-
-def _written(df: DataFrame, path: str) -> DataFrame:
-    write_table(df, path)
-    return df.sparkSession.read.parquet(path)
+from tallyworks.sources.schemas import RETAIL_SCHEMA
 
 
 def word_count_job(lines: DataFrame, out: str) -> DataFrame:
     """Count tokens of ``lines.line``; write ``counts`` (parquet) and ``lines`` of ``(word,n)``."""
-    counts = _written(words.line_word_count(lines), f"{out}/counts")
+    counts = write_table(words.line_word_count(lines), f"{out}/counts")
     write_lines(counts, f"{out}/lines", format_pair(F.col("word"), F.col("occurrences")))
     return counts
 
@@ -50,24 +42,18 @@ def keyed_tally_job(lines: DataFrame, out: str) -> DataFrame:
     materialising a full parsed copy: two reads, and only the small outputs are written.
     """
     write_table(tally.rejected_tally_lines(tally.parse_tally_lines(lines)), f"{out}/rejected")
-    return _written(tally.keyed_tally(tally.parse_tally_lines(lines)), f"{out}/totals")
+    return write_table(tally.keyed_tally(tally.parse_tally_lines(lines)), f"{out}/totals")
 
 
 def numbers_report_job(lines: DataFrame, out: str) -> DataFrame:
     """The ten-section report; rejected lines to ``rejected``, report text to ``report``.
 
-    The lines are parsed once and kept (memory, spilling to disk) while the rejected
-    lines and the three report branches read them; a lost executor's blocks are
-    recomputed from the scan.  The report rows are written once; the text is produced
-    from them, globally sorted by ``(section, is_data, pos)``, so its part files read in
-    order.
+    Parsing is a cheap projection, so each output parses its own scan.  The report rows are
+    written once; the text is produced from them, globally sorted by ``(section, is_data,
+    pos)``, so its part files read in order.
     """
-    parsed = num.parse_number_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(num.invalid_number_lines(parsed), f"{out}/rejected")
-        report = _written(num.numbers_report(num.int_rows(parsed)), f"{out}/report_rows")
-    finally:
-        parsed.unpersist()
+    write_table(num.invalid_number_lines(num.parse_number_lines(lines)), f"{out}/rejected")
+    report = write_table(num.numbers_report(num.int_rows(num.parse_number_lines(lines))), f"{out}/report_rows")
     write_lines(report, f"{out}/report", "line", order_by=[F.col("section"), F.col("is_data"), F.col("pos")])
     return report
 
@@ -78,13 +64,7 @@ def activity_report_job(activities: DataFrame, out: str) -> DataFrame:
     Each section's scan reads only the nested fields it needs, so the four sections
     together read about one copy of the data.
     """
-    return _written(act.activity_report(activities), f"{out}/report")
-
-
-@dataclass
-class BasketRules:
-    itemsets: DataFrame
-    rules: DataFrame
+    return write_table(act.activity_report(activities), f"{out}/report")
 
 
 def market_basket_rules_job(retail: DataFrame, out: str, min_support: float = 0.02,
@@ -94,13 +74,14 @@ def market_basket_rules_job(retail: DataFrame, out: str, min_support: float = 0.
     Writes ``itemsets`` and ``rules`` (parquet) plus their printed text lines; returns
     the named rules in output order (confidence desc, antecedent, consequent).
     """
-    baskets = _written(ret.invoice_baskets(retail), f"{out}/baskets")
-    mined = mining.mine(baskets, min_support, min_confidence, num_partitions=num_partitions)
-    itemsets = _written(mined.itemsets, f"{out}/itemsets")
-    write_lines(itemsets, f"{out}/itemsets_text", format_itemset(F.col("items"), F.col("freq")))
-    rules = _written(mined.rules, f"{out}/rules_raw")
-    wanted = keep_keys(retail, mining.rule_item_codes(rules), "stock_code")
-    named = _written(mining.named_rules(rules, ret.item_dictionary(wanted)), f"{out}/rules")
+    baskets = write_table(ret.invoice_baskets(retail), f"{out}/baskets")
+    mined = mining.mine(
+        baskets, min_support, min_confidence, num_partitions=num_partitions, location=f"{out}/itemsets"
+    )
+    write_lines(mined.itemsets, f"{out}/itemsets_text", format_itemset(F.col("items"), F.col("freq")))
+    rules = write_table(mined.rules, f"{out}/rules_raw")
+    wanted = retail.join(mining.rule_item_codes(rules), "stock_code", "left_semi")
+    named = write_table(mining.named_rules(rules, ret.item_dictionary(wanted)), f"{out}/rules")
     order = [F.desc("confidence"), F.asc("antecedent"), F.asc("consequent")]
     write_lines(
         named,
@@ -114,7 +95,7 @@ def market_basket_rules_job(retail: DataFrame, out: str, min_support: float = 0.
 def text_itemsets_job(lines: DataFrame, out: str, min_support: float = 0.2) -> DataFrame:
     """Frequent itemsets of space-separated transactions; text lines to ``itemsets_text``."""
     tx = mining.text_transactions(lines)
-    itemsets = _written(mining.frequent_itemsets(tx, min_support), f"{out}/itemsets")
+    itemsets = mining.mine(tx, min_support, 1.0, location=f"{out}/itemsets").itemsets
     write_lines(itemsets, f"{out}/itemsets_text", format_itemset(F.col("items"), F.col("freq")))
     return itemsets
 
@@ -128,7 +109,7 @@ def diabetes_classifier_job(patients: DataFrame, out: str, max_iter: int = 100)
     trained = clf.train_classifier(patients, max_iter=max_iter)
     write_table(clf.coefficients(trained), f"{out}/coefficients")
     write_table(trained.labels, f"{out}/labels")
-    preds = _written(clf.holdout_predictions(trained), f"{out}/predictions")
+    preds = write_table(clf.holdout_predictions(trained), f"{out}/predictions")
     usable = clf.complete_rows(patients) & F.col("diabet").isNotNull()
     in_train = clf.split_bucket(F.col("patient_id")) < clf.TRAIN_PERCENT
     counts = patients.agg(
@@ -143,7 +124,7 @@ def diabetes_classifier_job(patients: DataFrame, out: str, max_iter: int = 100)
     summary = counts.withColumn("_k", F.lit(1)).join(scored.withColumn("_k", F.lit(1)), "_k").select(
         "train_rows", "test_rows", "dropped_rows", "correct"
     )
-    return _written(summary, f"{out}/summary")
+    return write_table(summary, f"{out}/summary")
 
 
 def validate_retail(retail: DataFrame) -> DataFrame:
@@ -169,6 +150,16 @@ RETAIL_OUTPUT_COLUMNS = [
     "unit_price", "customer_id", "country", "invoice_ts", "is_cancellation",
 ]
 
+INGESTED_SCHEMA = T.StructType(
+    [
+        *RETAIL_SCHEMA.fields,
+        T.StructField("invoice_ts", T.TimestampType()),
+        T.StructField("is_cancellation", T.BooleanType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("status", T.StringType()),
+    ]
+)
+
 
 def split_valid(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid rows with the output columns, quarantined rows with their ``reason``)."""
@@ -192,29 +183,22 @@ def retail_ingest_job(retail: DataFrame, out: str) -> DataFrame:
     ``rows/status=quarantine`` the invalid ones with their ``reason``.  Each side is read
     back by partition pruning.
     """
-    with_status(validate_retail(retail)).write.partitionBy("status").parquet(f"{out}/rows")
+    write_table(with_status(validate_retail(retail)), f"{out}/rows", ["status"])
     return read_clean(retail.sparkSession, f"{out}/rows")
 
 
 def read_clean(spark: SparkSession, rows: str) -> DataFrame:
     """The valid rows of an ingest output, with the ten output columns."""
-    return spark.read.parquet(rows).where(F.col("status") == "clean").select(*RETAIL_OUTPUT_COLUMNS)
+    return spark.read.schema(INGESTED_SCHEMA).parquet(rows).where(F.col("status") == "clean").select(*RETAIL_OUTPUT_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, rows: str) -> DataFrame:
     """The quarantined rows of an ingest output: the eight input columns and ``reason``."""
     cols = [c for c in RETAIL_OUTPUT_COLUMNS if c not in ("invoice_ts", "is_cancellation")]
-    return spark.read.parquet(rows).where(F.col("status") == "quarantine").select(*cols, "reason")
+    return spark.read.schema(INGESTED_SCHEMA).parquet(rows).where(F.col("status") == "quarantine").select(*cols, "reason")
 
 
 def activity_ingest_job(activities: DataFrame, out: str) -> DataFrame:
     """One row per activity id (redelivered copies dropped), written to ``activities``."""
-    return _written(act.distinct_activities(activities), f"{out}/activities")
-
-
-def read_json_activities(spark: SparkSession, path: str) -> DataFrame:
-    """Activities from JSON Lines with the declared nested schema (no inference pass)."""
-    from tallyworks.sources.io import read_json
-    from tallyworks.sources.schemas import ACTIVITY_SCHEMA
+    return write_table(act.distinct_activities(activities), f"{out}/activities")
 
-    return read_json(spark, path, ACTIVITY_SCHEMA)

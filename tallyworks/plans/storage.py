@@ -1,25 +1,15 @@
-"""Where jobs keep their outputs and checkpoints.
+"""Where jobs keep their outputs and intermediate tables.
 
-Jobs write under the cluster's shared checkpoint folder (``spark.checkpoint.dir``),
+Everything lies under the cluster's shared checkpoint folder (``spark.checkpoint.dir``),
 read from the session, so every executor sees the same files and a lost executor's
 work can be recomputed from them.
-
-Outputs are immutable: each run of a job writes a fresh folder and, once finished,
-appends one row to the job's run log.  The newest logged run is the job's current
-output, so a new run replaces the previous result for readers without deleting any
-earlier files.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
-from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-T = TypeVar("T")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -32,41 +22,28 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def run_folder(spark: SparkSession, job: str) -> str:
-    """A new, empty output location for one run of ``job`` under the shared root."""
-    return f"{shared_root(spark)}/{job}/run-{uuid.uuid4().hex}"
-
-
-def publish_run(spark: SparkSession, job_root: str, folder: str) -> None:
-    """Append ``folder`` to the run log of the job rooted at ``job_root``."""
-    entry = spark.range(1).select(
-        F.lit(folder).alias("folder"), F.current_timestamp().alias("finished_at")
-    )
-    entry.write.mode("append").parquet(f"{job_root}/_runs")
+def job_folder(spark: SparkSession, job: str) -> str:
+    """Where a job keeps its current output; each run replaces the tables of the one before."""
+    return f"{shared_root(spark)}/{job}/current"
 
 
-def latest_run(spark: SparkSession, job_root: str) -> str | None:
-    """The folder of the newest finished run of the job, or None before the first run."""
-    from tallyworks.sources.io import is_committed
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A new, empty location for one run of ``job`` under the shared root."""
+    return f"{shared_root(spark)}/{job}/run-{uuid.uuid4().hex}"
 
-    if not is_committed(spark, f"{job_root}/_runs"):
-        return None
-    newest = spark.read.parquet(f"{job_root}/_runs").orderBy(F.desc("finished_at"), F.desc("folder")).first()
-    return newest["folder"] if newest else None
 
+class Workspace:
+    """Intermediate tables of one run, in a fresh folder of the shared storage.
 
-def run_job(spark: SparkSession, job: str, body: Callable[[str], T]) -> T:
-    """Run ``body(folder)`` in a fresh run folder of ``job`` and log the run when it succeeds."""
-    job_root = f"{shared_root(spark)}/{job}"
-    folder = f"{job_root}/run-{uuid.uuid4().hex}"
-    result = body(folder)
-    publish_run(spark, job_root, folder)
-    return result
+    Writing a table cuts the lineage: a lost executor costs the reading stage's tasks,
+    never the work that made the table.
+    """
 
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.folder = run_folder(spark, job)
 
-def read_latest(spark: SparkSession, job: str, output: str) -> DataFrame:
-    """The ``output`` table of the newest finished run of ``job``."""
-    folder = latest_run(spark, f"{shared_root(spark)}/{job}")
-    if folder is None:
-        raise FileNotFoundError(f"{job} has no finished run")
-    return spark.read.parquet(f"{folder}/{output}")
+    def keep(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+        """Write ``df`` as the table ``name`` and return it read back."""
+        df.write.partitionBy(*(partition_by or [])).parquet(f"{self.folder}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}")

@@ -1,7 +1,7 @@
 """Readers and writers.
 
-Every reader accepts a declared schema so that no inference pass runs over the data;
-writers replace their target folder, which is how the batch jobs stay re-runnable.
+Readers accept a declared schema, so that no inference pass runs over the data; writers
+replace the folder of their own output, so that batch jobs can be run again.
 """
 
 from __future__ import annotations
@@ -10,43 +10,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyworks.operators.ranking import numbered
+from tallyworks.plans.storage import Workspace
+from tallyworks.sources.schemas import PATIENT_SCHEMA
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a named parquet table inside a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(
-    spark: SparkSession,
-    tables_dir: str,
-    name: str,
-    schema: StructType | None = None,
-    spread: bool = True,
-) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
     """Read the parquet table ``name`` from ``tables_dir``.
 
     With ``schema`` the declared columns are selected and cast, so later operators can
-    rely on names and types even if the file carries extra columns.  With ``spread``,
-    see :func:`spread_small_input`.
+    rely on names and types even if the file carries extra columns.
     """
     df = spark.read.parquet(table_path(tables_dir, name))
-    if schema is not None:
-        df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return spread_small_input(df) if spread else df
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer splits than the cluster has task slots.
-
-    A parquet row group cannot be split, so a small table stored as one row group is
-    read by a single task, and every CPU-heavy expression after it (tokenising,
-    validation, array statistics) would run on one core.  Large inputs already scan as
-    many splits and are returned unchanged, so this never adds a shuffle at scale.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
+    if schema is None:
         return df
-    return df.repartition(slots)
+    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -70,39 +53,35 @@ def from_rows(spark: SparkSession, rows: list[tuple], schema: StructType | str)
     return spark.createDataFrame(rows, schema)
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(line_no, line)``: text lines with dense 0-based numbers in file order.
+def _numbered_rows(rows: DataFrame, columns: list[str], number: str) -> DataFrame:
+    """``columns`` of rows read from files, with a dense 1-based ``number`` in file order.
 
-    Lines are read in parallel splits; the numbering is a range-partitioned sort on the
-    scan position with per-partition offsets, so no single task sees all lines.
+    Files are read in parallel splits.  The rows are written once with their file, split and
+    place in it, so the numbers can't differ from one pass to the next.
     """
-    from tallyworks.operators.ranking import ranked_all
+    placed = rows.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        *columns,
+    )
+    stored = Workspace(rows.sparkSession, "numbered-rows").keep(placed, "rows")
+    return numbered(stored, ["file", "block"], columns, number)
 
-    lines = read_lines(spark, path)
-    numbered = ranked_all(lines, [F.col("pos")])
-    return numbered.select((F.col("rank") - 1).alias("line_no"), "line")
 
+def read_numbered_lines(spark: SparkSession, path: str, number: str = "line_no") -> DataFrame:
+    """``(line_no, line)``: text lines with dense 1-based numbers, over all files in name order."""
+    return _numbered_rows(spark.read.text(path).withColumnRenamed("value", "line"), ["line"], number)
 
-def read_patients_csv(spark: SparkSession, path: str) -> DataFrame:
+
+def read_patients_csv(spark: SparkSession, path: str, number: str = "patient_id") -> DataFrame:
     """The screening CSV (eight measurements and the class, header names with spaces).
 
     Columns are taken by position under the snake-case names the classifier uses, and
-    each row gets ``patient_id``, its dense 0-based position in the file.
+    each row gets ``patient_id``, its dense 1-based position over all files in name order.
     """
-    from tallyworks.operators.ranking import ranked_all
-    from tallyworks.sources.schemas import PATIENT_SCHEMA
-
     csv_schema = StructType([f for f in PATIENT_SCHEMA.fields if f.name != "patient_id"])
-    rows = read_csv(spark, path, csv_schema).withColumn(
-        "pos",
-        F.struct(
-            F.col("_metadata.file_path"),
-            F.col("_metadata.file_block_start"),
-            F.monotonically_increasing_id(),
-        ),
-    )
-    numbered = ranked_all(rows, [F.col("pos")])
-    return numbered.select((F.col("rank") - 1).alias("patient_id"), *[f.name for f in csv_schema.fields])
+    return _numbered_rows(read_csv(spark, path, csv_schema), csv_schema.names, number)
 
 
 def read_csv(
@@ -164,23 +143,26 @@ def preview(df: DataFrame, n: int = 10, order_by: list[Column] | None = None) ->
 
 
 def write_lines(df: DataFrame, path: str, line: Column | str = "line", order_by: list[Column] | None = None) -> None:
-    """Write text part files holding one line per row into the new folder ``path``.
+    """Write text part files holding one line per row, replacing what ``path`` held.
 
     With ``order_by`` the rows are range-partitioned and sorted, so reading the part
-    files in name order yields the lines in that order.  Existing data is never
-    replaced: the write fails if ``path`` exists (runs write fresh folders, see
-    :mod:`tallyworks.plans.storage`).
+    files in name order yields the lines in that order.  ``path`` must be a folder that only
+    this output uses, and ``df`` must not read from it.
     """
     col = F.col(line) if isinstance(line, str) else line
     out = df
     if order_by:
         out = out.orderBy(*order_by)
-    out.select(col.alias("value")).write.mode("errorifexists").text(path)
+    out.select(col.alias("value")).write.mode("overwrite").text(path)
+
 
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write a parquet table, replacing what ``path`` held, and return it read back.
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Write a parquet table into the new folder ``path`` (fails if it exists)."""
-    df.write.mode("errorifexists").parquet(path)
+    As with :func:`write_lines`, the folder belongs to this output alone.
+    """
+    df.write.mode("overwrite").partitionBy(*(partition_by or [])).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:

@@ -13,6 +13,8 @@ All of them first drop redelivered copies with a streaming ``dropDuplicates``.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +24,6 @@ from tallyworks.sources.io import commit_once
 from tallyworks.streaming.common import (
     ACTIVITY_LATENESS,
     MergeTable,
-    part_writer,
     prefer_rocksdb_state,
     state_partitions,
     read_parts,
@@ -104,6 +105,9 @@ HOURLY_PART = T.StructType(
 )
 
 
+FINAL_PART = T.StructType([*HOURLY_PART.fields[:3], T.StructField("batch", T.LongType())])
+
+
 def _latest_hourly(parts: DataFrame) -> DataFrame:
     """Per (hour, tag) the count committed by the newest batch."""
     latest = parts.groupBy("window_start", "tag").agg(F.max(F.struct("as_of", "occurrences")).alias("l"))
@@ -125,7 +129,7 @@ def hourly_hashtag_counts_stream(stream: DataFrame, table: str, checkpoint: str,
     state stays bounded.  Update mode commits, per batch, the current count of every
     hour that changed into ``table``; the newest committed count of an hour is its
     count so far.  With ``final``, each batch also publishes there, exactly once, the
-    hours that can no longer change (see :func:`_publish_final_hours`).
+    hours that can no longer change (see :class:`FinalHours`).
     """
     uses = hashtag_texts(
         deduplicated(stream.select("id", "postedTime", "twitter_entities"), lateness), keep=["postedTime"]
@@ -137,31 +141,53 @@ def hourly_hashtag_counts_stream(stream: DataFrame, table: str, checkpoint: str,
     )
     merged = hourly_table(table, snapshot_every)
 
+    publisher = FinalHours(merged, final, lateness) if final is not None else None
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        merged.writer(lambda b: b.withColumn("as_of", F.lit(batch_id).cast("bigint")))(batch, batch_id)
-        if final is not None:
-            _publish_final_hours(batch.sparkSession, merged, final, batch_id, lateness)
+        written = merged.commit(batch.withColumn("as_of", F.lit(batch_id).cast("bigint")), batch_id)
+        if publisher is not None:
+            publisher.publish(written, batch_id)
 
     run_until_caught_up(_start(hourly, checkpoint, write, mode="update"))
 
 
-def _publish_final_hours(spark: SparkSession, merged: MergeTable, final: str, batch_id: int, lateness: str) -> None:
-    """Write to ``final/batch=<id>`` the hours that became final with this batch.
+class FinalHours:
+    """Publishes each hour once, as soon as no later activity can change it.
 
     Every committed batch holds the hour of its newest activity, so the newest committed
     hour start minus ``lateness`` is at most the stream's event-time watermark.  An hour
     ending at or before that estimate can receive no more rows (later ones are dropped
-    as late), so its latest count is final.  Each hour is published by the one batch
-    whose estimate first passes its end; both estimates are scalar subqueries over the
-    merged table, nothing is collected to the driver.
+    as late), so its latest count is final.  The newest hour and the last published one are
+    carried from batch to batch; after a restart they are looked up once.  A batch reads
+    only the hours between them.
     """
-    current = merged.read(spark)
-    delay = F.expr(f"INTERVAL {lateness}")
-    now = merged.rows(spark).select(F.max("window_start") - delay).scalar()
-    before = merged.rows(spark, before=batch_id).select(F.max("window_start") - delay).scalar()
-    end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
-    newly = current.where((end <= now) & (before.isNull() | (end > before)))
-    commit_once(newly.select("window_start", "tag", "occurrences"), f"{final}/batch={batch_id}")
+
+    def __init__(self, merged: MergeTable, final: str, lateness: str):
+        self.merged, self.final, self.lateness = merged, final, F.expr(f"INTERVAL {lateness}")
+        self.newest: datetime | None = None
+        self.published: datetime | None = None
+        self.started = False
+
+    def publish(self, written: DataFrame, batch_id: int) -> None:
+        """Write to ``final/batch=<id>`` the hours that became final with this batch."""
+        spark, hour = written.sparkSession, F.col("window_start")
+        if not self.started:
+            earlier = read_parts(spark, self.final, FINAL_PART).where(F.col("batch") < batch_id)
+            self.published = earlier.agg(F.max(hour)).first()[0]
+            self.newest = self.merged.rows(spark, before=batch_id).agg(F.max(hour)).first()[0]
+            self.started = True
+        newest = written.agg(F.max(hour)).first()[0]
+        self.newest = max(filter(None, (self.newest, newest)), default=None)
+        if self.newest is None:
+            return
+        closed = hour + F.expr("INTERVAL 1 HOUR") <= F.lit(self.newest) - self.lateness
+        if self.published is not None:
+            closed &= hour > F.lit(self.published)
+        hours = self.merged.merge(self.merged.rows(spark).where(closed))
+        folder = f"{self.final}/batch={batch_id}"
+        commit_once(hours.select("window_start", "tag", "occurrences"), folder)
+        last = spark.read.schema(HOURLY_PART).parquet(folder).agg(F.max(hour)).first()[0]
+        self.published = last or self.published
 
 
 def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
@@ -171,8 +197,7 @@ def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
 
 def read_final_hours(spark: SparkSession, final: str) -> DataFrame:
     """Hours published as final: ``(window_start, tag, occurrences)``, each hour once."""
-    schema = T.StructType(HOURLY_PART.fields[:3])
-    return read_parts(spark, final, schema).select("window_start", "tag", "occurrences")
+    return read_parts(spark, final, FINAL_PART).select("window_start", "tag", "occurrences")
 
 
 # --- account upserts -------------------------------------------------------------------

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -30,8 +31,7 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
     with checkpointed changelogs instead of in executor memory.  The provider is
     recorded in each query's checkpoint on its first start, so set it before starting.
     """
-    current = spark.conf.get(_PROVIDER_KEY, None)
-    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+    if spark.conf.get(_PROVIDER_KEY, None) is None:
         spark.conf.set(_PROVIDER_KEY, ROCKSDB_STATE)
 
 
@@ -63,31 +63,30 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_pe
     return reader.parquet(path)
 
 
-def part_writer(table: str, transform: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function committing ``transform(batch)`` as part ``batch=<id>``.
-
-    A replayed batch whose part was already committed writes nothing, so rows are never
-    repeated and nothing is deleted.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        commit_once(transform(batch), f"{table}/batch={batch_id}")
-
-    return write
+def only(path: str) -> str:
+    """A pattern that matches just ``path``: a file stream needs a folder or a pattern, not a file."""
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
-    """Wait for an ``availableNow`` query to finish and surface its failure, if any."""
+    """Wait for an ``availableNow`` query to finish and surface its failure, if any.
+
+    Rows that came later than the query's watermark allows are dropped; their number is logged.
+    """
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    late = sum(op.numRowsDroppedByWatermark for p in query.recentProgress for op in p.stateOperators)
+    if late:
+        logging.getLogger(__name__).warning("%s rows were later than the watermark and dropped", late)
     return query
 
 
-def read_parts(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+def read_parts(spark: SparkSession, table: str, schema: StructType, recursive: bool = False) -> DataFrame:
     """All committed parts of a merge table (empty with ``schema`` when none exist)."""
     try:
-        return spark.read.schema(schema).parquet(table)
+        return spark.read.schema(schema).option("recursiveFileLookup", recursive).parquet(table)
     except Exception as err:  # no part committed yet
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return spark.createDataFrame([], schema)
@@ -98,10 +97,10 @@ def read_parts(spark: SparkSession, table: str, schema: StructType) -> DataFrame
 class MergeTable:
     """A keyed table kept current by micro-batches, without a table format.
 
-    Every batch commits one folder ``batch=<id>/kind=delta`` holding the batch's partial
-    aggregate; every ``snapshot_every`` batches the batch instead commits
-    ``batch=<id>/kind=snapshot``: the whole table merged up to and including it.  A
-    reader takes the newest snapshot plus the deltas after it, so reads stay bounded
+    Every batch commits its partial aggregate as a delta.  Once ``snapshot_every`` batches
+    have passed, a batch commits the whole merged table instead, and a small log notes it;
+    later deltas lie beside that snapshot (``since=<snapshot's batch>/batch=<id>``).  A reader
+    looks up the newest snapshot and opens that one folder, so reads stay bounded
     however long the stream runs.  ``merge`` combines rows of the part schema into one
     row per key with the same schema (sum, min, max, set union), so the result does
     not depend on how rows were split into batches.  A replayed batch finds its folder
@@ -113,37 +112,39 @@ class MergeTable:
     merge: Callable[[DataFrame], DataFrame]
     snapshot_every: int = 50
 
-    def _parts(self, spark: SparkSession) -> DataFrame:
-        full = T.StructType(
-            self.schema.fields + [T.StructField("batch", T.LongType()), T.StructField("kind", T.StringType())]
-        )
-        return read_parts(spark, self.path, full)
+    def newest_snapshot(self, spark: SparkSession, before: int | None = None) -> int:
+        """The batch of the newest snapshot (of batches < ``before``); 0 before the first."""
+        schema = T.StructType([T.StructField("snapshot", T.LongType())])
+        log = read_parts(spark, f"{self.path}/snapshots", schema, recursive=True)
+        if before is not None:
+            log = log.where(F.col("snapshot") < before)
+        return log.agg(F.max("snapshot")).first()[0] or 0
 
     def rows(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """Unmerged rows of the newest snapshot and later deltas (of batches < ``before``)."""
-        parts = self._parts(spark)
+        full = T.StructType([*self.schema.fields, T.StructField("batch", T.LongType())])
+        parts = read_parts(spark, f"{self.path}/since={self.newest_snapshot(spark, before)}", full)
         if before is not None:
             parts = parts.where(F.col("batch") < before)
-        snapshots = parts.where(F.col("kind") == "snapshot").agg(F.max("batch").alias("b")).first()
-        latest = snapshots["b"] if snapshots else None
-        if latest is not None:
-            parts = parts.where(
-                ((F.col("batch") == latest) & (F.col("kind") == "snapshot")) | (F.col("batch") > latest)
-            )
-        return parts.drop("batch", "kind")
+        return parts.drop("batch")
+
+    def commit(self, part: DataFrame, batch_id: int) -> DataFrame:
+        """Commit the partial aggregate of a batch; returns the rows written for it."""
+        spark = part.sparkSession
+        part = part.select(*self.schema.names)
+        since = self.newest_snapshot(spark, before=batch_id)
+        if self.snapshot_every and batch_id - since >= self.snapshot_every:
+            folder = f"{self.path}/since={batch_id}/batch={batch_id}"
+            commit_once(self.merge(self.rows(spark, before=batch_id).unionByName(part)), folder)
+            commit_once(spark.range(1).select(F.lit(batch_id).cast("long").alias("snapshot")), f"{self.path}/snapshots/{batch_id}")
+        else:
+            folder = f"{self.path}/since={since}/batch={batch_id}"
+            commit_once(part, folder)
+        return spark.read.schema(self.schema).parquet(folder)
 
     def writer(self, partial: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-        """A ``foreachBatch`` function committing ``partial(batch)`` as a delta or snapshot."""
-
-        def write(batch: DataFrame, batch_id: int) -> None:
-            part = partial(batch).select(*[f.name for f in self.schema.fields])
-            if self.snapshot_every and batch_id > 0 and batch_id % self.snapshot_every == 0:
-                merged = self.merge(self.rows(batch.sparkSession, before=batch_id).unionByName(part))
-                commit_once(merged, f"{self.path}/batch={batch_id}/kind=snapshot")
-            else:
-                commit_once(part, f"{self.path}/batch={batch_id}/kind=delta")
-
-        return write
+        """A ``foreachBatch`` function committing ``partial(batch)``."""
+        return lambda batch, batch_id: self.commit(partial(batch), batch_id) and None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The merged table: one row per key."""

@@ -110,9 +110,9 @@ BASKET_PART = T.StructType(
 
 def _basket_partial(batch: DataFrame) -> DataFrame:
     return (
-        batch.where(F.col("invoice_no").isNotNull() & F.col("stock_code").isNotNull())
+        batch.where(F.col("invoice_no").isNotNull())
         .groupBy("invoice_no")
-        .agg(F.array_sort(F.collect_set("stock_code")).alias("items"), F.count("*").alias("lines"))
+        .agg(F.array_sort(F.collect_set("stock_code")).alias("items"), F.count("stock_code").alias("lines"))
     )
 
 

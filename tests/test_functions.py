@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.formatting import double_text
 from tallyworks.functions.integers import is_int32
-from tallyworks.functions.timeparse import parse_invoice_ts, utc_day, utc_hour_start
+from tallyworks.functions.timeparse import parse_invoice_ts, utc_day
 from tallyworks.functions.tokens import distinct_items, split_tokens
 
 
@@ -66,13 +66,12 @@ def test_invoice_dates(spark):
     assert {r["d"]: r["ts"] for r in rows} == cases
 
 
-def test_utc_day_and_hour_ignore_session_zone(spark):
+def test_utc_day_ignores_session_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:
         df = spark.sql("SELECT timestamp_micros(1709251200000000 + 3599999999) AS ts")  # 2024-03-01 00:59:59.999999 UTC
-        row = df.select(utc_day(F.col("ts")).alias("d"), F.unix_micros(utc_hour_start(F.col("ts"))).alias("h")).first()
+        row = df.select(utc_day(F.col("ts")).alias("d")).first()
         assert row["d"] == datetime.date(2024, 3, 1)
-        assert row["h"] == 1709251200000000
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 

@@ -17,25 +17,30 @@ def _text(path):
     return out
 
 
-def test_word_count_job_lines_and_rerun(spark, sf0001, scratch):
-    from tallyworks.plans import storage
-
-    lines = catalog.text_table(spark, sf0001, "product_text")
-    first = catalog.word_count_job(spark, sf0001).count()
-    root = f"{storage.shared_root(spark)}/word_count_job"
-    first_run = storage.latest_run(spark, root)
-    second = catalog.word_count_job(spark, sf0001)
-    second_run = storage.latest_run(spark, root)
-    assert second_run != first_run and first == second.count()
-    # The earlier run's files stay in place; the run log makes the newest run current.
-    assert spark.read.parquet(f"{first_run}/counts").count() == first
-    assert storage.read_latest(spark, "word_count_job", "counts").count() == first
-    text = _text(os.path.join(second_run.replace("file:", ""), "lines"))
-    assert len(text) == second.count()
-    want = {f"({r['word']},{r['occurrences']})" for r in second.collect()}
-    assert set(text) == want
-    direct = jobs.word_count_job(lines, os.path.join(scratch, "direct"))
-    assert direct.count() == first
+def test_jobs_replace_their_output_and_nothing_else(spark, sf0001, scratch):
+    runs = [
+        (jobs.word_count_job, catalog.text_table(spark, sf0001, "product_text"), "lines"),
+        (jobs.numbers_report_job, catalog.text_table(spark, sf0001, "number_lines"), "report"),
+    ]
+    for job, lines, text in runs:
+        out = os.path.join(scratch, job.__name__)
+        os.makedirs(out)
+        with open(os.path.join(out, "notes.txt"), "w", encoding="utf-8") as fh:
+            fh.write("someone else's file")
+        job(lines, out)
+        few = job(lines.where("line_no % 3 = 0"), out)
+        assert few.count() == len(_text(os.path.join(out, text)))
+        assert set(few.collect()) == set(job(lines.where("line_no % 3 = 0"), os.path.join(scratch, "fresh")).collect())
+        assert os.path.exists(os.path.join(out, "notes.txt"))
+    retail = catalog.retail_lines(spark, sf0001)
+    jobs.retail_ingest_job(retail, os.path.join(scratch, "retail"))
+    assert jobs.retail_ingest_job(retail.limit(0), os.path.join(scratch, "retail")).count() == 0
+
+
+def test_word_count_job_writes_one_line_per_word(spark, sf0001, scratch):
+    counts = jobs.word_count_job(catalog.text_table(spark, sf0001, "product_text"), scratch)
+    text = _text(os.path.join(scratch, "lines"))
+    assert sorted(text) == sorted(f"({r['word']},{r['occurrences']})" for r in counts.collect())
 
 
 def test_numbers_report_job_text_order(spark, sf0001, scratch):

@@ -12,7 +12,7 @@ from tallyworks.functions.integers import is_int32, to_int32
 from tallyworks.functions.tokens import split_tokens
 
 # Characters that exercise separators, blanks, tabs, signs, digits and non-ASCII text.
-ALPHABET = [" ", ";", "a", "B", "1", "0", "9", "-", "+", "\t", ".", "٣", "é"]
+ALPHABET = [" ", ";", "a", "B", "1", "0", "9", "-", "+", "\t", ".", "٣", "é", "\r", "\n", "\u2028"]
 
 
 def jvm_split(text, sep):
@@ -44,7 +44,8 @@ def test_split_tokens_matches_jvm_split(spark, texts):
 
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.one_of(st.text(alphabet=ALPHABET, max_size=12),
-                          st.integers(min_value=-(2**33), max_value=2**33).map(str)), min_size=1, max_size=150))
+                          st.integers(min_value=-(2**33), max_value=2**33).map(str),
+                          st.from_regex(r"-?[0-9]{1,3}[\r\n\u2028]", fullmatch=True)), min_size=1, max_size=150))
 def test_int32_tokens_match_strict_rule(spark, tokens):
     df = spark.createDataFrame(list(enumerate(tokens)), "i int, t string")
     for r in df.select("i", to_int32(F.col("t")).alias("v"), is_int32(F.col("t")).alias("ok")).collect():

@@ -2,10 +2,12 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyworks import catalog
 from tallyworks.operators import activities as A
+from tallyworks.operators.ranking import ranked_all
 from tallyworks.sources import io
 from tallyworks.sources.schemas import ACTIVITY_SCHEMA, RETAIL_SCHEMA
 
@@ -60,9 +62,7 @@ def test_read_lines_keeps_file_order(spark, scratch):
     assert got == texts
 
 
-def test_write_lines_in_order_and_never_over_existing_data(spark, scratch):
-    import pytest
-
+def test_write_lines_in_order_and_over_earlier_output(spark, scratch):
     path = os.path.join(scratch, "out")
     df = spark.createDataFrame([(i, f"v{i}") for i in range(20)], "k int, line string")
     io.write_lines(df, path, order_by=[F.col("k")])
@@ -72,9 +72,8 @@ def test_write_lines_in_order_and_never_over_existing_data(spark, scratch):
         with open(os.path.join(path, part), encoding="utf-8") as fh:
             lines.extend(fh.read().splitlines())
     assert lines == [f"v{i}" for i in range(20)]
-    with pytest.raises(Exception):
-        io.write_lines(df.where("k < 3"), path)
-    assert spark.read.text(path).count() == 20
+    io.write_lines(df.where("k < 3"), path)
+    assert spark.read.text(path).count() == 3
 
 
 def test_commit_once_skips_a_committed_part(spark, scratch):
@@ -92,19 +91,36 @@ def test_sql_over_views(spark, sf0001):
     assert io.preview(acts, 5, [F.col("id")]).count() == 5
 
 
-def test_numbered_lines_are_dense_and_in_file_order(spark, scratch):
-    path = os.path.join(scratch, "numbers.txt")
-    # Made-up ragged integer rows, including an empty line and trailing blanks.
-    texts = [" ".join(str((i * 7 + j) % 100) for j in range(i % 9)) + (" " if i % 5 == 0 else "") for i in range(3000)]
-    with open(path, "w", encoding="utf-8") as fh:
-        fh.write("\n".join(texts))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_numbers_are_dense_and_in_file_order(spark, scratch, adaptive):
+    # Made-up lines and screening records, in three files each.
+    files, lines, records = 3, [f"{i} {'x' * (i % 40)}" for i in range(300_000)], 300_000
+    header = "pregnancy,glucose,arterial pressure,thickness of TC,insulin,body mass index,heredity,age,diabet\n"
+    for kind in ("text", "csv"):
+        os.makedirs(os.path.join(scratch, kind))
+        for part in range(files):
+            with open(os.path.join(scratch, kind, f"part-{part}"), "w", encoding="utf-8") as fh:
+                if kind == "text":
+                    fh.write("".join(f"{line}\n" for line in lines[part * 100_000 : (part + 1) * 100_000]))
+                else:
+                    fh.write(header + "".join(f"{i},,,,,,,,\n" for i in range(part * 100_000, (part + 1) * 100_000)))
+    settings = {"spark.sql.files.maxPartitionBytes": "200000", "spark.sql.adaptive.enabled": adaptive, "spark.sql.exchange.reuse": adaptive}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
-        got = io.read_numbered_lines(spark, path).orderBy("line_no").collect()
+        numbered = io.read_numbered_lines(spark, os.path.join(scratch, "text")).collect()
+        patients = io.read_patients_csv(spark, os.path.join(scratch, "csv")).select("patient_id", "pregnancy").collect()
+        ranked = ranked_all(spark.range(200_000).select((-F.col("id")).alias("v")).repartition(9), [F.col("v")]).collect()
     finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert [r["line_no"] for r in got] == list(range(len(texts)))
-    assert [r["line"] for r in got] == texts
+        for name in settings:
+            spark.conf.unset(name)
+    assert sorted(map(tuple, numbered)) == [(i + 1, line) for i, line in enumerate(lines)]
+    assert sorted(map(tuple, patients)) == [(i + 1, i) for i in range(records)]
+    assert sorted(map(tuple, ranked)) == [(i + 1, i - 199_999) for i in range(200_000)]
+
+
+def test_from_rows(spark):
+    assert io.from_rows(spark, [(1, "a"), (2, None)], "n int, s string").collect() == [(1, "a"), (2, None)]
 
 
 def test_patients_csv(spark, scratch):
@@ -115,6 +131,6 @@ def test_patients_csv(spark, scratch):
         fh.write("6,148,72,35,0,33.6,0.627,50,1\n1,85,66,29,0,26.6,0.351,31,0\n8,183,64,,0,23.3,0.672,32,1\n")
     df = io.read_patients_csv(spark, path)
     rows = df.orderBy("patient_id").collect()
-    assert [r["patient_id"] for r in rows] == [0, 1, 2]
+    assert [r["patient_id"] for r in rows] == [1, 2, 3]
     assert rows[0]["arterial_pressure"] == 72 and rows[2]["thickness_of_tc"] is None
     assert rows[1]["body_mass_index"] == 26.6 and rows[1]["diabet"] == 0

@@ -85,7 +85,7 @@ def test_mention_counts_and_accounts_stream(spark, sf001, scratch):
 
 
 def test_hourly_counts_include_late_rows(spark, sf001, scratch):
-    acts = io.read_table(spark, sf001, "activities", ACTIVITY_SCHEMA, spread=False)
+    acts = io.read_table(spark, sf001, "activities", ACTIVITY_SCHEMA)
     table, ck = os.path.join(scratch, "t"), os.path.join(scratch, "ck")
     # Files cut in the table's own row order, which carries its late deliveries.
     ordered = acts.withColumn("_row", F.col("_metadata.row_index"))
@@ -132,10 +132,11 @@ def test_retail_streams(spark, data_root, scratch):
     got_dict = {tuple(r) for r in RS.read_dictionary(spark, dic).collect()}
     assert got_dict == {tuple(r) for r in R.item_dictionary(retail).collect()}
     got_b = {r["invoice_no"]: (r["items"], r["lines"]) for r in RS.read_baskets(spark, baskets).collect()}
-    pairs = R.invoice_items(retail)
-    want_lines = {r[0]: r[1] for r in pairs.groupBy("invoice_no").count().collect()}
-    want_items = {r["invoice_no"]: r["items"] for r in R.invoice_baskets(retail).collect()}
-    assert got_b == {k: (want_items[k], want_lines[k]) for k in want_items}
+    want = {}
+    for invoice, code in retail.select("invoice_no", "stock_code").collect():
+        if invoice is not None:
+            want.setdefault(invoice, []).extend([code] if code is not None else [])
+    assert got_b == {invoice: (sorted(set(codes)), len(codes)) for invoice, codes in want.items()}
 
 
 def test_word_count_stream(spark, sf0001, scratch):
@@ -152,8 +153,23 @@ def test_snapshots_keep_reads_bounded_and_equal(spark, sf0001, scratch):
     table, ck = os.path.join(scratch, "t"), os.path.join(scratch, "ck")
     _run_in_two_stops(spark, scratch, lines, LINES_SCHEMA,
                       lambda s: TS.word_count_stream(s, table, ck, snapshot_every=2), parts=7)
-    kinds = {(r["batch"], r["kind"]) for r in spark.read.parquet(table).select("batch", "kind").distinct().collect()}
-    assert (2, "snapshot") in kinds and (4, "snapshot") in kinds and (5, "delta") in kinds
+    opened = sorted(f.rsplit("/", 3)[1:3] for f in TS.count_table(table).read(spark).inputFiles())
+    assert {tuple(folders) for folders in opened} == {("since=6", "batch=6")}
+    assert TS.count_table(table).newest_snapshot(spark, before=6) == 4
     got = {r["word"]: r["occurrences"] for r in TS.read_word_counts(spark, table).collect()}
     want = {r["word"]: r["occurrences"] for r in W.line_word_count(lines).collect()}
     assert got == want
+
+
+def test_streams_read_their_own_table_only(spark, sf0001, scratch):
+    lines = spark.createDataFrame([(i, f"made up line {i}") for i in range(50)], "line_no long, line string")
+    lines.repartition(2).write.parquet(f"{scratch}/folder/product_text.parquet")
+    lines.write.parquet(f"{scratch}/folder/product_text.parquet_old")
+    os.makedirs(f"{scratch}/file")
+    part = next(f for f in os.listdir(f"{scratch}/folder/product_text.parquet_old") if f.endswith(".parquet"))
+    for name in ("product_text.parquet", "product_text.parquet_old"):
+        shutil.copyfile(f"{scratch}/folder/product_text.parquet_old/{part}", f"{scratch}/file/{name}")
+    one = spark.read.parquet(f"{scratch}/file/product_text.parquet").count()
+    for tables_dir, rows in ((f"{scratch}/folder", 50), (f"{scratch}/file", one)):
+        counts = {r["word"]: r["occurrences"] for r in catalog.word_count_stream(spark, tables_dir).collect()}
+        assert counts["made"] == rows
