@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators import activities as act
 from tallyworks.operators import classifier as clf
+from tallyworks.operators import customers, influence
 from tallyworks.operators import mining
 from tallyworks.operators import numbers as num
 from tallyworks.operators import retail as ret
@@ -500,6 +501,55 @@ def activity_ingest_job(spark, tables_dir):
     return jobs.activity_ingest_job(activities(spark, tables_dir), job_folder(spark, "activity_ingest_job"))
 
 
+def _ingested(spark, tables_dir):
+    """The valid retail lines, as the ingest job keeps them."""
+    from tallyworks.plans import jobs
+
+    return jobs.split_valid(jobs.validate_retail(retail_lines(spark, tables_dir)))[0]
+
+
+def item_recommendations_job(spark, tables_dir):
+    """Up to five items for each known customer that the association rules suggest most strongly."""
+    return write_table(customers.item_recommendations(retail_lines(spark, tables_dir), retail_association_rules(spark, tables_dir)), f"{job_folder(spark, 'item_recommendations_job')}/result")
+
+
+def next_purchase_job(spark, tables_dir):
+    """Which items customers buy after which others."""
+    return write_table(customers.next_purchases(customers.sales_of_known_customers(_ingested(spark, tables_dir))), f"{job_folder(spark, 'next_purchase_job')}/result")
+
+
+def return_matching_job(spark, tables_dir):
+    """Every returned item with the customer's latest earlier purchase of it."""
+    return write_table(customers.matched_returns(_ingested(spark, tables_dir)), f"{job_folder(spark, 'return_matching_job')}/result")
+
+
+def customer_segments_job(spark, tables_dir):
+    """Recency, frequency and spend scores of every customer."""
+    return write_table(customers.customer_segments(_ingested(spark, tables_dir)), f"{job_folder(spark, 'customer_segments_job')}/result")
+
+
+def customer_retention_job(spark, tables_dir):
+    """How many customers of each first month buy again in later months."""
+    return write_table(customers.customer_retention(customers.sales_of_known_customers(_ingested(spark, tables_dir))), f"{job_folder(spark, 'customer_retention_job')}/result")
+
+
+def mention_rank_job(spark, tables_dir):
+    """People ranked by influence in the network of mentions."""
+    return write_table(influence.mention_rank(activities(spark, tables_dir)), f"{job_folder(spark, 'mention_rank_job')}/result")
+
+
+def trending_hashtags_job(spark, tables_dir):
+    """The ten hashtags of each day that rose most above the week before."""
+    return write_table(act.trending_hashtags(activities(spark, tables_dir)), f"{job_folder(spark, 'trending_hashtags_job')}/result")
+
+
+def classifier_tuning_job(spark, tables_dir):
+    """Penalty settings of the classifier compared by five-fold cross-validation."""
+    from tallyworks.plans import jobs
+
+    return jobs.classifier_tuning_job(patients(spark, tables_dir), job_folder(spark, "classifier_tuning_job"))
+
+
 # --- streaming jobs ----------------------------------------------------------------
 # The table itself is the stream source; each run keeps its checkpoint and tables in a fresh run folder.
 

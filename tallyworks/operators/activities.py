@@ -11,9 +11,10 @@ few very busy accounts or tags never concentrate raw rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.functions.timeparse import utc_day
 from tallyworks.functions.tokens import split_tokens
 from tallyworks.operators.ranking import top_k
 from tallyworks.operators.words import word_count
@@ -178,6 +179,34 @@ def activity_report(activities: DataFrame) -> DataFrame:
     return mentions.unionByName(rare).unionByName(langs).unionByName(users)
 
 
+def trending_hashtags(activities: DataFrame, k: int = 10, days: int = 7) -> DataFrame:
+    """``(day, rank, tag, uses, previous_uses)``: tags whose daily use rose most.
+
+    The rise is a day's uses less the daily average of the ``days`` before it, compared in
+    whole numbers (uses x days - previous uses).  Uses are counted by day and tag first, so a
+    tag's window holds one row for each day.
+    """
+    used = hashtag_texts(distinct_activities(activities.select("id", "postedTime", "twitter_entities")), keep=["postedTime"])
+    daily = used.groupBy(utc_day(F.col("postedTime")).alias("day"), "tag").agg(F.count("*").alias("uses"))
+    week = Window.partitionBy("tag").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    rising = daily.withColumn("previous_uses", F.coalesce(F.sum("uses").over(week), F.lit(0)))
+    rise = F.col("uses") * days - F.col("previous_uses")
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(rise.desc(), "tag"))
+    return rising.withColumn("rank", rank).where(F.col("rank") <= k).select("day", "rank", "tag", "uses", "previous_uses")
+
+
+TRENDING_HASHTAGS_SQL = """
+WITH once AS (SELECT DISTINCT * FROM activities),
+     daily AS (SELECT CAST(postedTime AS DATE) AS day, h.text AS tag, count(*) AS uses
+               FROM (SELECT postedTime, unnest(twitter_entities.hashtags) AS h FROM once) WHERE h.text IS NOT NULL GROUP BY 1, 2),
+     rising AS (SELECT a.day, a.tag, any_value(a.uses) AS uses, CAST(coalesce(sum(b.uses), 0) AS BIGINT) AS previous_uses
+                FROM daily a LEFT JOIN daily b ON b.tag = a.tag AND b.day < a.day AND b.day >= a.day - 7 GROUP BY 1, 2)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY uses * 7 - previous_uses DESC, tag) AS INTEGER) AS rank,
+       tag, uses, previous_uses
+FROM rising QUALIFY rank <= 10
+"""
+
+
 # Equivalent SQL (DuckDB dialect), used by the tests, for the counts above, over a view named ``activities``.
 MENTION_COUNTS_SQL = """
 SELECT m.name AS user_name, count(*) AS occurrences

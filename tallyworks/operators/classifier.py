@@ -12,11 +12,12 @@ digits, so membership depends only on the id -- never on partitioning or row ord
 from __future__ import annotations
 
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.sources.schemas import PATIENT_FEATURES
@@ -144,8 +145,11 @@ def train_classifier(
 
 def coefficients(trained: TrainedClassifier) -> DataFrame:
     """``(term, value)``: the intercept and one coefficient per feature, original scale."""
-    spark = trained.train.sparkSession
-    model = trained.model
+    return model_terms(trained.train.sparkSession, trained.model)
+
+
+def model_terms(spark: SparkSession, model: LogisticRegressionModel) -> DataFrame:
+    """``(term, value)`` of a fitted model."""
     rows = [("intercept", float(model.intercept))] + [
         (name, float(v)) for name, v in zip(PATIENT_FEATURES, model.coefficients.toArray())
     ]
@@ -201,6 +205,55 @@ def precision_recall(predictions: DataFrame) -> DataFrame:
     )
 
 
+@dataclass
+class Penalty:
+    """A penalty setting and its log-loss on rows that its models hadn't seen."""
+
+    reg: float
+    mix: float
+    scored: int
+    log_loss: float
+
+
+def _elastic_net(reg: float, mix: float, max_iter: int = 100, tol: float = 1e-8) -> LogisticRegression:
+    return LogisticRegression(
+        maxIter=max_iter, regParam=reg, elasticNetParam=mix, standardization=True, tol=tol, family="binomial"
+    )
+
+
+def compare_penalties(
+    patients: DataFrame,
+    regs: tuple[float, ...] = (0.01, 0.1, 0.3),
+    mixes: tuple[float, ...] = (0.0, 0.5, 1.0),
+    folds: int = 5,
+    parallel: int = 4,
+) -> tuple[list[Penalty], LogisticRegressionModel]:
+    """Cross-validated log-loss of each penalty setting, and the best one's model of all rows.
+
+    A row's fold comes from the hash that :func:`keyed_split` uses (``folds`` must divide 100).
+    The prepared rows are persisted for all fits; ``parallel`` settings are tried at a time.
+    """
+    data, _ = prepared(patients)
+    data = data.withColumn("fold", split_bucket(F.col("patient_id")) % folds).persist()
+
+    def score(setting: tuple[float, float]) -> Penalty:
+        scored = None
+        for fold in range(folds):
+            seen, held_out = data.where(F.col("fold") != fold), data.where(F.col("fold") == fold)
+            part = _elastic_net(*setting).fit(seen).transform(held_out).select("probability", "label")
+            scored = part if scored is None else scored.unionByName(part)
+        given = F.get(vector_to_array("probability"), F.col("label").cast("int"))
+        return Penalty(*setting, *scored.agg(F.count("*"), F.avg(-F.log(given))).first())
+
+    try:
+        with ThreadPool(parallel) as pool:
+            penalties = pool.map(score, [(reg, mix) for reg in regs for mix in mixes])
+        best = min(penalties, key=lambda p: p.log_loss)
+        return penalties, _elastic_net(best.reg, best.mix).fit(data)
+    finally:
+        data.unpersist()
+
+
 _DUCK_COMPLETE = " AND ".join(f"{f} IS NOT NULL" for f in PATIENT_FEATURES)
 
 # Equivalent SQL (DuckDB dialect), used by the tests, over a view named ``patients``.

@@ -24,8 +24,15 @@ from tallyworks.operators import numbers as num
 from tallyworks.operators import retail as ret
 from tallyworks.operators import tally
 from tallyworks.operators import words
-from tallyworks.sources.io import write_lines, write_table
-from tallyworks.sources.schemas import RETAIL_SCHEMA
+from tallyworks.sources.io import (
+    read_csv,
+    read_numbered_lines,
+    read_patients_csv,
+    write_csv,
+    write_lines,
+    write_table,
+)
+from tallyworks.sources.schemas import RETAIL_HEADER, RETAIL_SCHEMA
 
 
 def word_count_job(lines: DataFrame, out: str) -> DataFrame:
@@ -202,3 +209,33 @@ def activity_ingest_job(activities: DataFrame, out: str) -> DataFrame:
     """One row per activity id (redelivered copies dropped), written to ``activities``."""
     return write_table(act.distinct_activities(activities), f"{out}/activities")
 
+
+
+def text_file_load_job(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Lines of all text files at ``path``, numbered in file order, written to ``lines``."""
+    return write_table(read_numbered_lines(spark, path, "file_line"), f"{out}/lines")
+
+
+def patients_csv_load_job(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Records of the screening CSV at ``path``, numbered in file order, written to ``records``."""
+    return write_table(read_patients_csv(spark, path, "record_no"), f"{out}/records")
+
+
+def retail_csv_export_job(retail: DataFrame, out: str) -> DataFrame:
+    """Retail lines as semicolon-separated text in ``export``, loaded back with the declared schema."""
+    write_csv(retail.select(RETAIL_SCHEMA.names), f"{out}/export", RETAIL_HEADER, sep=";")
+    return read_csv(retail.sparkSession, f"{out}/export", RETAIL_SCHEMA, sep=";", multi_line=True)
+
+
+def classifier_tuning_job(patients: DataFrame, out: str) -> DataFrame:
+    """Cross-validated log-loss of each penalty setting: ``(reg, mix, scored, log_loss)``.
+
+    The best setting is written to ``best``, its model of all rows to ``coefficients``.
+    """
+    spark = patients.sparkSession
+    penalties, model = clf.compare_penalties(patients)
+    compared = spark.createDataFrame([vars(p) for p in penalties], "reg double, mix double, scored long, log_loss double")
+    compared = write_table(compared, f"{out}/penalties")
+    write_table(compared.orderBy("log_loss", "reg", "mix").limit(1), f"{out}/best")
+    write_table(clf.model_terms(spark, model), f"{out}/coefficients")
+    return compared

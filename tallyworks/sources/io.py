@@ -90,10 +90,15 @@ def read_csv(
     schema: StructType,
     sep: str = ",",
     header: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
-    """CSV with a declared schema; empty fields are NULL and quoted separators are kept."""
+    """CSV with a declared schema; empty fields are NULL and quoted separators are kept.
+
+    With ``multi_line``, quoted values may hold line breaks and doubled quotes.
+    """
+    reader = spark.read.options(multiLine=True, escape='"') if multi_line else spark.read
     return (
-        spark.read.option("header", header)
+        reader.option("header", header)
         .option("sep", sep)
         .option("nullValue", "")
         .option("mode", "PERMISSIVE")
@@ -156,6 +161,21 @@ def write_lines(df: DataFrame, path: str, line: Column | str = "line", order_by:
     out.select(col.alias("value")).write.mode("overwrite").text(path)
 
 
+def write_csv(df: DataFrame, path: str, header: list[str], sep: str = ",", rows_per_file: int = 1_000_000) -> None:
+    """Write CSV files with a header, replacing what ``path`` held; read them with ``multi_line``.
+
+    Quotes are doubled and blanks kept; NULL and empty text are empty fields.  A file whose
+    values may hold line breaks is read by one task, so files are kept to a number of rows.
+    """
+    (
+        df.toDF(*header)
+        .write.mode("overwrite")
+        .options(header=True, sep=sep, escape='"', nullValue="", emptyValue="", maxRecordsPerFile=rows_per_file)
+        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        .csv(path)
+    )
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write a parquet table, replacing what ``path`` held, and return it read back.
 

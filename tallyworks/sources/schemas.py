@@ -18,6 +18,9 @@ RETAIL_SCHEMA = T.StructType(
     ]
 )
 
+# The column names in the retail export's own files, in the same order.
+RETAIL_HEADER = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"]
+
 _NAMES = T.ArrayType(T.StructType([T.StructField("name", T.StringType())]))
 
 # One activity of the social stream, with the nested source field names kept.
