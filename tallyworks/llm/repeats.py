@@ -92,17 +92,16 @@ def digests(strings: list[bytes]) -> np.ndarray:
 
 def _find_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for id_, ta, tb, text in zip(batch.id, batch.ta, batch.tb, batch.text):
-            if len(text) < REPEAT:
-                continue
-            start, starts, anchor, again = segments(text)
-            hashed = digests([text[s : s + n + REPEAT - 1] for s, n in zip(start.tolist(), starts.tolist())])
-            yield pd.DataFrame(
-                {
-                    "id": id_, "ta": ta, "tb": tb, "start": start, "starts": starts, "anchor": anchor.view(np.int64),
-                    "a": hashed[:, 0], "b": hashed[:, 1], "again": again,
-                }
-            )
+        batch = batch[batch.text.map(len) >= REPEAT]
+        if batch.empty:
+            continue
+        found, hashed = [segments(text) for text in batch.text], []
+        for text, (start, starts, _, _) in zip(batch.text, found):
+            hashed.append(digests([text[s : s + n + REPEAT - 1] for s, n in zip(start.tolist(), starts.tolist())]))
+        start, starts, anchor, again = map(np.concatenate, zip(*found))
+        rows = batch[ROW].loc[np.repeat(batch.index, [len(first) for first, *_ in found])].reset_index(drop=True)
+        a, b = np.concatenate(hashed).T
+        yield rows.assign(start=start, starts=starts, anchor=anchor.view(np.int64), a=a, b=b, again=again)
 
 
 def _index_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
