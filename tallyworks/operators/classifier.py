@@ -215,7 +215,7 @@ class Penalty:
     log_loss: float
 
 
-def _elastic_net(reg: float, mix: float, max_iter: int = 100, tol: float = 1e-8) -> LogisticRegression:
+def _elastic_net(reg: float, mix: float, max_iter: int = 100, tol: float = 1e-7) -> LogisticRegression:
     return LogisticRegression(
         maxIter=max_iter, regParam=reg, elasticNetParam=mix, standardization=True, tol=tol, family="binomial"
     )

@@ -10,7 +10,7 @@ from tallyworks.plans.storage import Workspace
 
 DAMPING = 0.85
 # The largest relative change of a score in the last round.
-TOLERANCE = 1e-6
+TOLERANCE = 1e-5
 
 
 def mention_links(activities: DataFrame) -> DataFrame:

@@ -77,3 +77,18 @@ def test_skipped_rows_reported(spark, sf001):
     patients = catalog.patients(spark, sf001)
     skipped = C.skipped_feature_rows(patients).count()
     assert skipped + C.assemble_features(patients).count() == patients.count()
+
+
+def test_penalties_are_compared_on_unseen_rows(spark, sf001, scratch):
+    from tallyworks.plans import jobs
+
+    patients = catalog.patients(spark, sf001)
+    compared = {(r["reg"], r["mix"]): r for r in jobs.classifier_tuning_job(patients, scratch).collect()}
+    assert len(compared) == 9
+    usable = patients.dropna().count()
+    assert {r["scored"] for r in compared.values()} == {usable}
+    best = spark.read.parquet(f"{scratch}/best").first()
+    assert best["log_loss"] == min(r["log_loss"] for r in compared.values())
+    assert spark.read.parquet(f"{scratch}/coefficients").count() == 9
+    # Stronger penalties of one kind can't do better here, and all beat a coin.
+    assert compared[0.01, 1.0]["log_loss"] < compared[0.3, 1.0]["log_loss"] < 0.6932 + 0.001

@@ -4,7 +4,7 @@ from tallyworks.operators import numbers as N
 from tallyworks.operators import tally as T
 
 # Five made-up rows of integers with hand-computed statistics.
-NUMBER_LINES = ["1 5 3 21 65 45", "45 2 3 5 54 87 98", "65 45 5 3 1 56 54", "78 51 23 20 14 48 1", "321 54 7 8 965 1 5"]
+NUMBER_LINES = ["12 -7 30 4", "5 5 10 3 2 2", "100", "-15 8 8 -2 61", "7 14 21 28 35 42 49"]
 
 
 def _lines(spark, texts):
@@ -15,22 +15,22 @@ def test_row_statistics_golden(spark):
     parsed = N.parse_number_lines(_lines(spark, NUMBER_LINES))
     stats = {r["line_no"]: tuple(r)[1:] for r in N.row_statistics(N.int_rows(parsed)).collect()}
     assert stats == {
-        0: (140, 115, 65, 1), 1: (294, 50, 98, 2), 2: (229, 115, 65, 1), 3: (235, 20, 78, 1), 4: (1361, 970, 965, 1),
+        0: (39, 30, 30, -7), 1: (27, 20, 10, 2), 2: (100, 100, 100, 100), 3: (60, -15, 61, -15), 4: (196, 35, 49, 7),
     }
     totals = N.number_totals(N.row_statistics(N.int_rows(parsed))).first()
-    assert tuple(totals) == (2259, 1270, 965, 1)
-    assert N.distinct_numbers(N.int_rows(parsed)).count() == 21
+    assert tuple(totals) == (422, 170, 100, -15)
+    assert N.distinct_numbers(N.int_rows(parsed)).count() == 20
     joined = {r["line_no"]: r["joined"] for r in N.line_concatenation(parsed).collect()}
-    assert joined[0] == "153216545"
+    assert joined[0] == "12-7304"
     kept = "".join(r["kept"] for r in N.filtered_char_concatenation(parsed).orderBy("line_no").collect())
-    assert kept == "22772227"
+    assert kept == "2-722--27222"
 
 
-def test_report_has_sixty_lines_in_order(spark):
+def test_report_has_all_lines_in_order(spark):
     parsed = N.parse_number_lines(_lines(spark, NUMBER_LINES))
     report = N.numbers_report(N.int_rows(parsed)).orderBy("section", "is_data", "pos").collect()
-    assert len(report) == 60
-    assert report[0]["line"] == "Sums of each row:" and report[1]["line"] == "140"
+    assert len(report) == 59
+    assert report[0]["line"] == "Sums of each row:" and report[1]["line"] == "39"
     titles = [r["line"] for r in report if not r["is_data"]]
     assert titles == N.REPORT_TITLES
 
@@ -61,28 +61,28 @@ def test_token_chars(spark):
 
 def test_keyed_tally_golden(spark):
     # Made-up tally records, including a missing count, a bad count and a blank-suffixed name.
-    lines = ["1;batman;23", "2;shazam;45", "3;catwoman;13", "4;batman;34", "5;shazam;42", "6;catwoman;34",
-             "7;batman;", "8;batman;x", "9;Batman ;1", "10;robin"]
+    lines = ["1;otter;12", "2;heron;7", "3;otter;30", "4;badger;5", "5;heron;1",
+             "6;badger;", "7;badger;x", "8;Otter ;9", "9;lynx"]
     fields = T.split_tally_fields(_lines(spark, lines))
     got = {r["name"]: (r["records"], r["total_kills"]) for r in T.keyed_tally(fields).collect()}
-    assert got == {"batman": (2, 57), "shazam": (2, 87), "catwoman": (2, 47), "Batman ": (1, 1)}
+    assert got == {"otter": (2, 42), "heron": (2, 8), "badger": (1, 5), "Otter ": (1, 9)}
     counts = {r["name"]: r["records"] for r in T.count_by_name(_lines(spark, lines)).collect()}
-    assert counts["batman"] == 3  # the line with 'x' counts, the one with an empty count does not
+    assert counts["badger"] == 2  # the line with 'x' counts, the one with an empty count does not
     rejected = {r["line_no"] for r in T.rejected_tally_lines(T.parse_tally_lines(_lines(spark, lines))).collect()}
-    assert rejected == {6, 7, 9}
+    assert rejected == {5, 6, 8}
 
 
 def test_generic_keyed_operators(spark):
     from tallyworks.operators.keyed import count_by_key, split_fields, sum_by_key
 
     # Made-up records; the last one has no count.
-    lines = _lines(spark, ["1;batman;23", "2;shazam;45", "4;batman;34", "9;robin"])
+    lines = _lines(spark, ["1;otter;12", "2;heron;7", "3;otter;30", "4;lynx"])
     fields = split_fields(lines, ";", {"id": 0, "name": 1, "kills": 2})
     assert fields.columns == ["line_no", "id", "name", "kills"]
     counts = {r["name"]: r["n"] for r in count_by_key(fields, "name").collect()}
     sums = {r["name"]: r["total"] for r in sum_by_key(fields, "name", "kills").collect()}
-    assert counts == {"batman": 2, "shazam": 1, "robin": 1}
-    assert sums == {"batman": 57, "shazam": 45, "robin": None}
+    assert counts == {"otter": 2, "heron": 1, "lynx": 1}
+    assert sums == {"otter": 42, "heron": 7, "lynx": None}
 
 
 def test_project_nested(spark, sf0001):

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tallyworks import catalog
 from tallyworks.operators import mining
 
-# Six made-up transactions whose 54 frequent itemsets at support 0.2 are known by hand.
-SIX = ["r z h k p", "z y x w v u t s", "s x o n r", "x z y m t s q e", "z", "x z y r q t p"]
+# Made-up transactions, few enough to count by hand.
+FIVE = ["a b c", "a b", "b c d", "a c", "e b b"]
 
 
 def _lines(spark, texts):
@@ -36,18 +36,12 @@ def brute_force(baskets, min_support):
     return {tuple(sorted(k)): v for k, v in found.items()}
 
 
-def test_six_transactions_golden(spark):
-    tx = mining.text_transactions(_lines(spark, SIX))
-    mined = mining.mine(tx, 0.2, 0.0)
+def test_five_transactions_golden(spark):
+    mined = mining.mine(mining.text_transactions(_lines(spark, FIVE)), 0.4, 0.6)
     got = {tuple(r["items"]): r["freq"] for r in mined.itemsets.collect()}
-    assert len(got) == 54
-    sizes = [sum(1 for k in got if len(k) == s) for s in range(1, 6)]
-    assert sizes == [8, 18, 17, 9, 2]
-    assert got[("z",)] == 5 and got[("x",)] == 4 and got[("s", "t", "x", "y", "z")] == 2
+    assert got == {("a",): 3, ("b",): 4, ("c",): 3, ("a", "b"): 2, ("a", "c"): 2, ("b", "c"): 2}
     rules = {(tuple(r["antecedent"]), r["consequent"]): r["confidence"] for r in mined.rules.collect()}
-    assert rules[(("z",), "x")] == 0.6
-    assert rules[(("x",), "z")] == 0.75
-    assert rules[(("x", "z"), "y")] == 1.0
+    assert rules == {(("a",), "b"): 2 / 3, (("a",), "c"): 2 / 3, (("c",), "a"): 2 / 3, (("c",), "b"): 2 / 3}
 
 
 def test_empty_lines_count_in_n(spark):

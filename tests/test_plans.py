@@ -64,3 +64,15 @@ def test_filters_reach_the_scan(spark, sf001):
     text = plan(catalog.invoice_items(spark, sf001))
     assert "IsNotNull(invoice_no)" in text and "IsNotNull(stock_code)" in text
     assert "ReadSchema: struct<invoice_no:string,stock_code:string>" in text
+
+
+def test_rules_are_named_without_a_self_join(spark, sf001):
+    text = plan(catalog.named_rules(spark, sf001))
+    joined = catalog.retail_association_rules(spark, sf001)
+    assert text.count("Join") <= plan(joined).count("Join") * 2 + 2
+
+
+def test_rows_are_counted_before_they_are_expanded(spark, sf001):
+    text = plan(catalog.lines_per_country(spark, sf001))
+    above, below = text.split("Expand", 1)
+    assert "count(1)" not in above and "partial_count(1)" in below

@@ -12,6 +12,7 @@ import pytest
 from tallyworks import catalog
 from tallyworks.operators import activities as A
 from tallyworks.operators import classifier as C
+from tallyworks.operators import customers as U
 from tallyworks.operators import mining as M
 from tallyworks.operators import numbers as N
 from tallyworks.operators import retail as R
@@ -62,6 +63,7 @@ CASES = {
     "revenue_by_country": (catalog.revenue_by_country, R.REVENUE_BY_COUNTRY_SQL),
     "monthly_sales": (catalog.monthly_sales, R.MONTHLY_SALES_SQL),
     "word_count_job": (catalog.word_count_job, W.WORD_COUNT_SQL),
+    "trending_hashtags_job": (catalog.trending_hashtags_job, A.TRENDING_HASHTAGS_SQL),
     "keyed_tally_job": (catalog.keyed_tally_job, T.KEYED_TALLY_SQL),
     "numbers_report_job": (catalog.numbers_report_job, N.NUMBERS_REPORT_SQL),
     "activity_report_job": (catalog.activity_report_job, A.ACTIVITY_REPORT_SQL),
@@ -141,3 +143,26 @@ def test_posts_by_display_name_matches_sql(spark, tables):
     want = con.execute("SELECT id FROM activities WHERE actor.displayName = ?", [name]).fetchall()
     assert sorted(r[0] for r in got) == sorted(r[0] for r in want)
     assert len(want) > 0
+
+
+# Over the views ``ingested`` and ``rules`` besides the tables.
+CUSTOMER_CASES = {
+    "item_recommendations_job": (catalog.item_recommendations_job, U.ITEM_RECOMMENDATIONS_SQL),
+    "next_purchase_job": (catalog.next_purchase_job, U.NEXT_PURCHASES_SQL),
+    "return_matching_job": (catalog.return_matching_job, U.MATCHED_RETURNS_SQL),
+    "customer_segments_job": (catalog.customer_segments_job, U.CUSTOMER_SEGMENTS_SQL),
+    "customer_retention_job": (catalog.customer_retention_job, U.CUSTOMER_RETENTION_SQL),
+}
+
+
+def test_customer_jobs_match_sql(spark, tables, scratch):
+    tables_dir, con = tables
+    for name, df in (
+        ("ingested", catalog.retail_ingest_job(spark, tables_dir)),
+        ("rules", catalog.retail_association_rules(spark, tables_dir)),
+    ):
+        df.write.parquet(os.path.join(scratch, name))
+        con.sql(f"CREATE VIEW {name} AS SELECT * FROM '{scratch}/{name}/*.parquet'")
+    for name, (fn, sql) in CUSTOMER_CASES.items():
+        got, want = rows(fn(spark, tables_dir).collect()), rows(con.sql(sql).fetchall())
+        assert len(got) > 0 and got == want, name
