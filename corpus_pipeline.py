@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm import decontamination, line_dedup, packing, quality, simhash
-from tallyworks.llm.common import Workspace, documents, text_key
+from tallyworks.llm.common import documents, text_key
 from tallyworks.llm.queries import tokenizer_file
+from tallyworks.plans.storage import Workspace
 
 
 def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.plans.storage import run_folder
-
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The corpus: ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``."""
@@ -26,20 +24,3 @@ def text_key(text: Column) -> Column:
     """
     whole = F.coalesce(text, F.lit(""))
     return F.struct(F.xxhash64(whole).alias("a"), F.xxhash64(F.lit(1), whole).alias("b"))
-
-
-class Workspace:
-    """Intermediate tables of one operator run, in a fresh folder of the shared storage.
-
-    Writing a table cuts the lineage: a lost executor costs the reading stage's tasks,
-    never the work that made the table.
-    """
-
-    def __init__(self, spark: SparkSession, job: str):
-        self.spark = spark
-        self.folder = run_folder(spark, job)
-
-    def keep(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the table ``name`` and return it read back."""
-        df.write.partitionBy(*(partition_by or [])).parquet(f"{self.folder}/{name}")
-        return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}")

@@ -22,7 +22,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.common import Workspace, text_key
+from tallyworks.llm.common import text_key
+from tallyworks.plans.storage import Workspace
 
 MIN_CHARS = 20
 MIN_DOCS = 3

@@ -29,8 +29,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.common import Workspace, text_key, utf8
+from tallyworks.llm.common import text_key, utf8
 from tallyworks.llm.run_index import recurring
+from tallyworks.plans.storage import Workspace
 
 REPEAT = 400
 # Bytes of an anchor, a power of two.

@@ -34,8 +34,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, LongType
 
-from tallyworks.llm.common import Workspace, text_key, utf8
+from tallyworks.llm.common import text_key, utf8
 from tallyworks.llm.components import connected_components
+from tallyworks.plans.storage import Workspace
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
