@@ -12,6 +12,7 @@ Layout:
 * ``operators`` -- DataFrame -> DataFrame operators grouped by domain
 * ``plans``     -- end-to-end batch jobs that read, validate, compute and write
 * ``streaming`` -- Structured Streaming jobs with checkpointed, exactly-once results
+* ``llm``       -- operators that prepare text corpora for training language models
 * ``catalog``   -- one function per named query, taking ``(spark, tables_dir)``
 """
 
