@@ -12,6 +12,7 @@ and return their result read back from it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyworks.operators import activities as act
 from tallyworks.operators import classifier as clf
@@ -22,9 +23,12 @@ from tallyworks.operators import retail as ret
 from tallyworks.operators import sketches
 from tallyworks.operators import tally
 from tallyworks.operators import words
+from tallyworks.plans import jobs
 from tallyworks.plans.storage import job_folder, run_folder
-from tallyworks.sources.io import read_table, write_table
+from tallyworks.sources.io import read_table, table_path, write_table
 from tallyworks.sources.schemas import ACTIVITY_SCHEMA, LINES_SCHEMA, PATIENT_SCHEMA, RETAIL_SCHEMA
+from tallyworks.streaming import activity_streams, retail_streams, text_streams
+from tallyworks.streaming.common import file_stream, only
 
 RETAIL_MIN_SUPPORT = 0.02
 RETAIL_MIN_CONFIDENCE = 0.01
@@ -126,15 +130,11 @@ def activity_body_word_count(spark, tables_dir):
 
 def hashtag_itemsets(spark, tables_dir):
     """Frequent sets of hashtags used together, one transaction per distinct activity."""
-    from pyspark.sql import functions as F
-
     return mining.frequent_itemsets(hashtag_transactions(spark, tables_dir), HASHTAG_MIN_SUPPORT)
 
 
 def hashtag_transactions(spark, tables_dir):
     """One duplicate-free, sorted hashtag set per distinct activity (empty when none)."""
-    from pyspark.sql import functions as F
-
     df = activities(spark, tables_dir)
     once = df.select("id", F.col(act.HASHTAGS_PATH).alias("_h")).distinct()
     return once.select(
@@ -314,8 +314,6 @@ def retail_frequent_itemsets(spark, tables_dir):
 
 def sales_only_frequent_itemsets(spark, tables_dir):
     """Frequent itemsets over sale invoices only."""
-    from pyspark.sql import functions as F
-
     sales = retail_lines(spark, tables_dir).where(~F.col("invoice_no").startswith("C"))
     return mining.frequent_itemsets(ret.invoice_baskets(sales), RETAIL_MIN_SUPPORT)
 
@@ -440,113 +438,98 @@ def precision_recall(spark, tables_dir):
 
 def word_count_job(spark, tables_dir):
     """Word counts of the product text, written as counts and ``(word,n)`` lines."""
-    from tallyworks.plans import jobs
-
     return jobs.word_count_job(text_table(spark, tables_dir, "product_text"), job_folder(spark, "word_count_job"))
 
 
 def keyed_tally_job(spark, tables_dir):
     """Per-name tallies of valid records; invalid lines to a rejected output."""
-    from tallyworks.plans import jobs
-
     return jobs.keyed_tally_job(text_table(spark, tables_dir, "tally_lines"), job_folder(spark, "keyed_tally_job"))
 
 
 def numbers_report_job(spark, tables_dir):
     """The ten-section integer report, written as ordered text; bad lines rejected."""
-    from tallyworks.plans import jobs
-
     return jobs.numbers_report_job(text_table(spark, tables_dir, "number_lines"), job_folder(spark, "numbers_report_job"))
 
 
 def activity_report_job(spark, tables_dir):
     """The four ranked activity sections in one written table."""
-    from tallyworks.plans import jobs
-
     return jobs.activity_report_job(activities(spark, tables_dir), job_folder(spark, "activity_report_job"))
 
 
 def market_basket_rules_job(spark, tables_dir):
     """Baskets, itemsets and named rules, written as tables and printed lines."""
-    from tallyworks.plans import jobs
-
     return jobs.market_basket_rules_job(retail_lines(spark, tables_dir), job_folder(spark, "market_basket_rules_job"))
 
 
 def text_itemsets_job(spark, tables_dir):
     """Frequent itemsets of the basket text, written as a table and printed lines."""
-    from tallyworks.plans import jobs
-
     return jobs.text_itemsets_job(text_table(spark, tables_dir, "basket_text"), job_folder(spark, "text_itemsets_job"))
 
 
 def diabetes_classifier_job(spark, tables_dir):
     """Train, evaluate and report the classifier; one summary row."""
-    from tallyworks.plans import jobs
-
     return jobs.diabetes_classifier_job(patients(spark, tables_dir), job_folder(spark, "diabetes_classifier_job"))
 
 
 def retail_ingest_job(spark, tables_dir):
     """Validated retail lines; invalid ones quarantined with a reason."""
-    from tallyworks.plans import jobs
-
     return jobs.retail_ingest_job(retail_lines(spark, tables_dir), job_folder(spark, "retail_ingest_job"))
 
 
 def activity_ingest_job(spark, tables_dir):
     """One row per activity id, written as a table."""
-    from tallyworks.plans import jobs
-
     return jobs.activity_ingest_job(activities(spark, tables_dir), job_folder(spark, "activity_ingest_job"))
 
 
 def _ingested(spark, tables_dir):
     """The valid retail lines, as the ingest job keeps them."""
-    from tallyworks.plans import jobs
-
     return jobs.split_valid(jobs.validate_retail(retail_lines(spark, tables_dir)))[0]
 
 
 def item_recommendations_job(spark, tables_dir):
     """Up to five items for each known customer that the association rules suggest most strongly."""
-    return write_table(customers.item_recommendations(retail_lines(spark, tables_dir), retail_association_rules(spark, tables_dir)), f"{job_folder(spark, 'item_recommendations_job')}/result")
+    result = customers.item_recommendations(retail_lines(spark, tables_dir), retail_association_rules(spark, tables_dir))
+    return write_table(result, f"{job_folder(spark, 'item_recommendations_job')}/result")
 
 
 def next_purchase_job(spark, tables_dir):
     """Which items customers buy after which others."""
-    return write_table(customers.next_purchases(customers.sales_of_known_customers(_ingested(spark, tables_dir))), f"{job_folder(spark, 'next_purchase_job')}/result")
+    result = customers.next_purchases(customers.sales_of_known_customers(_ingested(spark, tables_dir)))
+    return write_table(result, f"{job_folder(spark, 'next_purchase_job')}/result")
 
 
 def return_matching_job(spark, tables_dir):
     """Every returned item with the customer's latest earlier purchase of it."""
-    return write_table(customers.matched_returns(_ingested(spark, tables_dir)), f"{job_folder(spark, 'return_matching_job')}/result")
+    result = customers.matched_returns(_ingested(spark, tables_dir))
+    return write_table(result, f"{job_folder(spark, 'return_matching_job')}/result")
 
 
 def customer_segments_job(spark, tables_dir):
     """Recency, frequency and spend scores of every customer."""
-    return write_table(customers.customer_segments(_ingested(spark, tables_dir)), f"{job_folder(spark, 'customer_segments_job')}/result")
+    result = customers.customer_segments(_ingested(spark, tables_dir))
+    return write_table(result, f"{job_folder(spark, 'customer_segments_job')}/result")
 
 
 def customer_retention_job(spark, tables_dir):
     """How many customers of each first month buy again in later months."""
-    return write_table(customers.customer_retention(customers.sales_of_known_customers(_ingested(spark, tables_dir))), f"{job_folder(spark, 'customer_retention_job')}/result")
+    result = customers.customer_retention(customers.sales_of_known_customers(_ingested(spark, tables_dir)))
+    return write_table(result, f"{job_folder(spark, 'customer_retention_job')}/result")
 
 
 def mention_rank_job(spark, tables_dir):
     """People ranked by influence in the network of mentions."""
-    return write_table(influence.mention_rank(activities(spark, tables_dir)), f"{job_folder(spark, 'mention_rank_job')}/result")
+    result = influence.mention_rank(activities(spark, tables_dir))
+    return write_table(result, f"{job_folder(spark, 'mention_rank_job')}/result")
 
 
 def trending_hashtags_job(spark, tables_dir):
     """The ten hashtags of each day that rose most above the week before."""
-    return write_table(act.trending_hashtags(activities(spark, tables_dir)), f"{job_folder(spark, 'trending_hashtags_job')}/result")
+    result = act.trending_hashtags(activities(spark, tables_dir))
+    return write_table(result, f"{job_folder(spark, 'trending_hashtags_job')}/result")
 
 
 def classifier_tuning_job(spark, tables_dir):
     """Penalty settings of the classifier compared by five-fold cross-validation."""
-    from tallyworks.plans import jobs
-
     return jobs.classifier_tuning_job(patients(spark, tables_dir), job_folder(spark, "classifier_tuning_job"))
 
 
@@ -554,91 +537,76 @@ def classifier_tuning_job(spark, tables_dir):
 # The table itself is the stream source; each run keeps its checkpoint and tables in a fresh run folder.
 
 def _stream(spark, tables_dir, name, schema):
-    from tallyworks.sources.io import table_path
-    from tallyworks.streaming.common import file_stream, only
-
     return file_stream(spark, only(table_path(tables_dir, name)), schema)
 
 
 def hashtag_counts_stream(spark, tables_dir):
     """Running hashtag counts from the activity stream, each activity once."""
-    from tallyworks.streaming import activity_streams as s
-
     out = run_folder(spark, "hashtag_counts_stream")
-    s.hashtag_counts_stream(_stream(spark, tables_dir, "activities", ACTIVITY_SCHEMA), f"{out}/table", f"{out}/checkpoint")
-    return s.read_running_counts(spark, f"{out}/table", "tag")
+    source = _stream(spark, tables_dir, "activities", ACTIVITY_SCHEMA)
+    activity_streams.hashtag_counts_stream(source, f"{out}/table", f"{out}/checkpoint")
+    return activity_streams.read_running_counts(spark, f"{out}/table", "tag")
 
 
 def mention_counts_stream(spark, tables_dir):
     """Running mention counts from the activity stream, each activity once."""
-    from tallyworks.streaming import activity_streams as s
-
     out = run_folder(spark, "mention_counts_stream")
-    s.mention_counts_stream(_stream(spark, tables_dir, "activities", ACTIVITY_SCHEMA), f"{out}/table", f"{out}/checkpoint")
-    return s.read_running_counts(spark, f"{out}/table", "user_name")
+    source = _stream(spark, tables_dir, "activities", ACTIVITY_SCHEMA)
+    activity_streams.mention_counts_stream(source, f"{out}/table", f"{out}/checkpoint")
+    return activity_streams.read_running_counts(spark, f"{out}/table", "user_name")
 
 
 def hourly_hashtag_counts_stream(spark, tables_dir):
     """Hashtag counts per UTC hour from the stream, late activities included."""
-    from tallyworks.streaming import activity_streams as s
-
     out = run_folder(spark, "hourly_hashtag_counts_stream")
-    s.hourly_hashtag_counts_stream(
-        _stream(spark, tables_dir, "activities", ACTIVITY_SCHEMA), f"{out}/table", f"{out}/checkpoint", final=f"{out}/final"
-    )
-    return s.read_hourly_counts(spark, f"{out}/table")
+    source = _stream(spark, tables_dir, "activities", ACTIVITY_SCHEMA)
+    activity_streams.hourly_hashtag_counts_stream(source, f"{out}/table", f"{out}/checkpoint", final=f"{out}/final")
+    return activity_streams.read_hourly_counts(spark, f"{out}/table")
 
 
 def account_activity_upsert(spark, tables_dir):
     """Per-account summaries upserted from the activity stream."""
-    from tallyworks.streaming import activity_streams as s
-
     out = run_folder(spark, "account_activity_upsert")
-    s.account_activity_upsert(_stream(spark, tables_dir, "activities", ACTIVITY_SCHEMA), f"{out}/table", f"{out}/checkpoint")
-    return s.read_account_table(spark, f"{out}/table")
+    source = _stream(spark, tables_dir, "activities", ACTIVITY_SCHEMA)
+    activity_streams.account_activity_upsert(source, f"{out}/table", f"{out}/checkpoint")
+    return activity_streams.read_account_table(spark, f"{out}/table")
 
 
 def activity_dedupe_stream(spark, tables_dir):
     """Each activity of the stream written once."""
-    from tallyworks.streaming import activity_streams as s
-
     out = run_folder(spark, "activity_dedupe_stream")
-    s.activity_dedupe_stream(_stream(spark, tables_dir, "activities", ACTIVITY_SCHEMA), f"{out}/table", f"{out}/checkpoint")
+    source = _stream(spark, tables_dir, "activities", ACTIVITY_SCHEMA)
+    activity_streams.activity_dedupe_stream(source, f"{out}/table", f"{out}/checkpoint")
     return spark.read.schema(ACTIVITY_SCHEMA).parquet(f"{out}/table")
 
 
 def retail_ingest_stream(spark, tables_dir):
     """Retail lines validated as they arrive; bad rows quarantined."""
-    from tallyworks.plans.jobs import read_clean
-    from tallyworks.streaming import retail_streams as s
-
     out = run_folder(spark, "retail_ingest_stream")
-    s.retail_ingest_stream(_stream(spark, tables_dir, "retail_lines", RETAIL_SCHEMA), f"{out}/rows", f"{out}/checkpoint")
-    return read_clean(spark, f"{out}/rows")
+    source = _stream(spark, tables_dir, "retail_lines", RETAIL_SCHEMA)
+    retail_streams.retail_ingest_stream(source, f"{out}/rows", f"{out}/checkpoint")
+    return jobs.read_clean(spark, f"{out}/rows")
 
 
 def item_dictionary_merge(spark, tables_dir):
     """The stock-code dictionary merged batch by batch."""
-    from tallyworks.streaming import retail_streams as s
-
     out = run_folder(spark, "item_dictionary_merge")
-    s.item_dictionary_merge(_stream(spark, tables_dir, "retail_lines", RETAIL_SCHEMA), f"{out}/table", f"{out}/checkpoint")
-    return s.read_dictionary(spark, f"{out}/table")
+    source = _stream(spark, tables_dir, "retail_lines", RETAIL_SCHEMA)
+    retail_streams.item_dictionary_merge(source, f"{out}/table", f"{out}/checkpoint")
+    return retail_streams.read_dictionary(spark, f"{out}/table")
 
 
 def retail_baskets_upsert_job(spark, tables_dir):
     """Invoice baskets merged batch by batch from streamed lines."""
-    from tallyworks.streaming import retail_streams as s
-
     out = run_folder(spark, "retail_baskets_upsert_job")
-    s.retail_baskets_upsert(_stream(spark, tables_dir, "retail_lines", RETAIL_SCHEMA), f"{out}/table", f"{out}/checkpoint")
-    return s.read_baskets(spark, f"{out}/table")
+    source = _stream(spark, tables_dir, "retail_lines", RETAIL_SCHEMA)
+    retail_streams.retail_baskets_upsert(source, f"{out}/table", f"{out}/checkpoint")
+    return retail_streams.read_baskets(spark, f"{out}/table")
 
 
 def word_count_stream(spark, tables_dir):
     """Running token counts from the product text stream."""
-    from tallyworks.streaming import text_streams as s
-
     out = run_folder(spark, "word_count_stream")
-    s.word_count_stream(_stream(spark, tables_dir, "product_text", LINES_SCHEMA), f"{out}/table", f"{out}/checkpoint")
-    return s.read_word_counts(spark, f"{out}/table")
+    source = _stream(spark, tables_dir, "product_text", LINES_SCHEMA)
+    text_streams.word_count_stream(source, f"{out}/table", f"{out}/checkpoint")
+    return text_streams.read_word_counts(spark, f"{out}/table")

@@ -186,7 +186,8 @@ def trending_hashtags(activities: DataFrame, k: int = 10, days: int = 7) -> Data
     whole numbers (uses x days - previous uses).  Uses are counted by day and tag first, so a
     tag's window holds one row for each day.
     """
-    used = hashtag_texts(distinct_activities(activities.select("id", "postedTime", "twitter_entities")), keep=["postedTime"])
+    once = distinct_activities(activities.select("id", "postedTime", "twitter_entities"))
+    used = hashtag_texts(once, keep=["postedTime"])
     daily = used.groupBy(utc_day(F.col("postedTime")).alias("day"), "tag").agg(F.count("*").alias("uses"))
     week = Window.partitionBy("tag").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
     rising = daily.withColumn("previous_uses", F.coalesce(F.sum("uses").over(week), F.lit(0)))

@@ -44,7 +44,8 @@ def item_recommendations(retail: DataFrame, rules: DataFrame, k: int = RECOMMEND
         .join(owned, ["customer_id", "stock_code"], "left_anti")
     )
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("confidence"), "stock_code"))
-    return suggested.withColumn("rank", rank).where(F.col("rank") <= k).select("customer_id", "rank", "stock_code", "confidence")
+    ranked = suggested.withColumn("rank", rank).where(F.col("rank") <= k)
+    return ranked.select("customer_id", "rank", "stock_code", "confidence")
 
 
 def next_purchases(sales: DataFrame, min_support: float = NEXT_PURCHASE_SUPPORT) -> DataFrame:
@@ -54,7 +55,9 @@ def next_purchases(sales: DataFrame, min_support: float = NEXT_PURCHASE_SUPPORT)
     ``a``, so two times for each customer and code are enough.  A pair can't have more
     customers than either code, so rarer codes are left out before codes are paired.
     """
-    bought = sales.groupBy("customer_id", "stock_code").agg(F.min("invoice_ts").alias("first"), F.max("invoice_ts").alias("last"))
+    bought = sales.groupBy("customer_id", "stock_code").agg(
+        F.min("invoice_ts").alias("first"), F.max("invoice_ts").alias("last")
+    )
     needed = F.ceil(F.lit(min_support) * bought.select(F.count_distinct("customer_id")).scalar())
     buyers = bought.groupBy("stock_code").agg(F.count("*").alias("buyers")).where(F.col("buyers") >= needed)
     common = bought.join(buyers, "stock_code")
@@ -146,14 +149,14 @@ def customer_retention(sales: DataFrame) -> DataFrame:
     month = F.trunc(utc_day(F.col("invoice_ts")), "month")
     months = sales.groupBy("customer_id").agg(F.collect_set(month).alias("months"))
     joined = months.select(F.array_min("months").alias("cohort_month"), "months")
-    sizes = joined.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"), F.max(F.array_max("months")).alias("last"))
-    newest = sizes.select(F.max("last")).scalar()
-    grid = sizes.select(
-        "cohort_month", "cohort_size", F.explode(F.sequence("cohort_month", newest, F.expr("INTERVAL 1 MONTH"))).alias("month")
-    )
-    active = joined.select("cohort_month", F.explode("months").alias("month")).groupBy("cohort_month", "month").agg(
-        F.count("*").alias("active")
+    sizes = joined.groupBy("cohort_month").agg(
+        F.count("*").alias("cohort_size"), F.max(F.array_max("months")).alias("last")
     )
+    newest = sizes.select(F.max("last")).scalar()
+    later = F.sequence("cohort_month", newest, F.expr("INTERVAL 1 MONTH"))
+    grid = sizes.select("cohort_month", "cohort_size", F.explode(later).alias("month"))
+    returned = joined.select("cohort_month", F.explode("months").alias("month"))
+    active = returned.groupBy("cohort_month", "month").agg(F.count("*").alias("active"))
     return grid.join(active, ["cohort_month", "month"], "left").select(
         "cohort_month",
         F.months_between("month", "cohort_month").cast("int").alias("months_after"),
@@ -172,7 +175,8 @@ WITH owned AS (SELECT DISTINCT customer_id, stock_code FROM retail_lines
      suggested AS (SELECT customer_id, consequent AS stock_code, max(confidence) AS confidence
                    FROM baskets, rules
                    WHERE list_has_all(items, antecedent) AND NOT list_contains(items, consequent) GROUP BY 1, 2)
-SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY confidence DESC, stock_code) AS INTEGER) AS rank,
+SELECT customer_id,
+       CAST(row_number() OVER (PARTITION BY customer_id ORDER BY confidence DESC, stock_code) AS INTEGER) AS rank,
        stock_code, confidence
 FROM suggested QUALIFY rank <= 5
 """
@@ -202,15 +206,17 @@ GROUP BY 1, 2, 3, 4
 
 CUSTOMER_SEGMENTS_SQL = """
 WITH known AS (SELECT *, NOT is_cancellation AS sale FROM ingested WHERE customer_id IS NOT NULL AND isfinite(unit_price)),
+     priced AS (SELECT *, quantity * CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(24,12)) AS amount FROM known),
      customers AS (SELECT customer_id, max(CAST(invoice_ts AS DATE)) FILTER (WHERE sale) AS last_day,
                           count(DISTINCT invoice_no) FILTER (WHERE sale) AS orders,
-                          CAST(round(sum(quantity * CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(24,12))), 2) AS DECIMAL(38,2)) AS spend
-                   FROM known GROUP BY 1 HAVING last_day IS NOT NULL),
+                          CAST(round(sum(amount), 2) AS DECIMAL(38,2)) AS spend
+                   FROM priced GROUP BY 1 HAVING last_day IS NOT NULL),
      scored AS (SELECT customer_id, CAST((SELECT max(last_day) FROM customers) - last_day AS INTEGER) AS recency_days,
-                       orders, spend FROM customers)
-SELECT *, CAST(1 + floor(5 * (rank() OVER (ORDER BY recency_days DESC) - 1) / (SELECT count(*) FROM scored)) AS INTEGER) AS r_score,
-       CAST(1 + floor(5 * (rank() OVER (ORDER BY orders) - 1) / (SELECT count(*) FROM scored)) AS INTEGER) AS f_score,
-       CAST(1 + floor(5 * (rank() OVER (ORDER BY spend) - 1) / (SELECT count(*) FROM scored)) AS INTEGER) AS m_score
+                       orders, spend, count(*) OVER () AS n FROM customers)
+SELECT * EXCLUDE (n),
+       CAST(1 + floor(5 * (rank() OVER (ORDER BY recency_days DESC) - 1) / n) AS INTEGER) AS r_score,
+       CAST(1 + floor(5 * (rank() OVER (ORDER BY orders) - 1) / n) AS INTEGER) AS f_score,
+       CAST(1 + floor(5 * (rank() OVER (ORDER BY spend) - 1) / n) AS INTEGER) AS m_score
 FROM scored
 """
 
@@ -219,10 +225,10 @@ WITH months AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', invoice_ts
                 WHERE customer_id IS NOT NULL AND NOT is_cancellation),
      firsts AS (SELECT customer_id, min(month) AS cohort_month FROM months GROUP BY 1),
      sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM firsts GROUP BY 1),
+     ends AS (SELECT *, (SELECT max(month) FROM months) AS newest FROM sizes),
      grid AS (SELECT cohort_month, cohort_size,
-                     CAST(unnest(generate_series(cohort_month, (SELECT max(month) FROM months), INTERVAL 1 MONTH)) AS DATE) AS month
-              FROM sizes)
-SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_after, any_value(cohort_size) AS cohort_size,
-       count(customer_id) AS active, count(customer_id) / any_value(cohort_size) AS retention
+                     CAST(unnest(generate_series(cohort_month, newest, INTERVAL 1 MONTH)) AS DATE) AS month FROM ends)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_after,
+       any_value(cohort_size) AS cohort_size, count(customer_id) AS active, count(customer_id) / any_value(cohort_size) AS retention
 FROM grid LEFT JOIN (months JOIN firsts USING (customer_id)) USING (cohort_month, month) GROUP BY cohort_month, month
 """

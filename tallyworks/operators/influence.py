@@ -30,19 +30,18 @@ def mention_rank(activities: DataFrame, damping: float = DAMPING, tolerance: flo
     links = tables.keep(mention_links(activities), "links")
     out = links.groupBy(F.col("source").alias("user_name")).agg(F.count("*").alias("links_out"))
     into = links.groupBy(F.col("target").alias("user_name")).agg(F.count("*").alias("mentioned_by"))
-    people = out.join(into, "user_name", "full").select("user_name", "links_out", F.coalesce("mentioned_by", F.lit(0)).alias("mentioned_by"))
+    people = out.join(into, "user_name", "full").fillna(0, ["mentioned_by"])
     state = tables.keep(people.withColumns({"weight": F.lit(1.0), "change": F.lit(1.0)}), "round-0")
     step = 0
     while (state.agg(F.max("change")).first()[0] or 0) > tolerance:
         step += 1
-        sent = links.join(state.select(F.col("user_name").alias("source"), (F.col("weight") / F.col("links_out")).alias("part")), "source")
-        received = sent.groupBy(F.col("target").alias("user_name")).agg(F.sum("part").alias("received"))
+        parts = state.select(F.col("user_name").alias("source"), (F.col("weight") / F.col("links_out")).alias("part"))
+        received = links.join(parts, "source").groupBy(F.col("target").alias("user_name")).agg(F.sum("part").alias("received"))
         weight = 1 + damping * F.coalesce("received", F.lit(0.0))
-        state = tables.keep(
-            state.join(received, "user_name", "left").select(
-                "user_name", "links_out", "mentioned_by", weight.alias("weight"), (F.abs(weight - F.col("weight")) / weight).alias("change")
-            ),
-            f"round-{step}",
+        change = F.abs(weight - F.col("weight")) / weight
+        renewed = state.join(received, "user_name", "left").select(
+            "user_name", "links_out", "mentioned_by", weight.alias("weight"), change.alias("change")
         )
+        state = tables.keep(renewed, f"round-{step}")
     total = state.agg(F.sum("weight")).first()[0]
     return state.select("user_name", "mentioned_by", (F.col("weight") / F.lit(total)).alias("score"))
