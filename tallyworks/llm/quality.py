@@ -122,7 +122,8 @@ def judge(docs: DataFrame, text: str = "text") -> DataFrame:
     base_failed = (m.n_words < MIN_WORDS) | (100 * m.n_repeat_words > MAX_REPEATED_PERCENT * m.n_words)
     lost = 100 * m.n_words_removed > MAX_LOST_PERCENT * m.n_words
     return (
-        docs.withColumn("quality", _measured(utf8(F.col(text))))
+        # Marked as not deterministic, so that a filter on the verdict doesn't measure texts again.
+        docs.withColumn("quality", _measured.asNondeterministic()(utf8(F.col(text))))
         .withColumn("quality", m.withField("cleaned", m.cleaned.cast("string")).withField("base_failed", base_failed))
         .withColumn("quality", m.withField("kept", ~m.base_failed & ~lost))
     )
