@@ -211,7 +211,9 @@ def marked_spans(texts: DataFrame, tables: Workspace) -> DataFrame:
         _hash_strings, f"{rows}start long, a long, b long"
     )
     strings = tables.keep(strings, "strings")
+    # As a table of its own, so that Spark can split the join where one string has many rows.
     repeated = strings.groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1").select("a", "b")
+    repeated = tables.keep(repeated, "repeated")
     counted = strings.join(repeated, ["a", "b"], "left_semi").select(*ROW, "start", (F.col("start") + REPEAT).alias("end"))
     return found.unionByName(indexed).unionByName(counted)
 
