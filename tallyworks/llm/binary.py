@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm import word_bpe
-from tallyworks.llm.common import utf8
+from tallyworks.llm.common import id_text, utf8
 
 SEQUENCE_TOKENS = 2048
 BLOCK_TOKENS = 1 << 22
@@ -38,7 +38,7 @@ ROWS_PER_BATCH = 1024
 
 SEQUENCES = (
     "sequence_id long, input_ids binary, position_ids binary, cu_seqlens array<int>, "
-    "doc_ids array<long>, starts array<long>, n_tokens int"
+    "doc_ids array<string>, starts array<long>, n_tokens int"
 )
 
 
@@ -91,7 +91,7 @@ def best_fit_decreasing(lengths: np.ndarray, size: int) -> list[list[int]]:
     return sequences
 
 
-def sequence_row(pieces: list[tuple[int | None, int, np.ndarray]], size: int) -> tuple:
+def sequence_row(pieces: list[tuple[str | None, int, np.ndarray]], size: int) -> tuple:
     """The columns after ``sequence_id`` for pieces ``(doc_id, start, ids)``."""
     lengths = [len(ids) for _, _, ids in pieces]
     ends = np.cumsum([0, *lengths])
@@ -106,13 +106,13 @@ def packer(tokenizer: str, size: int, block_tokens: int) -> Callable[[Iterator[p
     """The function that packs one partition of ``doc_id, text`` (UTF-8 bytes) rows."""
     names = [field.split()[0] for field in SEQUENCES.split(", ")]
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int | None, int, np.ndarray]]:
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str | None, int, np.ndarray]]:
         encoder = word_bpe.load(tokenizer)
         for batch in batches:
             for doc_id, text in zip(batch.doc_id, batch.text):
                 ids = np.append(encoder.encode(text), np.uint16(END_ID))
                 for start in range(0, len(ids), size):
-                    yield None if pd.isna(doc_id) else int(doc_id), start, ids[start : start + size]
+                    yield None if pd.isna(doc_id) else doc_id, start, ids[start : start + size]
 
     def pack_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         next_id = TaskContext.get().partitionId() << 32
@@ -144,5 +144,6 @@ def packed_matrices(
     ``size`` is at most 65,535 tokens.  The result is written as it is, e.g. with
     ``.write.parquet(...)``; ``numpy.frombuffer(row.input_ids, "<u2")`` reads a row.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8(F.col("text")).alias("text"))
-    return texts.mapInPandas(packer(tokenizer, size, block_tokens), SEQUENCES)
+    texts = docs.select(id_text(F.col("doc_id")).alias("doc_id"), utf8(F.col("text")).alias("text"))
+    packed = texts.mapInPandas(packer(tokenizer, size, block_tokens), SEQUENCES)
+    return packed.withColumn("doc_ids", F.col("doc_ids").cast("array<long>"))

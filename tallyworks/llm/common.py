@@ -16,6 +16,11 @@ def utf8(text: Column) -> Column:
     return F.coalesce(text.cast("binary"), F.lit(b""))
 
 
+def id_text(doc_id: Column) -> Column:
+    """An id as text, for the way through pandas, where longs beside a NULL turn into doubles."""
+    return doc_id.cast("long").cast("string")
+
+
 def text_key(text: Column) -> Column:
     """A 128-bit fingerprint of a text (empty for NULL), as a struct of two longs.
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm import word_bpe
 from tallyworks.llm.binary import best_fit_decreasing
-from tallyworks.llm.common import utf8
+from tallyworks.llm.common import id_text, utf8
 from tallyworks.plans.storage import Workspace
 
 SEQUENCE_TOKENS = 2048
@@ -35,7 +35,7 @@ MAX_PADDING = 32
 END_ID = 1
 
 PIECES = (
-    "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
+    "doc_id string, start long, length long, ids_crc32 long, doc_tokens long, "
     "sequence_id long, offset long, part int, still_open boolean"
 )
 
@@ -104,10 +104,10 @@ def packer(tokenizer: str, size: int, slots: int) -> Callable[[Iterator[pd.DataF
                 for start, length, sequence, offset in place_document(len(ids), open_):
                     crc = zlib.crc32(ids[start : start + length])
                     rows.append((doc_id, start, length, crc, len(ids), sequence, offset, part, False))
-            yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=names)
         # The still open sequences are told apart by an empty row that carries their id.
         markers = [(None, 0, 0, 0, 0, s, 0, part, True) for s, used in zip(open_.ids, open_.used) if used]
-        yield pd.DataFrame(markers, columns=names).astype({"doc_id": "Int64"})
+        yield pd.DataFrame(markers, columns=names)
 
     return pack_partition
 
@@ -133,9 +133,10 @@ def pack(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, slots: in
     ``start`` counts its ids before the piece, ``offset`` those before it in the sequence,
     and ``ids_crc32`` is the CRC-32 of the piece's ids as little-endian 32-bit numbers.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8(F.col("text")).alias("text"))
+    texts = docs.select(id_text(F.col("doc_id")).alias("doc_id"), utf8(F.col("text")).alias("text"))
     tables = Workspace(docs.sparkSession, "packing")
-    packed = tables.keep(texts.mapInPandas(packer(tokenizer, size, slots), PIECES), "pieces")
+    packed = texts.mapInPandas(packer(tokenizer, size, slots), PIECES)
+    packed = tables.keep(packed.withColumn("doc_id", F.col("doc_id").cast("long")), "pieces")
     still_open = packed.where("still_open").select("sequence_id")
     pieces = packed.where("not still_open").drop("still_open")
     leftover = pieces.join(still_open, "sequence_id", "left_semi").select(pieces.columns)

@@ -44,6 +44,8 @@ BOILERPLATE = re.compile(
 # Longer lines are prose, which may mention such a phrase or be cut off.
 SHORT_LINE = 40
 
+ROWS_PER_PORTION = 1_000
+
 COUNTS = [
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines_removed", "n_words_removed",
 ]
@@ -109,7 +111,10 @@ def measure(text: bytes) -> tuple:
 @pandas_udf(MEASURES)
 def _measured(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     for batch in texts:
-        yield pd.DataFrame([measure(text) for text in batch], columns=MEASURES.names)
+        # Cleaned texts are as large as the texts, so they leave in smaller portions.
+        for first in range(0, len(batch), ROWS_PER_PORTION):
+            portion = batch.iloc[first : first + ROWS_PER_PORTION]
+            yield pd.DataFrame([measure(text) for text in portion], columns=MEASURES.names)
 
 
 def judge(docs: DataFrame, text: str = "text") -> DataFrame:

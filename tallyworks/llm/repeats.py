@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.common import text_key, utf8
+from tallyworks.llm.common import id_text, text_key, utf8
 from tallyworks.llm.run_index import recurring
 from tallyworks.plans.storage import Workspace
 
@@ -168,7 +168,7 @@ def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ]
         yield pd.DataFrame(
             {
-                "doc_id": batch.doc_id.astype("Int64"),
+                "doc_id": batch.doc_id,
                 "n_bytes": batch.text.map(len),
                 "n_spans": [runs for _, runs in found],
                 "kept": [kept for kept, _ in found],
@@ -227,7 +227,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     tables = Workspace(docs.sparkSession, "repeats")
     key = text_key(F.col("text"))
     texts = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
+        id_text(F.col("doc_id")).alias("doc_id"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("id"),
         key["a"].alias("ta"),
         key["b"].alias("tb"),
@@ -236,4 +236,5 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     marks = marked_spans(texts.drop("doc_id"), tables)
     by_text = marks.groupBy(ROW).agg(F.collect_set(F.struct("start", "end")).alias("marked"))
     joined = texts.join(by_text, ROW, "left").select("doc_id", "text", "marked")
-    return joined.mapInPandas(_remove, "doc_id long, n_bytes long, n_spans long, kept binary")
+    kept = joined.mapInPandas(_remove, "doc_id string, n_bytes long, n_spans long, kept binary")
+    return kept.withColumn("doc_id", F.col("doc_id").cast("long"))

@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 WORD_END = "\0"
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 # Pieces kept per worker; later ones are encoded each time they occur.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 300_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -47,29 +47,39 @@ class WordBpe(dict):
 
     def __init__(self, path: str):
         super().__init__()
+        self.path = path
         with open(path, encoding="utf-8") as file:
-            model = json.load(file)["model"]
-        self.whole = Tokenizer.from_file(path)
-        self.specials = [t.content for t in self.whole.get_added_tokens_decoder().values()]
+            parts = json.load(file)
+        self.specials = [token["content"] for token in parts["added_tokens"]]
         self.words = tiktoken.Encoding(
-            "words", pat_str=f"[^{WORD_END}]*{WORD_END}", mergeable_ranks=_ranks(model), special_tokens={}
+            "words", pat_str=f"[^{WORD_END}]*{WORD_END}", mergeable_ranks=_ranks(parts["model"]), special_tokens={}
         )
 
+    @functools.cached_property
+    def whole(self) -> Tokenizer:
+        """The library's own encoder, loaded only for texts that need it."""
+        return Tokenizer.from_file(self.path)
+
     def __missing__(self, piece: bytes) -> bytes:
-        text = piece.decode("utf-8", "replace")
-        if WORD_END in text or any(s in text for s in self.specials):
-            ids = self.whole.encode(text, add_special_tokens=False).ids
-        else:
-            if not text.isascii():
-                # One character at a time: a final sigma has no form of its own here.
-                text = "".join([c.lower() for c in unicodedata.normalize("NFC", text)])
-            pre_tokens = PRE_TOKEN.findall(text.lower() if text.isascii() else text)
-            ids = self.words.encode_ordinary(WORD_END.join(pre_tokens) + WORD_END) if pre_tokens else []
-        packed = array("H", ids).tobytes()
+        packed = array("H", self._ids(piece.decode("utf-8", "replace"))).tobytes()
         if len(self) < CACHED_PIECES:
             self[piece] = packed
         return packed
 
+    def _ids(self, text: str) -> list[int]:
+        word = text.isalpha()
+        if not word and (WORD_END in text or any(map(text.__contains__, self.specials))):
+            return self.whole.encode(text, add_special_tokens=False).ids
+        if text.isascii():
+            text = text.lower()
+        else:
+            # One character at a time: a final sigma has no form of its own here.
+            text = "".join([c.lower() for c in unicodedata.normalize("NFC", text)])
+            word = text.isalpha()
+        if not word:
+            text = WORD_END.join(PRE_TOKEN.findall(text))
+        return self.words.encode_ordinary(text + WORD_END) if text else []
+
     def encode(self, text: bytes) -> np.ndarray:
         """The ids of a whole text, without special tokens around it."""
         return np.frombuffer(b"".join(map(self.__getitem__, text.split())), np.uint16)

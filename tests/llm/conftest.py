@@ -26,7 +26,7 @@ def odd_rows():
     return [
         (1, None), (2, ""), (3, " \n\n\t"), (None, "a text without an id, twice"), (None, "a text without an id, twice"),
         (4, long), (4, long), (5, long[:9_000]), (5, "another text of document five"), (-6, "x" * 70_000),
-        (7, "Ünïcödé ΣΑΣ straße İ ́e \x1c\x85　漢字 😀 ''s don't <|endoftext|> \0 end"), (8, "De " * 3_000),
+        (7, "Ünïcödé ΣΑΣ straße İ ́e \x1c\x85　漢字 😀 ''s don't <|endoftext|> \0 end"), (8, "De " * 3_000), ((1 << 62) + 1, "a text with a very large id"),
     ]
 
 
