@@ -243,6 +243,20 @@ def test_paraphrased_items_are_found(spark, make_docs, odd_rows):
     assert decontamination.find_benchmark(docs.limit(0), benchmark).count() == 0
 
 
+def test_copies_of_a_single_item_of_plain_words_are_found(spark, make_docs):
+    rng = random.Random(17)
+    plain = [f"plain{i}" for i in range(16)]
+    rows = []
+    for i in range(400):
+        text = [f"rare{rng.randrange(10**9)}" for _ in range(100)] + rng.sample(plain, 2)
+        rng.shuffle(text)
+        text[50:50] = plain * (i % 40 == 0)
+        rows.append((i, " ".join(text)))
+    benchmark = spark.createDataFrame([(1, " ".join(plain))], "item_id long, text string")
+    found = decontamination.find_benchmark(make_docs(rows), benchmark)
+    assert sorted(r.doc_id for r in found.collect()) == list(range(0, 400, 40))
+
+
 # --- pipeline --------------------------------------------------------------------------
 
 def test_pipeline_stages_keep_the_columns_of_documents(spark, make_docs, odd_rows, data_root):
