@@ -257,6 +257,20 @@ def test_copies_of_a_single_item_of_plain_words_are_found(spark, make_docs):
     assert sorted(r.doc_id for r in found.collect()) == list(range(0, 400, 40))
 
 
+@pytest.mark.parametrize("every", [1, 3])
+def test_items_copied_into_many_documents_are_found(spark, make_docs, every):
+    rng = random.Random(18)
+    items = [" ".join(f"item{k}word{i}" for i in range(20)) for k in range(2)]
+    rows = []
+    for i in range(300):
+        text = prose(rng, 100).split()
+        text[50:50] = items[0].split() * (i % every == 0)
+        rows.append((i, " ".join(text)))
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = decontamination.find_benchmark(make_docs(rows), benchmark)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, 0) for i in range(0, 300, every)]
+
+
 # --- pipeline --------------------------------------------------------------------------
 
 def test_pipeline_stages_keep_the_columns_of_documents(spark, make_docs, odd_rows, data_root):
