@@ -271,6 +271,15 @@ def test_items_copied_into_many_documents_are_found(spark, make_docs, every):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, 0) for i in range(0, 300, every)]
 
 
+def test_long_items_are_found(spark, make_docs):
+    rng = random.Random(19)
+    items = [prose(rng, size) + ". " + prose(rng, 8) + "." for size in (300, 500, 2_000, 20_000, 30)]
+    rows = [(i, f"{prose(rng, 150)} {items[i % 5] if i < 20 else ''} {prose(rng, 150)}") for i in range(60)]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = decontamination.find_benchmark(make_docs(rows), benchmark)
+    assert sorted((r.doc_id, r.item_id, r.common) for r in found.collect()) == [(i, i % 5, 1.0) for i in range(20)]
+
+
 # --- pipeline --------------------------------------------------------------------------
 
 def test_pipeline_stages_keep_the_columns_of_documents(spark, make_docs, odd_rows, data_root):
