@@ -5,7 +5,8 @@ in each name by Viterbi search, and a multinomial naive Bayes model scores the w
 and path.  Both models are counted over all pages: the unigram model from the words of their
 texts, the naive Bayes model from all URLs, where a URL counts as unwanted while training if
 its host has a word of a short seed list.  What the model adds are the words and paths that
-such hosts use besides.
+such hosts use besides.  Every word of a URL counts: the weights of frequent words are sent to
+the workers, those of all others are joined to the URLs that hold them.
 
 NULL URLs and those without ``://`` have an empty host and path and are allowed.  Repeated
 rows are judged alike; an empty table gives an empty result.
@@ -24,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, DoubleType, StringType
+from pyspark.sql.types import ArrayType, StringType
 
 from tallyworks.plans.storage import Workspace
 
@@ -42,7 +43,7 @@ SEED_WORDS = frozenset(
     "adult porn porno sex xxx escort casino poker jackpot betting bets gambling slots "
     "viagra cialis pills spam warez crack keygen torrent ads adserver popup tracker".split()
 )
-# A model keeps words that make up this share of all words, so it has at most 200,000.
+# Words that make up this share of all words are sent to the workers, so at most 200,000.
 WORD_SHARE = 1 / 200_000
 LONGEST_WORD = 24
 # Characters of a name that are searched together; longer names are cut.
@@ -158,38 +159,43 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> D
         .groupBy("word")
         .agg(F.count("*").alias("n"), F.sum("unwanted").alias("unwanted"))
     )
-    prior, weights, rest = naive_bayes(frequent_words(tables.keep(counted, "url-words")))
-    model = context.broadcast(weights)
+    prior, weights = naive_bayes(tables.keep(counted, "url-words"))
+    model = context.broadcast({word: weight for word, _, weight in frequent_words(weights)})
 
-    @pandas_udf(DoubleType())
-    def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    @pandas_udf("score double, others array<string>")
+    def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        """The score by frequent words, and the other words."""
         segmenter = _segmenter(unigrams)
         for hosts, paths in batches:
-            yield pd.Series(
-                [
-                    prior + sum(model.value.get(w, rest) for w in {*segmenter.words(h), *segmenter.words(p)})
-                    for h, p in zip(hosts, paths)
-                ],
-                dtype="float64",
+            used = [{*segmenter.words(h), *segmenter.words(p)} for h, p in zip(hosts, paths)]
+            yield pd.DataFrame(
+                {
+                    "score": [prior + sum(model.value.get(w, 0.0) for w in words) for words in used],
+                    "others": [[w for w in words if w not in model.value] for words in used],
+                }
             )
 
-    rule = matching_rule(F.col("host"), F.col("path"), rules)
-    judged = parsed.withColumns({"found": rule, "score": score("host", "path")})
+    row = ["row", "page_id", "host", "path", "score"]
+    numbered = parsed.withColumns({"row": F.monotonically_increasing_id(), "scored": score("host", "path")})
+    scored = tables.keep(numbered.select(*row[:-1], "scored.score", "scored.others"), "scored")
+    others = scored.select(*row, F.explode("others").alias("word")).join(weights.select("word", "weight"), "word")
+    completed = others.groupBy(*row).agg(F.sum("weight").alias("more")).withColumn("score", F.col("score") + F.col("more"))
+    judged = scored.where(F.size("others") == 0).select(*row).unionByName(completed.select(*row))
+    judged = judged.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
     by_score = F.when((F.col("score") > 0) & (F.col("host") != ""), "block").otherwise("allow")
     return judged.select(
         "page_id", "host", "path", "found.rule", F.coalesce("found.verdict", by_score).alias("verdict"), "score"
     )
 
 
-def naive_bayes(counts: list[tuple[str, int, int]]) -> tuple[float, dict[str, float], float]:
-    """Log-odds for "unwanted": of any URL, of each word ``(word, n, n in unwanted)``, of other words.
+def naive_bayes(counted: DataFrame) -> tuple[float, DataFrame]:
+    """Log-odds for "unwanted": of any URL, and of each word (``word, n, weight``).
 
-    The row of the empty word counts URLs.
+    ``counted`` has ``word, n, unwanted``; its row of the empty word counts URLs.
     """
-    words = {word: (n, bad) for word, n, bad in counts}
-    urls, unwanted = words.pop("", (0, 0))
-    bad = sum(b for _, b in words.values()) + len(words) + 1
-    good = sum(n - b for n, b in words.values()) + len(words) + 1
-    rest = math.log(good / bad)
-    weights = {word: math.log((b + 1) / (n - b + 1)) + rest for word, (n, b) in words.items()}
-    return math.log((unwanted + 1) / (urls - unwanted + 1)), weights, rest
+    words = counted.where(F.col("word") != "")
+    size, n, bad = words.agg(F.count("*"), *(F.coalesce(F.sum(c), F.lit(0)) for c in ("n", "unwanted"))).first()
+    _, urls, unwanted = counted.where(F.col("word") == "").first() or ("", 0, 0)
+    rest = math.log((n - bad + size + 1) / (bad + size + 1))
+    weight = F.log((F.col("unwanted") + 1) / (F.col("n") - F.col("unwanted") + 1)) + F.lit(rest)
+    return math.log((unwanted + 1) / (urls - unwanted + 1)), words.select("word", "n", weight.alias("weight"))

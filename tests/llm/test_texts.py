@@ -162,3 +162,19 @@ def test_url_rules_and_model(spark):
     assert told("http://x.com/de/#a") == ("x.com", "/de/", "com/de/", "block")
     assert told("http://org")[:3] == ("org", "", None)
     assert urls.judge_urls(pages.limit(0)).count() == 0
+
+
+def test_rare_words_of_urls_count_as_frequent_ones_do(spark, monkeypatch):
+    names = ["river", "mill", "stone", "garden", "casino", "jackpot", "window", "letter"]
+    html = f"<p>{' '.join(names)} net</p>"
+    rows = [(i % 90, f"https://{names[i % 8]}{names[i % 5]}.net/{names[i % 7]}/{'abcdefgh'[i % 8] * 3}") for i in range(200)]
+    pages = spark.createDataFrame([(i, u, html) for i, u in [*rows, (None, None), (None, rows[0][1])]], "page_id long, url string, html string")
+
+    def judged():
+        found = urls.judge_urls(pages).select("page_id", "host", "path", "verdict", F.round("score", 6))
+        return sorted(map(str, found.collect()))
+
+    want, frequent = judged(), urls.frequent_words
+    monkeypatch.setattr(urls, "frequent_words", lambda counted: frequent(counted, 0.1 if len(counted.columns) > 2 else urls.WORD_SHARE))
+    assert judged() == want
+    assert len(want) == len(rows) + 2
