@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm import binary, chat, decontamination, line_dedup, packing, quality, repeats, simhash, token_counts, urls
+from tallyworks.llm import binary, chat, decontamination, line_dedup, packing, quality, repair, repeats, simhash, token_counts, urls
 from tallyworks.llm.common import documents
 
 
@@ -50,6 +50,25 @@ def formatted_chats(conversations: DataFrame) -> DataFrame:
     )
 
 
+def repaired_conversations(conversations: DataFrame) -> DataFrame:
+    """What was wrong with each conversation, the edits that repair it, and a digest of the result."""
+    turns = repair.repair_turns(conversations)
+    faults = [F.count_if(F.col("repair.fault") == fault).alias(fault) for fault in ("blank", "duplicate", "truncated")]
+    edits = F.transform(F.array_sort(F.collect_list(F.struct("repair.place", "repair.edits"))), lambda turn: turn["edits"])
+    judged = turns.groupBy("conv_id").agg(
+        F.coalesce(F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn"), F.lit(0)).alias("gaps"),
+        *faults,
+        F.count_if("repair.illegal").alias("illegal"),
+        F.sum("repair.cost").alias("cost"),
+        F.translate(F.array_join(edits, ""), "UAua", "IIRR").alias("audit"),
+    )
+    line = F.struct("place", "step", F.concat("role", F.lit(":"), "text").alias("line"))
+    lines = F.transform(F.array_sort(F.collect_list(line)), lambda turn: turn["line"])
+    texts = repair.repaired_turns(turns).groupBy(F.col("conv_id").alias("conv")).agg(F.array_join(lines, "\n").alias("whole"))
+    joined = judged.join(texts, F.col("conv_id").eqNullSafe(F.col("conv")), "left").drop("conv")
+    return joined.withColumn("repaired_sha256", F.sha2(F.coalesce("whole", F.lit("")), 256)).drop("whole")
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality measures of every document and whether it is kept."""
     return quality.judge(documents(spark, tables_dir)).select("doc_id", "quality.*").drop("cleaned")
