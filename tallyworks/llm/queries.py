@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm import binary, chat, decontamination, line_dedup, packing, quality, repair, repeats, simhash, token_counts, urls
+from tallyworks.llm import binary, chat, decontamination, line_dedup, packing, passages, quality, repair, repeats, simhash, token_counts, urls
 from tallyworks.llm.common import documents
 
 
@@ -104,3 +104,9 @@ def removed_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = repeats.remove_repeats(documents(spark, tables_dir))
     removed = (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed")
     return kept.select("doc_id", "n_bytes", removed, "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def removed_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document without the passages of 20 words that were told before."""
+    kept = passages.remove_told_passages(documents(spark, tables_dir))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
