@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from tallyworks.functions.formatting import double_text
 from tallyworks.functions.timeparse import utc_day
 from tallyworks.operators.ranking import ranked_all
+from tallyworks.plans.storage import Workspace
 
 RECOMMENDED_ITEMS = 5
 NEXT_PURCHASE_SUPPORT = 0.02
+SEQUENCE_SUPPORT = 0.1
 
 
 def sales_of_known_customers(ingested: DataFrame) -> DataFrame:
@@ -71,6 +73,43 @@ def next_purchases(sales: DataFrame, min_support: float = NEXT_PURCHASE_SUPPORT)
     )
 
 
+def purchase_sequences(sales: DataFrame, min_support: float = SEQUENCE_SUPPORT) -> DataFrame:
+    """``(items, steps, customers)``: codes that enough customers bought one after another.
+
+    Sequences grow by one code at a time.  For each customer who follows a sequence, the earliest time
+    at which they can have completed it decides what may come next, so one row for each customer
+    and sequence is enough, whatever they bought in between.  A sequence is only tried if it
+    is frequent without its first code as well.  Customers are counted before anything is gathered.
+    """
+    tables = Workspace(sales.sparkSession, "purchase-sequences")
+    bought = sales.select("customer_id", "stock_code", "invoice_ts").distinct()
+    needed = max(1, bought.select(F.ceil(F.lit(min_support) * F.count_distinct("customer_id"))).first()[0])
+    buyers = bought.groupBy("stock_code").agg(F.count_distinct("customer_id").alias("customers")).where(F.col("customers") >= needed)
+    bought = tables.keep(bought.join(buyers.select("stock_code"), "stock_code", "left_semi"), "bought")
+
+    begun = bought.groupBy("customer_id", "stock_code").agg(F.min("invoice_ts").alias("done"))
+    begun = begun.select("customer_id", F.array("stock_code").alias("items"), "done")
+    tails = buyers.select(F.array().cast("array<string>").alias("tail"), F.col("stock_code").alias("next"))
+    found, steps = None, 1
+    while True:
+        tried = begun.withColumn("tail", F.slice("items", 2, F.greatest(F.size("items") - 1, F.lit(0)))).join(tails, "tail")
+        later = (
+            tried.join(bought.withColumnRenamed("stock_code", "next"), ["customer_id", "next"])
+            .where(F.col("invoice_ts") > F.col("done"))
+            .groupBy("customer_id", F.concat("items", F.array("next")).alias("items"))
+            .agg(F.min("invoice_ts").alias("done"))
+        )
+        steps += 1
+        later = tables.keep(later, f"followed-{steps}")
+        frequent = later.groupBy("items").agg(F.count("*").alias("customers")).where(F.col("customers") >= needed)
+        frequent = tables.keep(frequent.select("items", F.lit(steps).alias("steps"), "customers"), f"frequent-{steps}")
+        found = frequent if found is None else found.unionByName(frequent)
+        if frequent.isEmpty():
+            return found
+        begun = later.join(frequent.select("items"), "items", "left_semi")
+        tails = frequent.select(F.slice("items", 1, steps - 1).alias("tail"), F.element_at("items", -1).alias("next"))
+
+
 def matched_returns(ingested: DataFrame) -> DataFrame:
     """Each returned item of an invoice with the customer's latest earlier sale of it.
 
