@@ -16,18 +16,18 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators import activities as act
 from tallyworks.operators import classifier as clf
-from tallyworks.operators import customers, influence
+from tallyworks.operators import closed_itemsets, customers, influence
 from tallyworks.operators import mining
 from tallyworks.operators import numbers as num
 from tallyworks.operators import retail as ret
-from tallyworks.operators import sketches
+from tallyworks.operators import sales, similarity, sketches
 from tallyworks.operators import tally
 from tallyworks.operators import words
 from tallyworks.plans import jobs
 from tallyworks.plans.storage import job_folder, run_folder
 from tallyworks.sources.io import read_table, table_path, write_table
 from tallyworks.sources.schemas import ACTIVITY_SCHEMA, LINES_SCHEMA, PATIENT_SCHEMA, RETAIL_SCHEMA
-from tallyworks.streaming import activity_streams, retail_streams, text_streams
+from tallyworks.streaming import activity_streams, conversation_streams, retail_streams, text_streams
 from tallyworks.streaming.common import file_stream, only
 
 RETAIL_MIN_SUPPORT = 0.02
@@ -323,6 +323,11 @@ def maximal_frequent_itemsets(spark, tables_dir):
     return mining.maximal_itemsets(retail_frequent_itemsets(spark, tables_dir))
 
 
+def country_frequent_itemsets(spark, tables_dir):
+    """Closed itemsets in at least 2% of the invoices of each country."""
+    return closed_itemsets.closed_itemsets(retail_lines(spark, tables_dir), "country", "invoice_no", "stock_code", RETAIL_MIN_SUPPORT)
+
+
 def retail_association_rules(spark, tables_dir):
     """Single-consequent rules between stock codes."""
     return mining.association_rules(invoice_baskets(spark, tables_dir), RETAIL_MIN_SUPPORT, RETAIL_MIN_CONFIDENCE)
@@ -528,6 +533,41 @@ def trending_hashtags_job(spark, tables_dir):
     return write_table(result, f"{job_folder(spark, 'trending_hashtags_job')}/result")
 
 
+def sales_subtotals_job(spark, tables_dir):
+    """Sales per country and month, with subtotals for each and in total."""
+    result = sales.sales_subtotals(_ingested(spark, tables_dir))
+    return write_table(result, f"{job_folder(spark, 'sales_subtotals_job')}/result")
+
+
+def similar_customers_job(spark, tables_dir):
+    """All pairs of customers who buy largely the same items."""
+    result = similarity.similar_customers(customers.sales_of_known_customers(_ingested(spark, tables_dir)))
+    return write_table(result, f"{job_folder(spark, 'similar_customers_job')}/result")
+
+
+def description_spelling_job(spark, tables_dir):
+    """Pairs of item descriptions within two changed characters of each other."""
+    result = similarity.description_variants(retail_lines(spark, tables_dir))
+    return write_table(result, f"{job_folder(spark, 'description_spelling_job')}/result")
+
+
+def purchase_sequences_job(spark, tables_dir):
+    """Items that many customers buy one after another, over two invoices or more."""
+    result = customers.purchase_sequences(customers.sales_of_known_customers(_ingested(spark, tables_dir)))
+    return write_table(result, f"{job_folder(spark, 'purchase_sequences_job')}/result")
+
+
+def mention_circles_job(spark, tables_dir):
+    """How many of each person's contacts are in contact with each other."""
+    result = influence.mention_circles(activities(spark, tables_dir))
+    return write_table(result, f"{job_folder(spark, 'mention_circles_job')}/result")
+
+
+def patients_imputation_job(spark, tables_dir):
+    """Patients with missing measurements filled in by the median of the training rows."""
+    return jobs.patients_imputation_job(patients(spark, tables_dir), job_folder(spark, "patients_imputation_job"))
+
+
 def classifier_tuning_job(spark, tables_dir):
     """Penalty settings of the classifier compared by five-fold cross-validation."""
     return jobs.classifier_tuning_job(patients(spark, tables_dir), job_folder(spark, "classifier_tuning_job"))
@@ -610,3 +650,19 @@ def word_count_stream(spark, tables_dir):
     source = _stream(spark, tables_dir, "product_text", LINES_SCHEMA)
     text_streams.word_count_stream(source, f"{out}/table", f"{out}/checkpoint")
     return text_streams.read_word_counts(spark, f"{out}/table")
+
+
+def mention_replies_stream(spark, tables_dir):
+    """Mentions that were answered within a day, with the first answer."""
+    out = run_folder(spark, "mention_replies_stream")
+    source = _stream(spark, tables_dir, "activities", ACTIVITY_SCHEMA)
+    conversation_streams.mention_replies_stream(source, f"{out}/table", f"{out}/checkpoint")
+    return conversation_streams.read_replies(spark, f"{out}/table")
+
+
+def account_sessions_stream(spark, tables_dir):
+    """Each account's posts in sessions with gaps of at most half an hour."""
+    out = run_folder(spark, "account_sessions_stream")
+    source = _stream(spark, tables_dir, "activities", ACTIVITY_SCHEMA)
+    conversation_streams.account_posts_stream(source, f"{out}/table", f"{out}/checkpoint")
+    return conversation_streams.read_sessions(spark, f"{out}/table")

@@ -19,15 +19,19 @@ from tallyworks.functions.formatting import format_itemset, format_pair, format_
 from tallyworks.functions.timeparse import parse_invoice_ts
 from tallyworks.operators import activities as act
 from tallyworks.operators import classifier as clf
-from tallyworks.operators import mining
+from tallyworks.operators import imputation, mining
 from tallyworks.operators import numbers as num
 from tallyworks.operators import retail as ret
 from tallyworks.operators import tally
 from tallyworks.operators import words
 from tallyworks.sources.io import (
+    profile_columns,
     read_csv,
+    read_json_in_order,
     read_numbered_lines,
     read_patients_csv,
+    read_tsv_texts,
+    with_types,
     write_csv,
     write_lines,
     write_table,
@@ -227,6 +231,35 @@ def retail_csv_export_job(retail: DataFrame, out: str) -> DataFrame:
     return read_csv(retail.sparkSession, f"{out}/export", RETAIL_SCHEMA, sep=";", multi_line=True)
 
 
+def activities_json_load_job(spark: SparkSession, path: str, out: str, view: str = "tweets") -> DataFrame:
+    """Nested JSON Lines at ``path``, with the schema found in them, written to ``activities``.
+
+    The session's SQL queries see the loaded table under the name ``view``.
+    """
+    loaded = write_table(read_json_in_order(spark, path), f"{out}/activities")
+    loaded.createOrReplaceTempView(view)
+    return loaded
+
+
+def headerless_tsv_load_job(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """What each column of tab-separated text at ``path`` holds, written to ``columns``.
+
+    The records are written to ``records``, with the types that were found.
+    """
+    texts = read_tsv_texts(spark, path)
+    columns = write_table(profile_columns(texts), f"{out}/columns")
+    write_table(with_types(texts, columns), f"{out}/records")
+    return columns
+
+
+def patients_imputation_job(patients: DataFrame, out: str) -> DataFrame:
+    """Patients with their missing measurements filled in; medians and missing values to ``medians``."""
+    medians = write_table(imputation.feature_medians(patients), f"{out}/medians")
+    usual = {row.feature: row.median for row in medians.collect()}
+    filled = imputation.filled_patients(patients, {feature: usual.get(feature) for feature in clf.PATIENT_FEATURES})
+    return write_table(filled, f"{out}/patients")
+
+
 def classifier_tuning_job(patients: DataFrame, out: str) -> DataFrame:
     """Cross-validated log-loss of each penalty setting: ``(reg, mix, scored, log_loss)``.
 

@@ -6,9 +6,11 @@ replace the folder of their own output, so that batch jobs can be run again.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from tallyworks.operators.ranking import numbered
 from tallyworks.plans.storage import Workspace
@@ -122,9 +124,22 @@ def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",", header: bo
     )
 
 
+def read_tsv_texts(spark: SparkSession, path: str) -> DataFrame:
+    """Tab-separated text without a header, as text columns ``_c0``, ``_c1``, ...; empty fields are NULL.
+
+    Quoted values may hold tabs, line breaks and doubled quotes, and keep their blanks.
+    """
+    return (
+        spark.read.options(sep="\t", header=False, multiLine=True, escape='"', nullValue="", emptyValue="")
+        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        .csv(path)
+    )
+
+
 def read_tsv_headerless(spark: SparkSession, path: str) -> DataFrame:
-    """Tab-separated text without a header; columns are named ``_c0``, ``_c1``, ..."""
-    return read_csv_inferred(spark, path, sep="\t", header=False)
+    """As :func:`read_tsv_texts`, with the types that fit all fields of each column."""
+    texts = read_tsv_texts(spark, path)
+    return with_types(texts, profile_columns(texts))
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -133,6 +148,75 @@ def read_json(spark: SparkSession, path: str, schema: StructType | None = None)
     return reader.json(path)
 
 
+def read_json_in_order(spark: SparkSession, path: str) -> DataFrame:
+    """JSON Lines whose nested schema is found in the files, with fields in the order they have there.
+
+    ISO 8601 texts become timestamps.  Fields without a value anywhere are kept, as text.
+    """
+    inferred = spark.read.option("inferTimestamp", True).json(path).schema
+    lines, nested = spark.read.text(path), dict(_structs(inferred))
+    keys = [F.first(F.json_object_keys(F.get_json_object("value", where)), ignorenulls=True) for where in nested]
+    order = dict(zip(nested, lines.agg(*[key.alias(f"k{i}") for i, key in enumerate(keys)]).first())) if nested else {}
+    return spark.read.schema(_ordered(inferred, "$", order)).json(path)
+
+
+def _structs(kind: DataType, where: str = "$") -> Iterator[tuple[str, StructType]]:
+    """Each struct in a type with its JSON path; for structs in arrays, that of the first one."""
+    if isinstance(kind, ArrayType):
+        yield from _structs(kind.elementType, f"{where}[0]")
+    elif isinstance(kind, StructType):
+        yield where, kind
+        for field in kind.fields:
+            yield from _structs(field.dataType, f"{where}['{field.name}']")
+
+
+def _ordered(kind: DataType, where: str, order: dict[str, list[str] | None]) -> DataType:
+    """``kind`` with the fields of each struct in the order that ``order`` has for its path."""
+    if isinstance(kind, ArrayType):
+        return ArrayType(_ordered(kind.elementType, f"{where}[0]", order))
+    if not isinstance(kind, StructType):
+        return kind
+    known = {name: place for place, name in enumerate(order.get(where) or [])}
+    fields = sorted(kind.fields, key=lambda field: known.get(field.name, len(known)))
+    return StructType([StructField(f.name, _ordered(f.dataType, f"{where}['{f.name}']", order)) for f in fields])
+
+
+# What a field must look like to be of a type; the first type that fits all fields of a column is its own.
+FIELD_TYPES = {
+    "int": r"\A-?[0-9]+\z",
+    "bigint": r"\A-?[0-9]+\z",
+    "double": r"\A(NaN|-?Infinity|-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?)\z",
+}
+
+
+def profile_columns(texts: DataFrame) -> DataFrame:
+    """``(column_name, type, filled, empty, distinct_values)`` of each text column.
+
+    Equal fields of a column are counted together before they are looked at.
+    """
+    fields = F.array(*[F.struct(F.lit(name).alias("column_name"), F.col(name).alias("field")) for name in texts.columns])
+    counted = texts.select(F.explode(fields).alias("f")).groupBy("f.column_name", "f.field").agg(F.count("*").alias("rows"))
+    misfits = [
+        F.count_if(F.col("field").isNotNull() & ~(F.col("field").rlike(shape) & F.col("field").try_cast(name).isNotNull())).alias(f"not_{name}")
+        for name, shape in FIELD_TYPES.items()
+    ]
+    filled = F.col("field").isNotNull()
+    columns = counted.groupBy("column_name").agg(
+        F.coalesce(F.sum(F.when(filled, F.col("rows"))), F.lit(0)).alias("filled"),
+        F.coalesce(F.sum(F.when(~filled, F.col("rows"))), F.lit(0)).alias("empty"),
+        F.count("field").alias("distinct_values"),
+        *misfits,
+    )
+    fitting = F.coalesce(*[F.when((F.col("filled") > 0) & (F.col(f"not_{name}") == 0), F.lit(name)) for name in FIELD_TYPES], F.lit("string"))
+    return columns.select("column_name", fitting.alias("type"), "filled", "empty", "distinct_values")
+
+
+def with_types(texts: DataFrame, columns: DataFrame) -> DataFrame:
+    """``texts`` with its columns cast to the types that :func:`profile_columns` found."""
+    types = {row.column_name: row.type for row in columns.select("column_name", "type").collect()}
+    return texts.select([F.col(name).cast(types.get(name, "string")).alias(name) for name in texts.columns])
+
+
 def sql_over_views(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
     """Run ``query`` with each keyword frame visible under its keyword name.
 

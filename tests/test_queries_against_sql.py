@@ -13,11 +13,13 @@ from tallyworks import catalog
 from tallyworks.operators import activities as A
 from tallyworks.operators import classifier as C
 from tallyworks.operators import customers as U
+from tallyworks.operators import imputation, influence, sales, similarity
 from tallyworks.operators import mining as M
 from tallyworks.operators import numbers as N
 from tallyworks.operators import retail as R
 from tallyworks.operators import tally as T
 from tallyworks.operators import words as W
+from tallyworks.streaming import conversation_streams as V
 
 CASES = {
     "mention_counts": (catalog.mention_counts, A.MENTION_COUNTS_SQL),
@@ -62,6 +64,10 @@ CASES = {
     "keyed_split": (catalog.keyed_split, C.KEYED_SPLIT_SQL),
     "revenue_by_country": (catalog.revenue_by_country, R.REVENUE_BY_COUNTRY_SQL),
     "monthly_sales": (catalog.monthly_sales, R.MONTHLY_SALES_SQL),
+    "description_spelling_job": (catalog.description_spelling_job, similarity.DESCRIPTION_VARIANTS_SQL),
+    "mention_circles_job": (catalog.mention_circles_job, influence.MENTION_CIRCLES_SQL),
+    "mention_replies_stream": (catalog.mention_replies_stream, V.MENTION_REPLIES_SQL),
+    "account_sessions_stream": (catalog.account_sessions_stream, V.ACCOUNT_SESSIONS_SQL),
     "word_count_job": (catalog.word_count_job, W.WORD_COUNT_SQL),
     "trending_hashtags_job": (catalog.trending_hashtags_job, A.TRENDING_HASHTAGS_SQL),
     "keyed_tally_job": (catalog.keyed_tally_job, T.KEYED_TALLY_SQL),
@@ -145,13 +151,16 @@ def test_posts_by_display_name_matches_sql(spark, tables):
     assert len(want) > 0
 
 
-# Over the views ``ingested`` and ``rules`` besides the tables.
+# Over the views ``ingested``, ``rules`` and ``split`` besides the tables.
 CUSTOMER_CASES = {
     "item_recommendations_job": (catalog.item_recommendations_job, U.ITEM_RECOMMENDATIONS_SQL),
     "next_purchase_job": (catalog.next_purchase_job, U.NEXT_PURCHASES_SQL),
     "return_matching_job": (catalog.return_matching_job, U.MATCHED_RETURNS_SQL),
     "customer_segments_job": (catalog.customer_segments_job, U.CUSTOMER_SEGMENTS_SQL),
     "customer_retention_job": (catalog.customer_retention_job, U.CUSTOMER_RETENTION_SQL),
+    "sales_subtotals_job": (catalog.sales_subtotals_job, sales.SALES_SUBTOTALS_SQL),
+    "similar_customers_job": (catalog.similar_customers_job, similarity.SIMILAR_CUSTOMERS_SQL),
+    "patients_imputation_job": (catalog.patients_imputation_job, imputation.FILLED_PATIENTS_SQL),
 }
 
 
@@ -160,6 +169,7 @@ def test_customer_jobs_match_sql(spark, tables, scratch):
     for name, df in (
         ("ingested", catalog.retail_ingest_job(spark, tables_dir)),
         ("rules", catalog.retail_association_rules(spark, tables_dir)),
+        ("split", catalog.keyed_split(spark, tables_dir)),
     ):
         df.write.parquet(os.path.join(scratch, name))
         con.sql(f"CREATE VIEW {name} AS SELECT * FROM '{scratch}/{name}/*.parquet'")

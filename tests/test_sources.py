@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks import catalog
 from tallyworks.operators import activities as A
 from tallyworks.operators.ranking import ranked_all
+from tallyworks.plans import jobs
 from tallyworks.sources import io
 from tallyworks.sources.schemas import ACTIVITY_SCHEMA, RETAIL_SCHEMA
 
@@ -38,6 +39,37 @@ def test_inferred_csv_and_headerless_tsv(spark, scratch):
     assert dict(df.dtypes)["_c2"] == "double"
 
 
+def test_columns_of_unknown_text_get_the_types_that_fit(spark):
+    texts = spark.createDataFrame(
+        [("010", "3000000000", "1e5", "NaN", "1", None, "٣"), ("-2147483648", "-1", ".5", "-Infinity", "1x", None, "3"), (None, "1", "2", "7", "2", None, "3")],
+        "a string, b string, c string, d string, e string, f string, g string",
+    )
+    found = {row.column_name: tuple(row)[1:] for row in io.profile_columns(texts).collect()}
+    assert [found[name][0] for name in "abcdefg"] == ["int", "bigint", "double", "double", "string", "string", "string"]
+    assert found["a"][1:] == (2, 1, 2) and found["f"][1:] == (0, 3, 0) and found["g"][1:] == (3, 0, 2)
+
+
+def test_json_without_a_declared_schema(spark, sf0001, scratch):
+    acts = catalog.activities(spark, sf0001)
+    path = os.path.join(scratch, "json")
+    acts.repartition(3).write.options(ignoreNullFields=False, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path)
+    loaded = jobs.activities_json_load_job(spark, path, os.path.join(scratch, "out"))
+    assert loaded.schema == ACTIVITY_SCHEMA
+    assert loaded.exceptAll(acts).count() == acts.exceptAll(loaded).count() == 0
+    assert spark.sql("SELECT count(*) FROM tweets").first()[0] == acts.count()
+
+
+def test_headerless_text_survives_as_a_table(spark, scratch):
+    rows = [("a\tb", 1, 0.5), ('say "hi"\nthere ', None, 1e300), (None, 3, None), (" x", 3, 2.0)]
+    frame = spark.createDataFrame(rows, "t string, n int, d double")
+    options = {"sep": "\t", "escape": '"', "nullValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    frame.write.options(**options).csv(os.path.join(scratch, "tsv"))
+    jobs.headerless_tsv_load_job(spark, os.path.join(scratch, "tsv"), os.path.join(scratch, "out"))
+    loaded = spark.read.parquet(os.path.join(scratch, "out", "records"))
+    assert [kind for _, kind in loaded.dtypes] == ["string", "int", "double"]
+    assert sorted(map(tuple, loaded.collect()), key=repr) == sorted(rows, key=repr)
+
+
 def test_json_round_trip_with_declared_schema(spark, sf0001, scratch):
     acts = catalog.activities(spark, sf0001)
     path = os.path.join(scratch, "acts_json")

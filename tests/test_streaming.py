@@ -13,6 +13,7 @@ from tallyworks.plans import jobs
 from tallyworks.sources import io
 from tallyworks.sources.schemas import ACTIVITY_SCHEMA, LINES_SCHEMA, RETAIL_SCHEMA
 from tallyworks.streaming import activity_streams as S
+from tallyworks.streaming import conversation_streams as CS
 from tallyworks.streaming import retail_streams as RS
 from tallyworks.streaming import text_streams as TS
 from tallyworks.streaming.common import file_stream
@@ -173,3 +174,16 @@ def test_streams_read_their_own_table_only(spark, sf0001, scratch):
     for tables_dir, rows in ((f"{scratch}/folder", 50), (f"{scratch}/file", one)):
         counts = {r["word"]: r["occurrences"] for r in catalog.word_count_stream(spark, tables_dir).collect()}
         assert counts["made"] == rows
+
+
+def test_replies_and_sessions_survive_restarts_and_any_order(spark, sf001, scratch):
+    acts = catalog.activities(spark, sf001).orderBy(F.xxhash64("id"))
+    for name, start, read in (
+        ("replies", CS.mention_replies_stream, CS.read_replies),
+        ("sessions", CS.account_posts_stream, CS.read_sessions),
+    ):
+        folder = os.path.join(scratch, name)
+        _run_in_two_stops(spark, folder, acts, ACTIVITY_SCHEMA, lambda s: start(s, f"{folder}/t", f"{folder}/ck"), redeliver=acts.limit(300))
+        start(file_stream(spark, catalog.only(catalog.table_path(sf001, "activities")), ACTIVITY_SCHEMA), f"{folder}/once", f"{folder}/ck-once")
+        got, want = read(spark, f"{folder}/t"), read(spark, f"{folder}/once")
+        assert want.count() > 0 and got.exceptAll(want).count() == want.exceptAll(got).count() == 0
