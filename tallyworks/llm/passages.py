@@ -7,7 +7,8 @@ first copy of a passage stays.  The steps:
 1. Neighbouring windows that share an anchor, the smallest hash of any ``ANCHOR`` words inside,
    form a segment.  Equal windows have equal anchors, so they meet in the segments of one anchor.
 2. Segments whose anchor occurs once have nothing in common with others and are left out.
-   Of identical segments only the first goes on.
+   Of identical segments only the first goes on; a task settles those among its own texts before
+   anything is shuffled, so a passage of a third of all texts doesn't end up in one place.
 3. The segments of an anchor are brought together in one shard.  Each shard builds a compressed
    FM-index (:mod:`tallyworks.llm.word_index`) and streams its texts through it.  The matches that reach
    ``WINDOW`` words tell where each window starts first.
@@ -50,7 +51,7 @@ PLACE_BITS = np.uint64(24)
 PLACE_MASK = np.uint64((1 << 24) - 1)
 
 ROW = ["id", "key"]
-SEGMENT = "start int, windows int, at int, size int, anchor long, content long"
+SEGMENT = "start int, windows int, at int, size int, anchor long, content long, settled boolean"
 STRETCH = "`from` int, `to` int, first struct<id: long, key: int, start: int>"
 
 
@@ -136,6 +137,22 @@ def find_segments(texts: list[bytes]) -> pd.DataFrame:
     )
 
 
+def settle(segments: pd.DataFrame) -> pd.DataFrame:
+    """Marks segments that follow an identical one among these; what becomes of them is known already.
+
+    They get a hash of their own as anchor, which spreads them over tasks.
+    """
+    place, kind = [*ROW, "start"], ["anchor", "content"]
+    copies = segments[segments.duplicated(kind, keep=False)].sort_values(place)
+    firsts = copies.groupby(kind, sort=False)[place].transform("first")
+    later = copies.index[(copies[place] != firsts).any(axis=1)]
+    segments["settled"] = False
+    segments.loc[later, "settled"] = True
+    own = segments.loc[later, "content"].to_numpy() + segments.loc[later, "id"].to_numpy() + later.to_numpy()
+    segments.loc[later, "anchor"] = mixed(own.view(np.uint64)).view(np.int64)
+    return segments
+
+
 def _find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     def found(held: list[tuple[int, int, bytes]]) -> Iterator[pd.DataFrame]:
         segments = find_segments([text for *_, text in held])
@@ -144,7 +161,7 @@ def _find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             ids, keys = np.array([i for i, *_ in held]), np.array([k for _, k, _ in held], np.int32)
             segments.insert(0, "id", ids[numbers])
             segments.insert(1, "key", keys[numbers])
-            yield segments
+            yield settle(segments)
 
     for batch in batches:
         held, size = [], 0
@@ -179,39 +196,41 @@ def matched_stretches(rows: pd.DataFrame) -> pd.DataFrame:
     shift = found.start - found["from"]
     new = (found.row.diff() != 0) | (found.other.diff() != 0) | (shift.diff() != 0) | (found["from"].diff() != 1)
     edges = np.flatnonzero(new)
-    stretch, last = found.iloc[edges], np.append(edges[1:], len(found)) - 1
+    stretch, last = found.iloc[edges], np.append(edges[1:], len(found))[: len(edges)] - 1
     first = rows.iloc[stretch.other]
     out = rows[["anchor", "content"]].iloc[stretch.row].reset_index(drop=True)
     out["from"], out["to"] = stretch["from"].to_numpy(np.int32), found["from"].to_numpy(np.int32)[last]
     starts = first.start.to_numpy() + stretch.start.to_numpy()
-    out["first"] = [{"id": i, "key": k, "start": s} for i, k, s in zip(first.id.tolist(), first.key.tolist(), starts.tolist())]
-    return out
+    places = [{"id": i, "key": k, "start": s} for i, k, s in zip(first.id.tolist(), first.key.tolist(), starts.tolist())]
+    return out.assign(first=pd.Series(places, dtype=object))
 
 
 def _search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Indexes the segments of one partition, which come anchor by anchor, in shards."""
-    held, words, last = [], 0, None
+    """Indexes the segments of one partition, which come anchor by anchor, in shards of whole anchors."""
+    rows = pd.DataFrame()
     for batch in batches:
-        for anchor, group in batch.groupby("anchor", sort=False):
-            if anchor != last and words >= SHARD_WORDS:
-                yield matched_stretches(pd.concat(held, ignore_index=True))
-                held, words = [], 0
-            held.append(group)
-            words, last = words + int(group.windows.sum()) + WINDOW * len(group), anchor
-    if held:
-        yield matched_stretches(pd.concat(held, ignore_index=True))
+        rows = pd.concat([rows, batch], ignore_index=True)
+        if rows.windows.sum() + WINDOW * len(rows) >= SHARD_WORDS:
+            cut = int((rows.anchor == rows.anchor.iloc[-1]).argmax())
+            if cut:
+                yield matched_stretches(rows.iloc[:cut])
+                rows = rows.iloc[cut:]
+    if len(rows):
+        yield matched_stretches(rows.reset_index(drop=True))
 
 
 def _hash_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for row in batch.itertuples(index=False):
-            hashes = hashed_words(row.text)[2]
-            windows = np.arange(row.windows)
-            a, b = neighbours(hashes, WINDOW), neighbours(mixed(~hashes), WINDOW)
-            yield pd.DataFrame(
-                {"anchor": row.anchor, "content": row.content, "id": row.id, "key": row.key, "start": row.start + windows,
-                 "from": windows, "a": a.view(np.int64), "b": b.view(np.int64)}
-            )
+    """Every window of the segments by its hash."""
+    for rows in batches:
+        starts, _, hashes = hashed_words(b"\n".join(rows.text))
+        bounds = np.searchsorted(starts, np.cumsum([0] + [len(text) + 1 for text in rows.text])[:-1])
+        windows = rows.windows.to_numpy()
+        place = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
+        found = rows[["anchor", "content", *ROW, "start"]].loc[np.repeat(rows.index, windows)].reset_index(drop=True)
+        found["start"] += place
+        at = np.repeat(bounds, windows) + place
+        a, b = neighbours(hashes, WINDOW)[at], neighbours(mixed(~hashes), WINDOW)[at]
+        yield found.assign(**{"from": place, "a": a.view(np.int64), "b": b.view(np.int64)})
 
 
 def matches(texts: DataFrame, tables: Workspace) -> DataFrame:
@@ -224,12 +243,12 @@ def matches(texts: DataFrame, tables: Workspace) -> DataFrame:
             "copies": F.count("*").over(same_content),
             "total": F.count("*").over(same_anchor),
         }
-    ).where("total > 1")
+    ).where("total > 1 or settled")
     words = F.sum(F.when(F.col("copy") == 1, F.col("windows") + WINDOW)).over(same_anchor)
     cuts = tables.keep(cuts.withColumn("hot", words > SHARD_WORDS).drop("total"), "segments")
 
     wanted = F.struct("start", "windows", "at", "size", "anchor", "content", "copies", "hot")
-    by_text = cuts.where("copy = 1").groupBy(ROW).agg(F.collect_list(wanted).alias("segments"))
+    by_text = cuts.where("copy = 1 and not settled").groupBy(ROW).agg(F.collect_list(wanted).alias("segments"))
     pieces = by_text.join(texts, ROW).select(*ROW, F.inline("segments"), "text")
     piece = F.expr("substring(text, at + 1, size)").alias("text")
     pieces = tables.keep(pieces.select(*ROW, "start", "windows", "anchor", "content", "copies", "hot", piece), "pieces", ["hot"])
@@ -244,8 +263,11 @@ def matches(texts: DataFrame, tables: Workspace) -> DataFrame:
 
     stretches = tables.keep(found.unionByName(counted), "stretches")
     place = F.struct("id", "key", (F.col("start") + F.col("from")).alias("start"))
-    told = cuts.join(stretches, ["anchor", "content"]).where(place > F.col("first"))
-    return told.select(*ROW, (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to") + WINDOW).alias("end"))
+    told = cuts.where("not settled").join(stretches, ["anchor", "content"]).where(place > F.col("first"))
+    whole = cuts.where("settled").withColumns({"from": F.lit(0), "to": F.col("windows") - 1})
+    return told.select(*ROW, "start", "from", "to").unionByName(whole.select(*ROW, "start", "from", "to")).select(
+        *ROW, (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to") + WINDOW).alias("end")
+    )
 
 
 def without(text: bytes, marked: list[tuple[int, int]]) -> tuple[int, int, bytes]:

@@ -70,3 +70,10 @@ def test_repeated_rows_and_empty_tables(make_docs):
     alone = make_docs([(1, text), (1, text)])
     assert [row.n_removed for row in passages.remove_told_passages(alone).collect()] == [0, 0]
     assert passages.remove_told_passages(rows.limit(0)).count() == 0
+
+
+def test_common_anchors_of_different_passages_remove_nothing(make_docs):
+    # Each text has the same 15 words, but no window that another one has.
+    common = [f"same{k}" for k in range(15)]
+    rows = make_docs([(i, " ".join([*(f"{i}-{k}" for k in range(4)), *common, *(f"{k}-{i}" for k in range(4))])) for i in range(40)])
+    assert {row.n_removed for row in passages.remove_told_passages(rows).collect()} == {0}
