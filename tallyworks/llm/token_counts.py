@@ -2,10 +2,10 @@
 
 Texts are cut into chunks at single spaces, which no pre-token crosses, so a chunk has as
 many tokens in one text as in another.  The first tier is a compact table with the lengths
-of the corpus's frequent chunks, broadcast to all workers; chunks that it lacks are encoded
-once and remembered in a cache of each Python worker.  Pre-tokens are never shuffled: to
-find the frequent chunks, each task counts its own and sends on a bounded number.  Which
-chunks are in the table affects the speed alone.
+of frequent chunks, broadcast to all workers; chunks that it lacks are encoded once and
+remembered in a cache of each Python worker.  Nothing is shuffled: the frequent chunks are those
+of about ``SAMPLE_DOCUMENTS`` texts.  Which chunks are in the table affects the speed alone.
+Both tiers hold short chunks only, so their size is bounded for scripts without spaces too.
 
 NULL and empty texts have zero tokens.  Repeated rows are counted alike.
 """
@@ -26,11 +26,13 @@ from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
 MAX_TOKENS = 1024
-# Entries of the broadcast table, and chunks that a task proposes for it.
+# Texts that fill the broadcast table, the chunks taken from each, and the entries of the table.
+SAMPLE_DOCUMENTS = 1_000
+SAMPLE_CHUNKS = 500
 FREQUENT_CHUNKS = 50_000
-PROPOSED_CHUNKS = 10_000
-# Chunks that a task counts, or that a worker remembers, at a time.
+# Chunks that a worker remembers, and their greatest length; together they take less than 100 MB.
 HELD_CHUNKS = 400_000
+LONGEST_HELD = 24
 
 # A space with white space beside it may belong to a longer pre-token.
 WIDE_GAP = re.compile(r"\s | \s")
@@ -55,7 +57,7 @@ class ChunkLengths(dict):
 
     def __missing__(self, chunk: str) -> int:
         length = self.encoded(" " + chunk)
-        if len(self) < self.limit:
+        if len(chunk) <= LONGEST_HELD and len(self) < self.limit:
             self[chunk] = length
         return length
 
@@ -71,21 +73,22 @@ def _worker_lengths(path: str, table: Broadcast) -> ChunkLengths:
 
 
 def _propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A task's most frequent chunks; the rarest are forgotten whenever too many are held."""
-    counts: Counter[str] = Counter()
+    """The most frequent short chunks of each text."""
     for batch in batches:
+        rows = []
         for text in batch.text:
-            counts.update(chunks(text)[1:])
-            if len(counts) > HELD_CHUNKS:
-                counts = Counter(dict(counts.most_common(HELD_CHUNKS // 4)))
-    yield pd.DataFrame(counts.most_common(PROPOSED_CHUNKS), columns=["chunk", "n"])
+            rows += Counter(c for c in chunks(text)[1:] if len(c) <= LONGEST_HELD).most_common(SAMPLE_CHUNKS)
+        yield pd.DataFrame(rows, columns=["chunk", "n"])
 
 
 def frequent_chunks(docs: DataFrame) -> list[str]:
-    """The most frequent chunks of all texts, at most ``FREQUENT_CHUNKS``."""
+    """The most frequent chunks of a sample of texts, at most ``FREQUENT_CHUNKS``."""
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
-    counted = texts.mapInPandas(_propose, "chunk string, n long").groupBy("chunk").agg(F.sum("n").alias("n"))
-    return [row.chunk for row in counted.orderBy(F.desc("n"), "chunk").limit(FREQUENT_CHUNKS).collect()]
+    sample = texts.sample(min(1.0, SAMPLE_DOCUMENTS / max(docs.count(), 1)), seed=7)
+    counts: Counter[str] = Counter()
+    for chunk, n in sample.mapInPandas(_propose, "chunk string, n long").collect():
+        counts[chunk] += n
+    return [chunk for chunk, _ in counts.most_common(FREQUENT_CHUNKS)]
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, max_tokens: int = MAX_TOKENS) -> DataFrame:

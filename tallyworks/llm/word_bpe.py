@@ -20,8 +20,10 @@ from tokenizers import Tokenizer
 # Marks the end of a word inside the byte-pair encoder; pieces that hold it take the slow path.
 WORD_END = "\0"
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-# Pieces kept per worker; later ones are encoded each time they occur.
+# Pieces kept per worker, and their greatest length in bytes; all others are encoded each time
+# they occur.  A full cache takes less than 100 MB, also for scripts written without spaces.
 CACHED_PIECES = 300_000
+LONGEST_CACHED = 40
 
 
 def byte_characters() -> dict[str, int]:
@@ -62,7 +64,7 @@ class WordBpe(dict):
 
     def __missing__(self, piece: bytes) -> bytes:
         packed = array("H", self._ids(piece.decode("utf-8", "replace"))).tobytes()
-        if len(self) < CACHED_PIECES:
+        if len(piece) <= LONGEST_CACHED and len(self) < CACHED_PIECES:
             self[piece] = packed
         return packed
 

@@ -69,6 +69,21 @@ def test_token_counts_equal_those_of_the_library(make_docs, odd_rows, vocabulary
     assert token_counts.count_tokens(docs.limit(0), path).count() == 0
 
 
+def test_text_without_spaces_fills_no_cache(vocabulary):
+    """Made-up sentences of Chinese characters, a thousand bytes each."""
+    rng = random.Random(5)
+    sentences = ["".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(330)) for _ in range(200)]
+    text = "short words " + " ".join(sentences)
+    path = vocabulary("word_bpe_49k.json")
+    pieces = word_bpe.WordBpe(path)
+    assert pieces.encode(text.encode()).tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert set(pieces) == {b"short", b"words"}
+    path = vocabulary("byte_bpe_50k.json")
+    lengths = token_counts.ChunkLengths(path, {})
+    assert lengths.count(text) == len(Tokenizer.from_file(path).encode(text, add_special_tokens=False))
+    assert set(lengths) == {"words"}
+
+
 def test_common_lines_stay_in_the_last_document_only(make_docs, odd_rows):
     rng = random.Random(4)
     lines = [f"{w} is a line of some length {w}" for w in ("Éa", "b", "C", "d", "e")] + ["short", "", "  "]
