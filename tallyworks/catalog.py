@@ -585,7 +585,7 @@ def hashtag_counts_stream(spark, tables_dir):
     out = run_folder(spark, "hashtag_counts_stream")
     source = _stream(spark, tables_dir, "activities", ACTIVITY_SCHEMA)
     activity_streams.hashtag_counts_stream(source, f"{out}/table", f"{out}/checkpoint")
-    return activity_streams.read_running_counts(spark, f"{out}/table", "tag")
+    return activity_streams.read_hashtag_counts(spark, f"{out}/table")
 
 
 def mention_counts_stream(spark, tables_dir):
@@ -593,14 +593,18 @@ def mention_counts_stream(spark, tables_dir):
     out = run_folder(spark, "mention_counts_stream")
     source = _stream(spark, tables_dir, "activities", ACTIVITY_SCHEMA)
     activity_streams.mention_counts_stream(source, f"{out}/table", f"{out}/checkpoint")
-    return activity_streams.read_running_counts(spark, f"{out}/table", "user_name")
+    return activity_streams.read_mention_counts(spark, f"{out}/table")
 
 
 def hourly_hashtag_counts_stream(spark, tables_dir):
-    """Hashtag counts per UTC hour from the stream, late activities included."""
+    """Hashtag counts per UTC hour from the stream, late activities included.
+
+    Hours that can no longer change also go to a table of their own.
+    """
     out = run_folder(spark, "hourly_hashtag_counts_stream")
     source = _stream(spark, tables_dir, "activities", ACTIVITY_SCHEMA)
-    activity_streams.hourly_hashtag_counts_stream(source, f"{out}/table", f"{out}/checkpoint", final=f"{out}/final")
+    activity_streams.hourly_hashtag_counts_stream(source, f"{out}/table", f"{out}/checkpoint")
+    activity_streams.final_hashtag_hours_stream(source, f"{out}/final", f"{out}/final-checkpoint")
     return activity_streams.read_hourly_counts(spark, f"{out}/table")
 
 

@@ -278,15 +278,3 @@ def is_committed(spark: SparkSession, path: str) -> bool:
         if "PATH_NOT_FOUND" in str(err):
             return False
         raise
-
-
-def commit_once(df: DataFrame, path: str) -> None:
-    """Write ``df`` as parquet into ``path`` unless an earlier attempt already committed it.
-
-    Streaming batches are replayed with the same input after a restart, so a finished
-    earlier attempt holds exactly these rows; nothing is ever deleted.  Leftovers of an
-    attempt that failed before committing are only Spark's own temporary files, which
-    readers ignore and the next commit clears.
-    """
-    if not is_committed(df.sparkSession, path):
-        df.write.mode("append").parquet(path)

@@ -9,26 +9,18 @@ All of them first drop redelivered copies with a streaming ``dropDuplicates``.
   delay) the dedup is watermarked on ``postedTime``: copies are equal in every column,
   so ``(id, postedTime)`` identifies an activity and its state expires once the
   watermark passes -- bounded state, at the price of trusting the delay bound.
+
+The running values live in the state of a streaming aggregation; the output tables hold
+each value that changed, and their readers take the latest one.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tallyworks.operators.activities import hashtag_texts, mention_names
-from tallyworks.sources.io import commit_once
-from tallyworks.streaming.common import (
-    ACTIVITY_LATENESS,
-    MergeTable,
-    prefer_rocksdb_state,
-    state_partitions,
-    read_parts,
-    run_until_caught_up,
-)
+from tallyworks.operators.activities import hashtag_counts, hashtag_texts, mention_counts
+from tallyworks.streaming.common import ACTIVITY_LATENESS, append_rows, read_latest, upsert_running_values
 
 
 def deduplicated(stream: DataFrame, lateness: str | None = None) -> DataFrame:
@@ -42,244 +34,83 @@ def deduplicated(stream: DataFrame, lateness: str | None = None) -> DataFrame:
     return stream.withWatermark("postedTime", lateness).dropDuplicates(["id", "postedTime"])
 
 
-def _start(df: DataFrame, checkpoint: str, write_batch, mode: str = "append"):
-    prefer_rocksdb_state(df.sparkSession)
-    with state_partitions(df.sparkSession):
-        return (
-            df.writeStream.outputMode(mode)
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(write_batch)
-            .trigger(availableNow=True)
-            .start()
-        )
-
-
 # --- running counts --------------------------------------------------------------------
 
-COUNT_PART = T.StructType([T.StructField("key", T.StringType()), T.StructField("occurrences", T.LongType())])
-
-
-def _sum_counts(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("key").agg(F.sum("occurrences").alias("occurrences"))
-
-
-def count_table(table: str, snapshot_every: int = 50) -> MergeTable:
-    """A running ``(key, occurrences)`` table merged by summing."""
-    return MergeTable(table, COUNT_PART, _sum_counts, snapshot_every)
-
-
-def _counts(df: DataFrame, key: str) -> DataFrame:
-    return df.groupBy(F.col(key).alias("key")).agg(F.count("*").alias("occurrences"))
+def hashtag_counts_stream(stream: DataFrame, table: str, checkpoint: str, lateness: str | None = None) -> None:
+    """Running hashtag use counts over distinct activities."""
+    slim = deduplicated(stream.select("id", "postedTime", "twitter_entities"), lateness)
+    upsert_running_values(hashtag_counts(slim), table, checkpoint)
 
 
-def hashtag_counts_stream(stream: DataFrame, table: str, checkpoint: str, lateness: str | None = None,
-                          snapshot_every: int = 50) -> None:
-    """Running hashtag use counts over distinct activities, committed per batch."""
-    slim = deduplicated(stream.select("id", "postedTime", "twitter_entities"), lateness)
-    writer = count_table(table, snapshot_every).writer(lambda b: _counts(hashtag_texts(b), "tag"))
-    run_until_caught_up(_start(slim, checkpoint, writer))
+def read_hashtag_counts(spark: SparkSession, table: str) -> DataFrame:
+    """``(tag, occurrences)`` so far."""
+    return read_latest(spark, table, "tag")
 
 
-def mention_counts_stream(stream: DataFrame, table: str, checkpoint: str, lateness: str | None = None,
-                          snapshot_every: int = 50) -> None:
+def mention_counts_stream(stream: DataFrame, table: str, checkpoint: str, lateness: str | None = None) -> None:
     """Running mention counts (shared objects only) over distinct activities."""
     slim = deduplicated(stream.select("id", "postedTime", "object"), lateness)
-    writer = count_table(table, snapshot_every).writer(lambda b: _counts(mention_names(b), "user_name"))
-    run_until_caught_up(_start(slim, checkpoint, writer))
+    upsert_running_values(mention_counts(slim), table, checkpoint)
 
 
-def read_running_counts(spark: SparkSession, table: str, key: str) -> DataFrame:
-    """The merged running counts: ``(key, occurrences)``."""
-    return count_table(table).read(spark).withColumnRenamed("key", key)
+def read_mention_counts(spark: SparkSession, table: str) -> DataFrame:
+    """``(user_name, occurrences)`` so far."""
+    return read_latest(spark, table, "user_name")
 
 
 # --- hourly counts ---------------------------------------------------------------------
 
-HOURLY_PART = T.StructType(
-    [
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("tag", T.StringType()),
-        T.StructField("occurrences", T.LongType()),
-        T.StructField("as_of", T.LongType()),
-    ]
-)
-
-
-FINAL_PART = T.StructType([*HOURLY_PART.fields[:3], T.StructField("batch", T.LongType())])
-
-
-def _latest_hourly(parts: DataFrame) -> DataFrame:
-    """Per (hour, tag) the count committed by the newest batch."""
-    latest = parts.groupBy("window_start", "tag").agg(F.max(F.struct("as_of", "occurrences")).alias("l"))
-    return latest.select("window_start", "tag", "l.occurrences", "l.as_of")
-
-
-def hourly_table(table: str, snapshot_every: int = 50) -> MergeTable:
-    """Hourly counts where the newest committed count of an (hour, tag) wins."""
-    return MergeTable(table, HOURLY_PART, _latest_hourly, snapshot_every)
-
-
-def hourly_hashtag_counts_stream(stream: DataFrame, table: str, checkpoint: str,
-                                 lateness: str = ACTIVITY_LATENESS, final: str | None = None,
-                                 snapshot_every: int = 50) -> None:
-    """Hashtag counts per UTC hour of posting, late activities counted in their own hour.
-
-    A watermarked streaming aggregation keeps one running count per (hour, tag) in the
-    state store and drops an hour's state once the watermark has passed its end, so
-    state stays bounded.  Update mode commits, per batch, the current count of every
-    hour that changed into ``table``; the newest committed count of an hour is its
-    count so far.  With ``final``, each batch also publishes there, exactly once, the
-    hours that can no longer change (see :class:`FinalHours`).
-    """
-    uses = hashtag_texts(
-        deduplicated(stream.select("id", "postedTime", "twitter_entities"), lateness), keep=["postedTime"]
-    )
-    hourly = (
-        uses.groupBy(F.window("postedTime", "1 hour").alias("w"), "tag")
-        .agg(F.count("*").alias("occurrences"))
-        .select(F.col("w.start").alias("window_start"), "tag", "occurrences")
-    )
-    merged = hourly_table(table, snapshot_every)
-
-    publisher = FinalHours(merged, final, lateness) if final is not None else None
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        written = merged.commit(batch.withColumn("as_of", F.lit(batch_id).cast("bigint")), batch_id)
-        if publisher is not None:
-            publisher.publish(written, batch_id)
-
-    run_until_caught_up(_start(hourly, checkpoint, write, mode="update"))
-
+def _hourly(stream: DataFrame, lateness: str) -> DataFrame:
+    """``(window_start, tag, occurrences)``; an hour's state goes once the watermark has passed its end."""
+    slim = deduplicated(stream.select("id", "postedTime", "twitter_entities"), lateness)
+    uses = hashtag_texts(slim, keep=["postedTime"])
+    counts = uses.groupBy(F.window("postedTime", "1 hour").alias("w"), "tag").agg(F.count("*").alias("occurrences"))
+    return counts.select(F.col("w.start").alias("window_start"), "tag", "occurrences")
 
-class FinalHours:
-    """Publishes each hour once, as soon as no later activity can change it.
 
-    Every committed batch holds the hour of its newest activity, so the newest committed
-    hour start minus ``lateness`` is at most the stream's event-time watermark.  An hour
-    ending at or before that estimate can receive no more rows (later ones are dropped
-    as late), so its latest count is final.  The newest hour and the last published one are
-    carried from batch to batch; after a restart they are looked up once.  A batch reads
-    only the hours between them.
-    """
-
-    def __init__(self, merged: MergeTable, final: str, lateness: str):
-        self.merged, self.final, self.lateness = merged, final, F.expr(f"INTERVAL {lateness}")
-        self.newest: datetime | None = None
-        self.published: datetime | None = None
-        self.started = False
-
-    def publish(self, written: DataFrame, batch_id: int) -> None:
-        """Write to ``final/batch=<id>`` the hours that became final with this batch."""
-        spark, hour = written.sparkSession, F.col("window_start")
-        if not self.started:
-            earlier = read_parts(spark, self.final, FINAL_PART).where(F.col("batch") < batch_id)
-            self.published = earlier.agg(F.max(hour)).first()[0]
-            self.newest = self.merged.rows(spark, before=batch_id).agg(F.max(hour)).first()[0]
-            self.started = True
-        newest = written.agg(F.max(hour)).first()[0]
-        self.newest = max(filter(None, (self.newest, newest)), default=None)
-        if self.newest is None:
-            return
-        closed = hour + F.expr("INTERVAL 1 HOUR") <= F.lit(self.newest) - self.lateness
-        if self.published is not None:
-            closed &= hour > F.lit(self.published)
-        hours = self.merged.merge(self.merged.rows(spark).where(closed))
-        folder = f"{self.final}/batch={batch_id}"
-        commit_once(hours.select("window_start", "tag", "occurrences"), folder)
-        last = spark.read.schema(HOURLY_PART).parquet(folder).agg(F.max(hour)).first()[0]
-        self.published = last or self.published
+def hourly_hashtag_counts_stream(stream: DataFrame, table: str, checkpoint: str, lateness: str = ACTIVITY_LATENESS) -> None:
+    """Running hashtag counts per UTC hour of posting, late activities counted in their own hour."""
+    upsert_running_values(_hourly(stream, lateness), table, checkpoint)
 
 
 def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The newest committed count of each (hour, tag): ``(window_start, tag, occurrences)``."""
-    return hourly_table(table).read(spark).select("window_start", "tag", "occurrences")
+    """``(window_start, tag, occurrences)`` so far, hours that may still change included."""
+    return read_latest(spark, table, "window_start", "tag")
 
 
-def read_final_hours(spark: SparkSession, final: str) -> DataFrame:
-    """Hours published as final: ``(window_start, tag, occurrences)``, each hour once."""
-    return read_parts(spark, final, FINAL_PART).select("window_start", "tag", "occurrences")
+def final_hashtag_hours_stream(stream: DataFrame, table: str, checkpoint: str, lateness: str = ACTIVITY_LATENESS) -> None:
+    """Append the counts of each hour to ``table`` once, as soon as no activity can change them any more."""
+    append_rows(_hourly(stream, lateness), table, checkpoint)
 
 
 # --- account upserts -------------------------------------------------------------------
 
-ACCOUNT_PART = T.StructType(
-    [
-        T.StructField("actor_id", T.StringType()),
-        T.StructField("posts", T.LongType()),
-        T.StructField("first_seen", T.TimestampType()),
-        T.StructField("last_seen", T.TimestampType()),
-        T.StructField(
-            "named",
-            T.StructType(
-                [
-                    T.StructField("postedTime", T.TimestampType()),
-                    T.StructField("id", T.StringType()),
-                    T.StructField("displayName", T.StringType()),
-                ]
-            ),
-        ),
-    ]
-)
-
-
-def _merge_accounts(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("actor_id").agg(
-        F.sum("posts").alias("posts"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.max("named").alias("named"),
+def account_activity_upsert(stream: DataFrame, table: str, checkpoint: str, lateness: str | None = None) -> None:
+    """Upsert per-account summaries: posts, first/last posting time, latest display name."""
+    posts = deduplicated(stream.select("id", "postedTime", "actor"), lateness)
+    named = F.when(
+        F.col("actor.displayName").isNotNull(), F.struct("postedTime", "id", F.col("actor.displayName").alias("name"))
     )
-
-
-def _account_partial(batch: DataFrame) -> DataFrame:
-    rows = batch.select(
-        F.col("actor.id").alias("actor_id"),
-        "postedTime",
-        F.when(
-            F.col("actor.displayName").isNotNull(),
-            F.struct("postedTime", "id", F.col("actor.displayName").alias("displayName")),
-        ).alias("named"),
-    ).where(F.col("actor_id").isNotNull())
-    return rows.groupBy("actor_id").agg(
-        F.count("*").alias("posts"),
-        F.min("postedTime").alias("first_seen"),
-        F.max("postedTime").alias("last_seen"),
-        F.max("named").alias("named"),
+    accounts = (
+        posts.where(F.col("actor.id").isNotNull())
+        .groupBy(F.col("actor.id").alias("actor_id"))
+        .agg(
+            F.count("*").alias("posts"),
+            F.min("postedTime").alias("first_seen"),
+            F.max("postedTime").alias("last_seen"),
+            F.max(named).getField("name").alias("display_name"),
+        )
     )
-
-
-def account_table(table: str, snapshot_every: int = 50) -> MergeTable:
-    """Per-account summaries merged by sum, min, max and the latest named post."""
-    return MergeTable(table, ACCOUNT_PART, _merge_accounts, snapshot_every)
-
-
-def account_activity_upsert(stream: DataFrame, table: str, checkpoint: str, lateness: str | None = None,
-                            snapshot_every: int = 50) -> None:
-    """Upsert per-account summaries: posts, first/last posting time, latest display name."""
-    slim = deduplicated(stream.select("id", "postedTime", "actor"), lateness)
-    run_until_caught_up(_start(slim, checkpoint, account_table(table, snapshot_every).writer(_account_partial)))
+    upsert_running_values(accounts, table, checkpoint)
 
 
 def read_account_table(spark: SparkSession, table: str) -> DataFrame:
     """``(actor_id, posts, first_seen, last_seen, display_name)``, one row per account."""
-    merged = account_table(table).read(spark)
-    return merged.select(
-        "actor_id", "posts", "first_seen", "last_seen", F.col("named.displayName").alias("display_name")
-    )
+    return read_latest(spark, table, "actor_id")
 
 
 # --- exactly-once dedup ----------------------------------------------------------------
 
 def activity_dedupe_stream(stream: DataFrame, table: str, checkpoint: str, lateness: str | None = None) -> None:
-    """Append each distinct activity to ``table`` exactly once (file sink + commit log)."""
-    prefer_rocksdb_state(stream.sparkSession)
-    with state_partitions(stream.sparkSession):
-        query = (
-            deduplicated(stream, lateness)
-            .writeStream.format("parquet")
-            .outputMode("append")
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start(table)
-        )
-    run_until_caught_up(query)
+    """Append each distinct activity to ``table`` exactly once."""
+    append_rows(deduplicated(stream, lateness), table, checkpoint)

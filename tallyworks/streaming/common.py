@@ -1,20 +1,16 @@
-"""Shared pieces of the streaming jobs: sources, triggers and merge-table parts."""
+"""Shared pieces of the streaming jobs: sources, triggers and tables of running values."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallyworks.sources.io import commit_once
-
 # How far behind the newest posting time an activity may still arrive.  Deliveries
 # are promised at most six hours late; one extra hour keeps boundary cases inside.
 ACTIVITY_LATENESS = "7 hours"
@@ -83,69 +79,55 @@ def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def read_parts(spark: SparkSession, table: str, schema: StructType, recursive: bool = False) -> DataFrame:
-    """All committed parts of a merge table (empty with ``schema`` when none exist)."""
-    try:
-        return spark.read.schema(schema).option("recursiveFileLookup", recursive).parquet(table)
-    except Exception as err:  # no part committed yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-
-
-@dataclass
-class MergeTable:
-    """A keyed table kept current by micro-batches, without a table format.
-
-    Every batch commits its partial aggregate as a delta.  Once ``snapshot_every`` batches
-    have passed, a batch commits the whole merged table instead, and a small log notes it;
-    later deltas lie beside that snapshot (``since=<snapshot's batch>/batch=<id>``).  A reader
-    looks up the newest snapshot and opens that one folder, so reads stay bounded
-    however long the stream runs.  ``merge`` combines rows of the part schema into one
-    row per key with the same schema (sum, min, max, set union), so the result does
-    not depend on how rows were split into batches.  A replayed batch finds its folder
-    already committed and writes nothing, which makes every commit idempotent.
+def run_batches(df: DataFrame, checkpoint: str, write_batch: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+    """Hand every batch that is available to ``write_batch``, and stop when the stream is caught up."""
+    prefer_rocksdb_state(df.sparkSession)
+    with state_partitions(df.sparkSession):
+        query = (
+            df.writeStream.outputMode(mode)
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(write_batch)
+            .trigger(availableNow=True)
+            .start()
+        )
+    run_until_caught_up(query)
+
+
+def append_rows(df: DataFrame, table: str, checkpoint: str) -> None:
+    """Append what the stream brings to ``table``, each row exactly once, also after a restart."""
+    prefer_rocksdb_state(df.sparkSession)
+    with state_partitions(df.sparkSession):
+        query = (
+            df.writeStream.format("parquet")
+            .outputMode("append")
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start(table)
+        )
+    run_until_caught_up(query)
+
+
+def upsert_running_values(running: DataFrame, table: str, checkpoint: str) -> None:
+    """Keep ``table`` current with a streaming aggregation, whose state holds the value of each key.
+
+    Every batch appends the whole new value of the keys that it changed, with the batch's number;
+    :func:`read_latest` takes the newest row of each key.  A batch that is run again after a crash
+    appends equal rows, so nothing is lost or counted twice.  ``table`` and ``checkpoint``
+    belong together: a new checkpoint needs a new table.
     """
+    spark = running.sparkSession
+    # An empty part, so that the table can be read before the first batch has ended.
+    spark.createDataFrame([], running.schema.add("batch", "long")).write.mode("ignore").parquet(table)
+
+    def append(changed: DataFrame, batch_id: int) -> None:
+        changed.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(table)
+
+    run_batches(running, checkpoint, append, mode="update")
+
 
-    path: str
-    schema: StructType
-    merge: Callable[[DataFrame], DataFrame]
-    snapshot_every: int = 50
-
-    def newest_snapshot(self, spark: SparkSession, before: int | None = None) -> int:
-        """The batch of the newest snapshot (of batches < ``before``); 0 before the first."""
-        schema = T.StructType([T.StructField("snapshot", T.LongType())])
-        log = read_parts(spark, f"{self.path}/snapshots", schema, recursive=True)
-        if before is not None:
-            log = log.where(F.col("snapshot") < before)
-        return log.agg(F.max("snapshot")).first()[0] or 0
-
-    def rows(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """Unmerged rows of the newest snapshot and later deltas (of batches < ``before``)."""
-        full = T.StructType([*self.schema.fields, T.StructField("batch", T.LongType())])
-        parts = read_parts(spark, f"{self.path}/since={self.newest_snapshot(spark, before)}", full)
-        if before is not None:
-            parts = parts.where(F.col("batch") < before)
-        return parts.drop("batch")
-
-    def commit(self, part: DataFrame, batch_id: int) -> DataFrame:
-        """Commit the partial aggregate of a batch; returns the rows written for it."""
-        spark = part.sparkSession
-        part = part.select(*self.schema.names)
-        since = self.newest_snapshot(spark, before=batch_id)
-        if self.snapshot_every and batch_id - since >= self.snapshot_every:
-            folder = f"{self.path}/since={batch_id}/batch={batch_id}"
-            commit_once(self.merge(self.rows(spark, before=batch_id).unionByName(part)), folder)
-            commit_once(spark.range(1).select(F.lit(batch_id).cast("long").alias("snapshot")), f"{self.path}/snapshots/{batch_id}")
-        else:
-            folder = f"{self.path}/since={since}/batch={batch_id}"
-            commit_once(part, folder)
-        return spark.read.schema(self.schema).parquet(folder)
-
-    def writer(self, partial: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-        """A ``foreachBatch`` function committing ``partial(batch)``."""
-        return lambda batch, batch_id: self.commit(partial(batch), batch_id) and None
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The merged table: one row per key."""
-        return self.merge(self.rows(spark))
+def read_latest(spark: SparkSession, table: str, *keys: str) -> DataFrame:
+    """The newest row of each key in a table that :func:`upsert_running_values` keeps."""
+    rows = spark.read.parquet(table)
+    values = [name for name in rows.columns if name not in (*keys, "batch")]
+    latest = F.max_by(F.struct(*values), "batch").alias("latest")
+    return rows.groupBy(*keys).agg(latest).select(*keys, "latest.*")

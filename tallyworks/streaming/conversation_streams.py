@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyworks.streaming.activity_streams import deduplicated
-from tallyworks.streaming.common import prefer_rocksdb_state, run_until_caught_up, state_partitions
+from tallyworks.streaming.common import append_rows
 
 ANSWER_WITHIN = "24 hours"
 SESSION_GAP = "30 minutes"
@@ -33,20 +33,6 @@ POSTS = T.StructType(
 )
 
 
-def _append(df: DataFrame, table: str, checkpoint: str) -> None:
-    """Append what the stream brings to ``table``, each row exactly once, also after a restart."""
-    prefer_rocksdb_state(df.sparkSession)
-    with state_partitions(df.sparkSession):
-        query = (
-            df.writeStream.format("parquet")
-            .outputMode("append")
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start(table)
-        )
-    run_until_caught_up(query)
-
-
 def _mentions(stream: DataFrame, lateness: str | None) -> DataFrame:
     """``id, author, mentioned, posted_at``: whom each distinct activity mentions, each name once."""
     posts = deduplicated(stream.select("id", "postedTime", "actor", "object"), lateness)
@@ -74,7 +60,7 @@ def mention_replies_stream(stream: DataFrame, table: str, checkpoint: str, laten
         "asked.id", "asked.author", "asked.mentioned", "asked.posted_at",
         F.col("answer.id").alias("answer_id"), F.col("answer.posted_at").alias("answered_at"),
     )
-    _append(replies, table, checkpoint)
+    append_rows(replies, table, checkpoint)
 
 
 def read_replies(spark: SparkSession, table: str) -> DataFrame:
@@ -94,7 +80,7 @@ def account_posts_stream(stream: DataFrame, table: str, checkpoint: str, latenes
     """
     posts = deduplicated(stream.select("id", "postedTime", "actor"), lateness)
     known = posts.select("id", F.col("actor.id").alias("actor_id"), F.col("postedTime").alias("posted_at")).where("actor_id IS NOT NULL")
-    _append(known, table, checkpoint)
+    append_rows(known, table, checkpoint)
 
 
 def read_sessions(spark: SparkSession, table: str) -> DataFrame:

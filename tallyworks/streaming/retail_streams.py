@@ -1,32 +1,19 @@
-"""Streaming jobs over retail lines: ingest with quarantine, dictionary and basket merges.
+"""Streaming jobs over retail lines: ingest with quarantine, dictionary and basket upserts.
 
-Retail lines carry no event-time guarantee, so none of these jobs keeps per-row
-state: validation is stateless, and the dictionary and basket tables are merge
-tables whose combine rules (``max`` of a ranked struct; set union and sum) give the
-same result for any batching and order.
+Retail lines carry no event-time guarantee.  Validation keeps no state; the dictionary and the
+baskets are streaming aggregations with one state entry per stock code or invoice, whose rules
+(``max`` of a ranked struct; set union and count) give the same result for any batching and order.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tallyworks.functions.timeparse import parse_invoice_ts
+from tallyworks.operators.retail import item_dictionary
 from tallyworks.plans.jobs import validate_retail, with_status
 from tallyworks.sources.io import is_committed
-from tallyworks.streaming.common import MergeTable, run_until_caught_up, state_partitions
-
-
-def _start(df: DataFrame, checkpoint: str, write_batch):
-    with state_partitions(df.sparkSession):
-        return (
-            df.writeStream.outputMode("append")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(write_batch)
-            .trigger(availableNow=True)
-            .start()
-        )
+from tallyworks.streaming.common import read_latest, run_batches, upsert_running_values
 
 
 def retail_ingest_stream(stream: DataFrame, rows: str, checkpoint: str) -> None:
@@ -43,96 +30,29 @@ def retail_ingest_stream(stream: DataFrame, rows: str, checkpoint: str) -> None:
         if not is_committed(batch.sparkSession, path):
             with_status(validate_retail(batch)).write.mode("append").partitionBy("status").parquet(path)
 
-    run_until_caught_up(_start(stream, checkpoint, write))
-
-
-# --- item dictionary ---------------------------------------------------------------------
-
-DICTIONARY_PART = T.StructType(
-    [
-        T.StructField("stock_code", T.StringType()),
-        T.StructField(
-            "best",
-            T.StructType(
-                [
-                    T.StructField("ts", T.TimestampType()),
-                    T.StructField("inv", T.StringType()),
-                    T.StructField("desc", T.StringType()),
-                ]
-            ),
-        ),
-    ]
-)
-
-
-def _dictionary_partial(batch: DataFrame) -> DataFrame:
-    cand = F.when(
-        F.col("description").isNotNull(),
-        F.struct(
-            parse_invoice_ts(F.col("invoice_date")).alias("ts"),
-            F.col("invoice_no").alias("inv"),
-            F.col("description").alias("desc"),
-        ),
-    )
-    return batch.where(F.col("stock_code").isNotNull()).groupBy("stock_code").agg(F.max(cand).alias("best"))
-
-
-def _merge_dictionary(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("stock_code").agg(F.max("best").alias("best"))
+    run_batches(stream, checkpoint, write)
 
 
-def dictionary_table(table: str, snapshot_every: int = 50) -> MergeTable:
-    """Best-ranked description candidate per code, merged by ``max``."""
-    return MergeTable(table, DICTIONARY_PART, _merge_dictionary, snapshot_every)
-
-
-def item_dictionary_merge(stream: DataFrame, table: str, checkpoint: str, snapshot_every: int = 50) -> None:
-    """Merge each batch's best description per code into the dictionary table."""
-    run_until_caught_up(_start(stream, checkpoint, dictionary_table(table, snapshot_every).writer(_dictionary_partial)))
+def item_dictionary_merge(stream: DataFrame, table: str, checkpoint: str) -> None:
+    """Keep the latest description of each stock code, or the code itself until it has one."""
+    upsert_running_values(item_dictionary(stream), table, checkpoint)
 
 
 def read_dictionary(spark: SparkSession, table: str) -> DataFrame:
-    """``(stock_code, description)``: the latest-ranked description, else the code itself."""
-    best = dictionary_table(table).read(spark)
-    return best.select("stock_code", F.coalesce(F.col("best.desc"), F.col("stock_code")).alias("description"))
-
-
-# --- invoice baskets ---------------------------------------------------------------------
+    """``(stock_code, description)`` so far."""
+    return read_latest(spark, table, "stock_code")
 
-BASKET_PART = T.StructType(
-    [
-        T.StructField("invoice_no", T.StringType()),
-        T.StructField("items", T.ArrayType(T.StringType())),
-        T.StructField("lines", T.LongType()),
-    ]
-)
 
-
-def _basket_partial(batch: DataFrame) -> DataFrame:
-    return (
-        batch.where(F.col("invoice_no").isNotNull())
+def retail_baskets_upsert(stream: DataFrame, table: str, checkpoint: str) -> None:
+    """Keep the distinct items and the number of lines of each invoice."""
+    baskets = (
+        stream.where(F.col("invoice_no").isNotNull())
         .groupBy("invoice_no")
         .agg(F.array_sort(F.collect_set("stock_code")).alias("items"), F.count("stock_code").alias("lines"))
     )
-
-
-def _merge_baskets(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("invoice_no").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-        F.sum("lines").alias("lines"),
-    )
-
-
-def basket_table(table: str, snapshot_every: int = 50) -> MergeTable:
-    """Invoice baskets merged by item-set union and line-count sum."""
-    return MergeTable(table, BASKET_PART, _merge_baskets, snapshot_every)
-
-
-def retail_baskets_upsert(stream: DataFrame, table: str, checkpoint: str, snapshot_every: int = 50) -> None:
-    """Merge each batch's lines into the basket table by invoice number."""
-    run_until_caught_up(_start(stream, checkpoint, basket_table(table, snapshot_every).writer(_basket_partial)))
+    upsert_running_values(baskets, table, checkpoint)
 
 
 def read_baskets(spark: SparkSession, table: str) -> DataFrame:
     """``(invoice_no, items, lines)``: one row per invoice."""
-    return basket_table(table).read(spark)
+    return read_latest(spark, table, "invoice_no")

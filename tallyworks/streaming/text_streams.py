@@ -5,24 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators.words import line_word_count
-from tallyworks.streaming.activity_streams import count_table
-from tallyworks.streaming.common import run_until_caught_up, state_partitions
+from tallyworks.streaming.common import read_latest, upsert_running_values
 
 
-def word_count_stream(stream: DataFrame, table: str, checkpoint: str, snapshot_every: int = 50) -> None:
-    """Commit each batch's token counts into the running-count table."""
-    writer = count_table(table, snapshot_every).writer(lambda b: line_word_count(b).withColumnRenamed("word", "key"))
-    with state_partitions(stream.sparkSession):
-        query = (
-            stream.writeStream.outputMode("append")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(writer)
-            .trigger(availableNow=True)
-            .start()
-        )
-    run_until_caught_up(query)
+def word_count_stream(stream: DataFrame, table: str, checkpoint: str) -> None:
+    """Keep the number of occurrences of each token."""
+    upsert_running_values(line_word_count(stream), table, checkpoint)
 
 
 def read_word_counts(spark: SparkSession, table: str) -> DataFrame:
-    """``(word, occurrences)`` over all committed batches."""
-    return count_table(table).read(spark).withColumnRenamed("key", "word")
+    """``(word, occurrences)`` so far."""
+    return read_latest(spark, table, "word")

@@ -108,14 +108,6 @@ def test_write_lines_in_order_and_over_earlier_output(spark, scratch):
     assert spark.read.text(path).count() == 3
 
 
-def test_commit_once_skips_a_committed_part(spark, scratch):
-    path = os.path.join(scratch, "part")
-    df = spark.createDataFrame([(1,), (2,)], "x int")
-    io.commit_once(df, path)
-    io.commit_once(df, path)
-    assert spark.read.parquet(path).count() == 2
-
-
 def test_sql_over_views(spark, sf0001):
     acts = catalog.activities(spark, sf0001)
     df = io.sql_over_views(spark, "SELECT count(*) AS n FROM {a} WHERE actor.displayName IS NOT NULL", a=acts)

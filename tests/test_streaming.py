@@ -55,7 +55,7 @@ def test_hashtag_counts_stream_counts_each_activity_once(spark, sf001, scratch):
     table, ck = os.path.join(scratch, "t"), os.path.join(scratch, "ck")
     _run_in_two_stops(spark, scratch, acts, ACTIVITY_SCHEMA,
                       lambda s: S.hashtag_counts_stream(s, table, ck), redeliver=acts.limit(300))
-    got = {r["tag"]: r["occurrences"] for r in S.read_running_counts(spark, table, "tag").collect()}
+    got = {r["tag"]: r["occurrences"] for r in S.read_hashtag_counts(spark, table).collect()}
     want = {r["tag"]: r["occurrences"] for r in A.hashtag_counts(A.distinct_activities(acts)).collect()}
     assert got == want
 
@@ -68,7 +68,7 @@ def test_mention_counts_and_accounts_stream(spark, sf001, scratch):
         S.mention_counts_stream(s, t1, os.path.join(scratch, "ck1"))
 
     _run_in_two_stops(spark, scratch, acts, ACTIVITY_SCHEMA, start, redeliver=acts.limit(200))
-    got = {r["user_name"]: r["occurrences"] for r in S.read_running_counts(spark, t1, "user_name").collect()}
+    got = {r["user_name"]: r["occurrences"] for r in S.read_mention_counts(spark, t1).collect()}
     want = {r["user_name"]: r["occurrences"] for r in A.mention_counts(A.distinct_activities(acts)).collect()}
     assert got == want
 
@@ -92,13 +92,17 @@ def test_hourly_counts_include_late_rows(spark, sf001, scratch):
     ordered = acts.withColumn("_row", F.col("_metadata.row_index"))
     in_order = ordered.repartitionByRange(6, "_row").sortWithinPartitions("_row").drop("_row")
     final = os.path.join(scratch, "final")
-    _run_in_two_stops(spark, scratch, in_order, ACTIVITY_SCHEMA,
-                      lambda s: S.hourly_hashtag_counts_stream(s, table, ck, final=final, snapshot_every=2), parts=None)
+
+    def start(s):
+        S.hourly_hashtag_counts_stream(s, table, ck)
+        S.final_hashtag_hours_stream(s, final, os.path.join(scratch, "ck-final"))
+
+    _run_in_two_stops(spark, scratch, in_order, ACTIVITY_SCHEMA, start, parts=None)
     got = {(r[0], r[1]): r[2] for r in S.read_hourly_counts(spark, table).collect()}
     uses = A.hashtag_texts(A.distinct_activities(acts), keep=["postedTime"])
     want = {(r[0], r[1]): r[2] for r in uses.groupBy(F.date_trunc("hour", "postedTime"), "tag").count().collect()}
     assert got == want
-    published = [(r[0], r[1], r[2]) for r in S.read_final_hours(spark, final).collect()]
+    published = [(r[0], r[1], r[2]) for r in spark.read.parquet(final).collect()]
     assert len(published) == len({(h, t) for h, t, _ in published}) > 0
     assert all(want[(h, t)] == c for h, t, c in published)
     newest = max(h for h, _ in want)
@@ -149,17 +153,30 @@ def test_word_count_stream(spark, sf0001, scratch):
     assert got == want
 
 
-def test_snapshots_keep_reads_bounded_and_equal(spark, sf0001, scratch):
-    lines = catalog.text_table(spark, sf0001, "product_text")
+def test_a_batch_run_again_after_a_crash_counts_once(spark, scratch):
+    lines = spark.createDataFrame([(i, f"made up line {i % 7}") for i in range(90)], "line_no long, line string")
     table, ck = os.path.join(scratch, "t"), os.path.join(scratch, "ck")
-    _run_in_two_stops(spark, scratch, lines, LINES_SCHEMA,
-                      lambda s: TS.word_count_stream(s, table, ck, snapshot_every=2), parts=7)
-    opened = sorted(f.rsplit("/", 3)[1:3] for f in TS.count_table(table).read(spark).inputFiles())
-    assert {tuple(folders) for folders in opened} == {("since=6", "batch=6")}
-    assert TS.count_table(table).newest_snapshot(spark, before=6) == 4
+
+    def start(s):
+        TS.word_count_stream(s, table, ck)
+
+    _run_in_two_stops(spark, scratch, lines, LINES_SCHEMA, start, parts=3)
+    # The last batch wrote its rows, but the crash came before it was noted as done.
+    for name in ("2", ".2.crc"):
+        os.remove(os.path.join(ck, "commits", name))
+    rows = spark.read.parquet(table).where("batch = 2").count()
+    start(file_stream(spark, os.path.join(scratch, "src"), LINES_SCHEMA, 1))
+    assert spark.read.parquet(table).where("batch = 2").count() == 2 * rows > 0
     got = {r["word"]: r["occurrences"] for r in TS.read_word_counts(spark, table).collect()}
-    want = {r["word"]: r["occurrences"] for r in W.line_word_count(lines).collect()}
-    assert got == want
+    assert got == {r["word"]: r["occurrences"] for r in W.line_word_count(lines).collect()}
+
+
+def test_running_tables_can_be_read_before_any_data(spark, scratch):
+    os.makedirs(f"{scratch}/src")
+    lines = file_stream(spark, f"{scratch}/src", LINES_SCHEMA)
+    TS.word_count_stream(lines, f"{scratch}/t", f"{scratch}/ck")
+    counts = TS.read_word_counts(spark, f"{scratch}/t")
+    assert counts.columns == ["word", "occurrences"] and counts.count() == 0
 
 
 def test_streams_read_their_own_table_only(spark, sf0001, scratch):
