@@ -10,6 +10,7 @@ from __future__ import annotations
 from decimal import ROUND_HALF_UP, Context, Decimal
 
 import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,3 +43,18 @@ def rounded_sum(parts: list[dict]) -> Decimal | None:
 def exact_total(parts: pd.Series) -> pd.Series:
     """See :func:`rounded_sum`, for an array of ``struct<exponent, total>``."""
     return pd.Series([rounded_sum(list(some)) for some in parts], dtype=object)
+
+
+def exact_amounts(lines: DataFrame, key: str, units: str, price: str, name: str) -> DataFrame:
+    """``key`` with the exact sum of units x price, rounded to two places, as ``name``.
+
+    Lines of one price are counted together, and totals of one exponent added up, before anything
+    is gathered, so a key gathers one total for each exponent.
+    """
+    priced = lines.groupBy(key, price).agg(F.sum(F.col(units).cast("long")).alias("units"))
+    priced = priced.select(key, F.col("units").cast("decimal(19,0)").alias("units"), shortest_decimal(price).alias("price"))
+    totals = priced.groupBy(key, F.col("price.exponent").alias("exponent")).agg(
+        F.try_sum(F.col("units") * F.col("price.digits").cast("decimal(18,0)")).alias("total")
+    )
+    parts = totals.groupBy(key).agg(F.collect_list(F.struct("exponent", "total")).alias("parts"))
+    return parts.select(key, exact_total("parts").alias(name))

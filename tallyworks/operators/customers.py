@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.formatting import double_text
+from tallyworks.functions.decimals import exact_amounts
 from tallyworks.functions.timeparse import utc_day
 from tallyworks.operators.ranking import ranked_all
 from tallyworks.plans.storage import Workspace
@@ -145,41 +145,33 @@ def _fifths(customers: DataFrame, value: str, better: Column, score: str) -> Dat
     ranked = ranked_all(customers.select(value), [better])
     worse = ranked.groupBy(value).agg((F.min("rank") - 1).alias("worse"))
     everyone = customers.select(F.count("*")).scalar()
-    return worse.select(value, (1 + F.floor(5 * F.col("worse") / everyone)).cast("int").alias(score))
+    return worse.select(F.col(value).alias("scored"), (1 + F.floor(5 * F.col("worse") / everyone)).cast("int").alias(score))
 
 
 def customer_segments(ingested: DataFrame) -> DataFrame:
     """Recency, frequency and spend of every customer with a sale, each scored from 1 to 5.
 
-    Prices are the decimals they are written as, so sums are exact (up to 12 places).
+    Prices are the decimals they are written as, and sums are exact.  A spend of more than 36 digits
+    is NULL and counts as the least.
     """
     finite = ~F.isnan("unit_price") & (F.abs("unit_price") < float("inf"))
     known = ingested.where(F.col("customer_id").isNotNull() & finite)
-    price = double_text(F.col("unit_price")).cast("decimal(24,12)")
-    sale = ~F.col("is_cancellation")
-    customers = (
-        known.groupBy("customer_id")
-        .agg(
-            F.max(F.when(sale, utc_day(F.col("invoice_ts")))).alias("last_day"),
-            F.count_distinct(F.when(sale, F.col("invoice_no"))).alias("orders"),
-            F.sum(F.col("quantity").cast("decimal(10,0)") * price).alias("exact_spend"),
-        )
-        .where(F.col("last_day").isNotNull())
+    orders = sales_of_known_customers(known).groupBy("customer_id").agg(
+        F.max(utc_day(F.col("invoice_ts"))).alias("last_day"), F.count_distinct("invoice_no").alias("orders")
     )
+    spend = exact_amounts(known, "customer_id", "quantity", "unit_price", "spend")
+    tables = Workspace(ingested.sparkSession, "customer-segments")
+    customers = tables.keep(orders.join(spend, "customer_id"), "customers")
     newest = customers.select(F.max("last_day")).scalar()
-    customers = customers.select(
-        "customer_id",
-        F.date_diff(newest, "last_day").alias("recency_days"),
-        "orders",
-        F.round("exact_spend", 2).cast("decimal(38,2)").alias("spend"),
-    )
+    customers = customers.select("customer_id", F.date_diff(newest, "last_day").alias("recency_days"), "orders", "spend")
     scored = customers
     for value, better, score in (
         ("recency_days", F.desc("recency_days"), "r_score"),
         ("orders", F.asc("orders"), "f_score"),
         ("spend", F.asc("spend"), "m_score"),
     ):
-        scored = scored.join(_fifths(customers, value, better, score), value)
+        fifths = _fifths(customers, value, better, score)
+        scored = scored.join(fifths, F.col(value).eqNullSafe(F.col("scored"))).drop("scored")
     return scored.select(*customers.columns, "r_score", "f_score", "m_score")
 
 

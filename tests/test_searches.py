@@ -90,3 +90,16 @@ def test_amounts_are_summed_exactly(spark):
     assert decimals.rounded_sum([{"exponent": -3, "total": Decimal(2675)}]) == Decimal("2.68")
     assert decimals.rounded_sum([{"exponent": -3, "total": Decimal(-15)}, {"exponent": 20, "total": Decimal(1)}]) == Decimal(10) ** 20 - Decimal("0.01")
     assert decimals.rounded_sum([{"exponent": 36, "total": Decimal(1)}]) is None
+
+
+def test_spend_is_exact_for_tiny_and_huge_prices(spark):
+    rows = [
+        (1, "a", False, 3, 1e-13), (1, "a", False, 1, 0.005), (1, "C1", True, -1, 1e13),
+        (2, "b", False, 2, 1e15), (2, "b", False, 1, 0.1), (2, "b", False, 1, 0.2),
+        (3, "c", False, 1, 1e300), (4, "C2", True, -1, 5.0), (5, "d", False, 1, float("nan")), (None, "e", False, 1, 1.0),
+    ]
+    sales = spark.createDataFrame(rows, "customer_id int, invoice_no string, is_cancellation boolean, quantity int, unit_price double")
+    found = customers.customer_segments(sales.withColumn("invoice_ts", F.timestamp_seconds(F.lit(1_700_000_000)))).collect()
+    assert {r.customer_id: (r.spend, r.r_score, r.m_score) for r in found} == {
+        1: (Decimal("-9999999999999.99"), 1, 2), 2: (Decimal("2000000000000000.30"), 1, 4), 3: (None, 1, 1),
+    }
