@@ -13,7 +13,8 @@ Each conversation becomes one text::
 
 Adjacent turns of one role share a block, with ``<turn+>`` between them.  A control string
 inside a text gets a backslash in front (as does one that has backslashes already), so no
-text can end its turn, and :func:`read_turns` gives back every turn as it was.
+text can end its turn.  ``>``, line feeds and backslashes in a role are written as ``\\g``, ``\\n`` and
+``\\b``.  :func:`read_turns` gives back every turn as it was.
 
 ``loss_spans`` lists the stretches (start and length in characters) that a model learns
 from: the texts of the assistant.  NULL texts and roles count as empty; turns with equal
@@ -32,6 +33,8 @@ CONTROL = r"(\\*)(</?turn)"
 ESCAPED_CONTROL = r"\\(\\*)(</?turn)"
 TURN_END = "\n</turn>\n"
 SAME_ROLE = "\n<turn+>\n"
+# How characters that would break an opening mark are written in roles; the backslash comes first.
+ROLE_ESCAPES = {"\\": "\\b", ">": "\\g", "\n": "\\n"}
 
 
 def escape(text: Column) -> Column:
@@ -43,17 +46,20 @@ def unescape(text: Column) -> Column:
 
 
 def _opening(role: Column) -> Column:
+    for character, written in ROLE_ESCAPES.items():
+        role = F.replace(role, F.lit(character), F.lit(written))
     return F.concat(F.lit("<turn "), role, F.lit(">\n"))
 
 
-def format_conversations(turns: DataFrame, learned_role: str = LEARNED_ROLE) -> DataFrame:
-    """``conv_id, formatted, loss_spans`` from rows of ``conv_id, turn, role, text``.
+def _role(written: Column) -> Column:
+    for character, escaped in reversed(ROLE_ESCAPES.items()):
+        written = F.replace(written, F.lit(escaped), F.lit(character))
+    return written
+
 
-    Roles are names: characters that would end the opening mark (``>`` and line feeds)
-    are left out of them.
-    """
-    role = F.translate(F.coalesce("role", F.lit("")), ">\n", "")
-    turn = F.struct("turn", role.alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+def format_conversations(turns: DataFrame, learned_role: str = LEARNED_ROLE) -> DataFrame:
+    """``conv_id, formatted, loss_spans`` from rows of ``conv_id, turn, role, text``."""
+    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     gathered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
     def marked(t: Column, i: Column) -> Column:
@@ -66,31 +72,20 @@ def format_conversations(turns: DataFrame, learned_role: str = LEARNED_ROLE) ->
         )
         return F.struct(lead.alias("lead"), escape(t["text"]).alias("text"), (t["role"] == learned_role).alias("learn"))
 
-    def after(ends: Column, p: Column) -> Column:
-        last = F.coalesce(F.get(ends, F.size(ends) - 1), F.lit(0))
-        return F.array_append(ends, last + F.char_length(p["lead"]) + F.char_length(p["text"]))
-
     pieces = F.col("pieces")
-    span = F.transform(
-        pieces,
-        lambda p, i: F.when(
-            p["learn"],
-            F.struct(
-                (F.get(F.col("ends"), i) - F.char_length(p["text"])).alias("start"),
-                F.char_length(p["text"]).alias("length"),
-            ),
-        ),
-    )
-    return (
-        gathered.withColumn("pieces", F.transform("turns", marked))
-        .withColumn("ends", F.aggregate(pieces, F.array().cast("array<int>"), after))
-        .select(
-            "conv_id",
-            F.concat(
-                F.array_join(F.transform(pieces, lambda p: F.concat(p["lead"], p["text"])), ""), F.lit(TURN_END)
-            ).alias("formatted"),
-            F.filter(span, lambda s: s.isNotNull()).alias("loss_spans"),
-        )
+
+    def after(mask: Column, p: Column) -> Column:
+        """The length so far and the learned stretches in it, with one more piece."""
+        start, length = mask["length"] + F.char_length(p["lead"]), F.char_length(p["text"])
+        span = F.struct(start.alias("start"), length.alias("length"))
+        spans = F.when(p["learn"], F.array_append(mask["spans"], span)).otherwise(mask["spans"])
+        return F.struct((start + length).alias("length"), spans.alias("spans"))
+
+    nothing = F.struct(F.lit(0).alias("length"), F.array().cast("array<struct<start:int,length:int>>").alias("spans"))
+    return gathered.withColumn("pieces", F.transform("turns", marked)).select(
+        "conv_id",
+        F.concat(F.array_join(F.transform(pieces, lambda p: F.concat(p["lead"], p["text"])), ""), F.lit(TURN_END)).alias("formatted"),
+        F.aggregate(pieces, nothing, after, lambda mask: mask["spans"]).alias("loss_spans"),
     )
 
 
@@ -100,7 +95,7 @@ def read_turns(formatted: Column) -> Column:
 
     def turns_of(block: Column) -> Column:
         opening = F.substring_index(block, ">\n", 1)
-        role = F.substring(opening, len("<turn ") + 1, 1 << 30)
+        role = _role(F.substring(opening, len("<turn ") + 1, 1 << 30))
         texts = F.substring(block, F.char_length(opening) + 3, F.lit((1 << 31) - 1))
         return F.transform(
             F.split(texts, r"\n<turn\+>\n"), lambda t: F.struct(role.alias("role"), unescape(t).alias("text"))

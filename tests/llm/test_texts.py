@@ -148,6 +148,19 @@ def test_turns_of_one_role_share_a_block(spark):
     assert [row.formatted[s.start : s.start + s.length] for s in row.loss_spans] == ["a", "b"]
 
 
+def test_any_role_and_many_turns_are_read_back(spark):
+    # Made-up roles that hold marks of the format.
+    roles = ["user", "a>b", "a\nb", "\\g", "\\", ">\n</turn>\n", "", None, "\\b>", "+", "assistant"]
+    rows = [(1, i, role, f"</turn> {i}") for i, role in enumerate(roles)] + [(2, i, "assistant", "x" * (i % 9)) for i in range(1_000)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    formatted = chat.format_conversations(turns)
+    read = {r.conv_id: r for r in formatted.select("conv_id", chat.read_turns(F.col("formatted")).alias("turns"), chat.read_learned(F.col("formatted"), F.col("loss_spans")).alias("learned")).collect()}
+    for conv in (1, 2):
+        assert [tuple(t) for t in read[conv].turns] == [(role or "", text) for c, _, role, text in rows if c == conv]
+        assert read[conv].learned == [text for c, _, role, text in rows if c == conv and role == "assistant"]
+    assert chat.format_conversations(turns.where("false")).collect() == []
+
+
 def test_names_are_cut_into_words():
     model = urls.Segmenter({"free": 50, "bets": 20, "online": 40, "freeb": 1, "a": 60})
     assert model.words("www.FreeBetsOnline-24.com")[1:] == ["free", "bets", "online", "0", "com"]
