@@ -167,8 +167,10 @@ def links(prints: DataFrame, max_distance: int = MAX_DISTANCE, exact_blocks: int
     equal_blocks = F.array(*[differing.bitwiseAND(F.lit(int(np.uint64(m).astype(np.int64)))) == 0 for m in masks])
     # Of all choices of equal blocks that a pair shares, only the first gives the link.
     first_choice = F.array_position(equal_blocks, True) == F.col("key").bitwiseAND(255) + 1
+    # Each fingerprint becomes dozens of rows, which a size estimated from its table doesn't show, so
+    # the join is told not to broadcast them.
     return (
-        keyed.join(keyed.withColumnRenamed("u", "v"), "key")
+        keyed.hint("merge").join(keyed.withColumnRenamed("u", "v"), "key")
         .where((F.col("u") < F.col("v")) & (F.bit_count(differing) <= max_distance) & first_choice)
         .select("u", "v")
         .distinct()

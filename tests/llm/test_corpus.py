@@ -156,6 +156,11 @@ def test_rows_without_ids_are_kept_once_per_group(make_docs, odd_rows):
     assert [r.doc_id for r in simhash.keep_first(docs).collect()] == [None]
 
 
+def test_keys_of_fingerprints_are_not_broadcast(spark):
+    prints = spark.range(100).withColumnRenamed("id", "fingerprint")
+    assert "Broadcast" not in simhash.links(prints)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_chains_and_stars(spark):
     rng = random.Random(12)
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 260)]
