@@ -208,4 +208,6 @@ def keep_first(docs: DataFrame) -> DataFrame:
     row_name = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "text_key").alias("name")
     first = near_duplicates(docs).select("root", row_name).groupBy("root").agg(F.min("name").alias("name"))
     named = docs.select(F.struct("*").alias("row"), "doc_id", text_key(F.col("text")).alias("text_key"))
-    return named.select("row", row_name).join(first, "name", "left_semi").dropDuplicates(["name"]).select("row.*")
+    # One name for each group may be as many as there are documents, so they aren't broadcast.
+    kept = named.select("row", row_name).join(first.hint("merge"), "name", "left_semi")
+    return kept.dropDuplicates(["name"]).select("row.*")

@@ -161,6 +161,11 @@ def test_keys_of_fingerprints_are_not_broadcast(spark):
     assert "Broadcast" not in simhash.links(prints)._jdf.queryExecution().executedPlan().toString()
 
 
+def test_names_of_kept_documents_are_not_broadcast(make_docs):
+    plan = simhash.keep_first(make_docs(["one text", "another text"]))._jdf.queryExecution().executedPlan().toString()
+    assert [line for line in plan.splitlines() if "LeftSemi" in line and "SortMergeJoin" in line]
+
+
 def test_components_of_chains_and_stars(spark):
     rng = random.Random(12)
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 260)]
