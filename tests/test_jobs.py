@@ -3,6 +3,7 @@
 import glob
 import os
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyworks import catalog
@@ -37,6 +38,15 @@ def test_jobs_replace_their_output_and_nothing_else(spark, sf0001, scratch):
     assert jobs.retail_ingest_job(retail.limit(0), os.path.join(scratch, "retail")).count() == 0
 
 
+def test_ingested_rows_are_written_without_sorting_them(spark, sf0001, scratch, monkeypatch):
+    key, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *args: (seen.append(spark.conf.get(key)), write(self, *args)))
+    before, retail = spark.conf.get(key), catalog.retail_lines(spark, sf0001)
+    good = jobs.retail_ingest_job(retail, os.path.join(scratch, "retail"))
+    assert seen == ["2"] and spark.conf.get(key) == before
+    assert good.count() + jobs.read_quarantine(spark, os.path.join(scratch, "retail", "rows")).count() == retail.count()
+
+
 def test_word_count_job_writes_one_line_per_word(spark, sf0001, scratch):
     counts = jobs.word_count_job(catalog.text_table(spark, sf0001, "product_text"), scratch)
     text = _text(os.path.join(scratch, "lines"))
