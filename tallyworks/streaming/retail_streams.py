@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.retail import item_dictionary
-from tallyworks.plans.jobs import validate_retail, with_status
+from tallyworks.plans.jobs import validate_retail, write_by_status
 from tallyworks.sources.io import is_committed
 from tallyworks.streaming.common import read_latest, run_batches, upsert_running_values
 
@@ -28,7 +28,7 @@ def retail_ingest_stream(stream: DataFrame, rows: str, checkpoint: str) -> None:
     def write(batch: DataFrame, batch_id: int) -> None:
         path = f"{rows}/batch={batch_id}"
         if not is_committed(batch.sparkSession, path):
-            with_status(validate_retail(batch)).write.mode("append").partitionBy("status").parquet(path)
+            write_by_status(validate_retail(batch), path, "append")
 
     run_batches(stream, checkpoint, write)
 

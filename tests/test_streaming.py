@@ -4,6 +4,7 @@ import os
 from datetime import datetime, timedelta, timezone
 import shutil
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyworks import catalog
@@ -223,3 +224,11 @@ def test_two_people_who_answer_each_other_often_are_not_paired_post_by_post(spar
     assert spark.read.parquet(f"{scratch}/t").count() == len(posts)
     answers = {r.id: r.answer_id for r in CS.read_replies(spark, f"{scratch}/t").collect()}
     assert answers == {f"{i:03}": f"{i // 2 * 2 + 2:03}" for i in range(len(posts) - 2)}
+
+
+def test_streamed_retail_rows_are_written_without_sorting_them(spark, sf0001, scratch, monkeypatch):
+    key, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *args: (seen.append(self._spark.conf.get(key)), write(self, *args)))
+    source = file_stream(spark, catalog.only(catalog.table_path(sf0001, "retail_lines")), RETAIL_SCHEMA)
+    RS.retail_ingest_stream(source, f"{scratch}/rows", f"{scratch}/ck")
+    assert seen == ["2"]
