@@ -1,14 +1,17 @@
 """Pairs that are nearly equal: customers by what they buy, descriptions by how they are spelt.
 
-Neither join compares everything with everything.  Both first look for something that a
-similar pair must share, and check only the pairs that do.
+Nearly all customers share some item with each other, so their sets are compared directly, part by
+part.  Descriptions first meet in something that similar ones must share, and only those are compared.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.plans.storage import Workspace
@@ -16,11 +19,59 @@ from tallyworks.plans.storage import Workspace
 SIMILAR_SHARE = Fraction(3, 10)
 LEAST_ITEMS = 5
 MOST_EDITS = 2
-
-
-def _needed(share: Fraction, size: Column) -> Column:
-    """``ceil(share x size)`` in whole numbers."""
-    return F.floor((size * share.numerator + share.denominator - 1) / share.denominator)
+# Two parts are compared by one task, so these bound its memory.
+SETS_IN_PART = 16_000
+ITEMS_IN_PART = 1_000_000
+LEAST_PARTS = 8
+PAIRS_IN_BATCH = 100_000
+
+
+def _comparison(share: Fraction) -> Callable[[tuple[pa.Scalar, ...], Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that finds the similar sets between two parts, or within one if both are the same."""
+
+    def compare(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets = pa.Table.from_batches(batches).sort_by("part").combine_chunks()
+        owners, items = (sets[name].chunk(0) for name in ("owner", "items"))
+        sizes = items.value_lengths().to_numpy().astype("int64")
+        codes = items.flatten().dictionary_encode().indices.to_numpy()
+        ends = np.cumsum(sizes)
+        # The sets of one part are looked up among those of the other, which are listed by item.
+        one, two = (part.as_py() for part in key)
+        within = one == two
+        split = int(np.searchsorted(sets["part"].to_numpy(), two))
+        if split == len(sizes):
+            return
+        listed = codes[ends[split] - sizes[split] :]
+        holders = np.repeat(np.arange(len(sizes) - split), sizes[split:])[np.argsort(listed, kind="stable")]
+        holders = np.split(holders, np.cumsum(np.bincount(listed, minlength=codes.max() + 1))[:-1])
+        others = sizes[split:]
+
+        found, waiting = [], 0
+        for x in range(len(sizes) if within else split):
+            size = int(sizes[x])
+            common = np.bincount(np.concatenate([holders[code] for code in codes[ends[x] - size : ends[x]]]), minlength=len(others))
+            # The larger set alone needs ``share`` of its items in common; few sets get past this.
+            near = np.flatnonzero(common >= -(-size * share.numerator // share.denominator))
+            near = near[near > x] if within else near
+            either = size + others[near] - common[near]
+            similar = common[near] * share.denominator >= either * share.numerator
+            near, either = near[similar], either[similar]
+            if len(near):
+                found.append((np.full(len(near), x), near + split, common[near], either))
+                waiting += len(near)
+            if waiting >= PAIRS_IN_BATCH:
+                yield _pairs(owners, found)
+                found, waiting = [], 0
+        if found:
+            yield _pairs(owners, found)
+
+    return compare
+
+
+def _pairs(owners: pa.Array, found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    x, y, common, either = (np.concatenate(column) for column in zip(*found))
+    columns = [owners.take(pa.array(x)), owners.take(pa.array(y)), pa.array(common), pa.array(either)]
+    return pa.RecordBatch.from_arrays(columns, ["x", "y", "common", "either"])
 
 
 def similar_sets(
@@ -28,42 +79,22 @@ def similar_sets(
 ) -> DataFrame:
     """``(a, b, common, either)``: owners whose common items are at least ``share`` of the items of either.
 
-    Items are put in order, the rarest first.  If two sets are similar, so many items are common that
-    one of them lies near the front of both; only pairs that share such an item are
-    compared, and only if what follows it can still bring enough.  Frequent items are hardly ever
-    near the front, which keeps their owners from being paired.
+    The sets are dealt into parts of bounded size, and every two parts meet in one task, which counts
+    the common items of their sets.  The only pairs that leave it are similar ones.
     """
     tables = Workspace(members.sparkSession, "similar-sets")
     pairs = members.select(F.col(owner).alias("owner"), F.col(item).alias("item")).dropna().distinct()
-    holders = pairs.groupBy("item").agg(F.count("*").alias("holders"))
-    ordered = F.array_sort(F.collect_list(F.struct("holders", "item")))
-    sets = pairs.join(holders, "item").groupBy("owner").agg(F.transform(ordered, lambda entry: entry["item"]).alias("items"))
-    sets = tables.keep(sets.withColumn("size", F.size("items").cast("long")).where(F.col("size") >= least_items), "sets")
-
-    # Of a pair, the larger set needs ``share`` of its own size in common and the smaller one more.
-    both = 2 * share / (1 + share)
-    front = sets.select("owner", "size", F.posexplode("items").alias("at", "item"))
-    larger = front.where(F.col("at") <= F.col("size") - _needed(share, F.col("size")))
-    smaller = front.where(F.col("at") <= F.col("size") - _needed(both, F.col("size")))
-    x, y = smaller.alias("x"), larger.alias("y")
-    first = (F.col("x.size") < F.col("y.size")) | ((F.col("x.size") == F.col("y.size")) & (F.col("x.owner") < F.col("y.owner")))
-    rest = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
-    enough = _needed(share / (1 + share), F.col("x.size") + F.col("y.size"))
-    near = (
-        x.join(y, F.col("x.item") == F.col("y.item"))
-        .where(first & (F.col("x.size") >= _needed(share, F.col("y.size"))) & (rest >= enough))
-        .select(F.col("x.owner").alias("x"), F.col("y.owner").alias("y"))
-        .distinct()
-    )
-    compared = (
-        near.join(sets.select(F.col("owner").alias("x"), F.col("items").alias("of_x")), "x")
-        .join(sets.select(F.col("owner").alias("y"), F.col("items").alias("of_y")), "y")
-        .withColumn("common", F.size(F.array_intersect("of_x", "of_y")).cast("long"))
-        .withColumn("either", F.size("of_x") + F.size("of_y") - F.col("common"))
-    )
-    return compared.where(F.col("common") * share.denominator >= F.col("either") * share.numerator).select(
-        F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "common", "either"
-    )
+    sets = pairs.groupBy("owner").agg(F.collect_list("item").alias("items")).where(F.size("items") >= least_items)
+    sets = tables.keep(sets, "sets")
+
+    known = sets.agg(F.count("*").alias("sets"), F.coalesce(F.sum(F.size("items")), F.lit(0)).alias("items")).first()
+    parts = max(LEAST_PARTS, -(-known["sets"] // SETS_IN_PART), -(-known["items"] // ITEMS_IN_PART))
+    other = F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("other")
+    dealt = sets.withColumn("part", F.pmod(F.xxhash64("owner"), F.lit(parts)).cast("int")).select("*", other)
+    meeting = dealt.groupBy(F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"))
+    owner_type = sets.schema["owner"].dataType.simpleString()
+    similar = meeting.applyInArrow(_comparison(share), f"x {owner_type}, y {owner_type}, common long, either long")
+    return similar.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "common", "either")
 
 
 def similar_customers(sales: DataFrame) -> DataFrame:

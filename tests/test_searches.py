@@ -65,6 +65,17 @@ def test_similar_sets_equal_a_full_comparison(spark):
         assert got == {pair for pair in pairs if pair[2] >= share * pair[3]}
 
 
+def test_similar_sets_meet_in_parts_and_never_as_joined_pairs(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "SETS_IN_PART", 4)
+    sets = {f"owner {n}": {f"item {i}" for i in range(n % 3, n % 3 + 5 + n % 4)} for n in range(50)}
+    frame = spark.createDataFrame([(owner, item) for owner, items in sets.items() for item in items], "owner string, item string")
+    found = similarity.similar_sets(frame, "owner", "item")
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    pairs = [(*sorted((a, b)), len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sets, 2)]
+    assert sorted(tuple(row) for row in found.collect()) == sorted(pair for pair in pairs if 10 * pair[2] >= 3 * pair[3])
+    assert similarity.similar_sets(frame.limit(0), "owner", "item").count() == 0
+
+
 def edits_between(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
