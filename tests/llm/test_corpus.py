@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -188,6 +189,14 @@ def test_index_finds_recurring_strings():
         assert [found.tolist() for found in run_index.recurring(texts, length)] == want
 
 
+def test_spans_end_with_their_text():
+    # The second text's starts go on where those of the first one end.
+    starts = pd.DataFrame({"id": [1, 1, 2, 2, 2], "start": [5, 6, 7, 8, 20]}, index=[0, 0, 1, 1, 1])
+    size = repeats.REPEAT
+    assert repeats.spans(starts).values.tolist() == [[1, 5, 6 + size], [2, 7, 8 + size], [2, 20, 20 + size]]
+    assert repeats.spans(starts.iloc[:0]).empty
+
+
 @pytest.mark.parametrize("group_bytes", [1 << 20, 3_000])
 def test_repeats_equal_brute_force(make_docs, odd_rows, monkeypatch, group_bytes):
     monkeypatch.setattr(repeats, "GROUP_BYTES", group_bytes)  # the small bound sends most groups to the counted path
