@@ -154,12 +154,23 @@ def read_json_in_order(spark: SparkSession, path: str) -> DataFrame:
     ISO 8601 texts become timestamps.  Fields without a value anywhere are kept, as text.
     """
     inferred = spark.read.option("inferTimestamp", True).json(path).schema
-    lines, nested = spark.read.text(path), dict(_structs(inferred))
-    keys = [F.first(F.json_object_keys(F.get_json_object("value", where)), ignorenulls=True) for where in nested]
-    order = dict(zip(nested, lines.agg(*[key.alias(f"k{i}") for i, key in enumerate(keys)]).first())) if nested else {}
+    order = first_keys(spark.read.text(path), [where for where, _ in _structs(inferred)])
     return spark.read.schema(_ordered(inferred, "$", order)).json(path)
 
 
+def first_keys(lines: DataFrame, paths: list[str]) -> dict[str, list[str] | None]:
+    """The keys of the first object at each JSON path, in the order they have there.
+
+    Most paths have an object within the first lines.  All lines are read only for paths without one there.
+    """
+    keys = {path: F.json_object_keys(F.get_json_object("value", path)) for path in paths}
+    head = lines.select(*[column.alias(f"k{i}") for i, column in enumerate(keys.values())]).head(1000)
+    found = {path: next((row[i] for row in head if row[i] is not None), None) for i, path in enumerate(paths)}
+    if missing := [path for path in paths if found[path] is None]:
+        found |= zip(missing, lines.agg(*[F.first(keys[path], ignorenulls=True) for path in missing]).first())
+    return found
+
+
 def _structs(kind: DataType, where: str = "$") -> Iterator[tuple[str, StructType]]:
     """Each struct in a type with its JSON path; for structs in arrays, that of the first one."""
     if isinstance(kind, ArrayType):

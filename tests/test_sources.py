@@ -59,6 +59,26 @@ def test_json_without_a_declared_schema(spark, sf0001, scratch):
     assert spark.sql("SELECT count(*) FROM tweets").first()[0] == acts.count()
 
 
+def test_key_order_is_taken_from_the_first_lines(spark):
+    # Made-up lines; those after the first partition can't be read.
+    line = F.when(F.col("id") < 2000, F.lit('{"b": {"z": 1, "y": [{"d": 1, "c": 2}]}, "a": null}')).otherwise(F.raise_error(F.lit("read too far")))
+    lines = spark.range(0, 4000, 1, 2).select(line.alias("value"))
+    found = io.first_keys(lines, ["$", "$['b']", "$['b']['y'][0]"])
+    assert found == {"$": ["b", "a"], "$['b']": ["z", "y"], "$['b']['y'][0]": ["d", "c"]}
+
+
+def test_json_fields_keep_their_order_where_objects_come_late_or_never(spark, scratch):
+    # Made-up lines, blank and repeated ones among them: one object after thousands of nulls, one not first in its array.
+    path = os.path.join(scratch, "late.json")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('{"n": 1, "late": null, "hidden": null}\n\n' * 3000)
+        fh.write('{"n": 2, "late": {"z": "x", "a": null}, "hidden": [null, {"q": 1, "p": 2}]}\n{"n": 3, "late": {"a": 1, "z": "y"}}\n')
+    loaded = io.read_json_in_order(spark, path)
+    assert loaded.schema.simpleString() == "struct<n:bigint,late:struct<z:string,a:bigint>,hidden:array<struct<p:bigint,q:bigint>>>"
+    assert loaded.count() == 3002
+    assert [tuple(row.late) for row in loaded.where("n > 1").orderBy("n").collect()] == [("x", None), ("y", 1)]
+
+
 def test_headerless_text_survives_as_a_table(spark, scratch):
     rows = [("a\tb", 1, 0.5), ('say "hi"\nthere ', None, 1e300), (None, 3, None), (" x", 3, 2.0)]
     frame = spark.createDataFrame(rows, "t string, n int, d double")
