Closed itemsets: rare items are dropped before rows are shuffled

Symptom: country_frequent_itemsets shuffled 149 MB for 21 MB of retail lines.
Evidence: all 2.5 million different rows were shuffled three times, twice to remove repeats and once to join the frequent items, though only 950 pairs of country and item are frequent and a third of the rows hold one.
Fix: the frequent items are written first, so Spark knows their size. While they are small, they are broadcast and the join drops all other rows before the shuffle; otherwise both sides are shuffled as before. Repeated lines are removed while baskets are collected.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 554 -> 397 s, shuffle 1.43 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2962 -> 1372 s, shuffle 12.52 -> 3.94 GB, spill 0.00 -> 0.09 GB, read 1.63 -> 1.33 GB, longest task 22 -> 29 s, peak JVM execution memory of a task 1242 -> 906 MB; with hot keys, at 1 GB of input CPU 577 -> 405 s, shuffle 1.35 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.plans.storage import Workspace
+
 
 def item_bits(baskets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of the items in ascending order, and for each a bit vector of the baskets with it."""
@@ -68,17 +70,19 @@ def closed_itemsets(items: DataFrame, group: str, basket: str, item: str, min_su
     ``ceil(min_support x n)`` of them contain it.
     """
     columns = {"group": F.col(group), "basket": F.col(basket), "item": F.col(item)}
-    rows = items.select(*[column.alias(name) for name, column in columns.items()]).dropna().distinct()
+    rows = items.select(*[column.alias(name) for name, column in columns.items()]).dropna()
     baskets = rows.select("group", "basket").distinct().groupBy("group").agg(F.count("*").alias("baskets"))
     needed = F.greatest(F.ceil(F.lit(min_support) * F.col("baskets")), F.lit(1))
-    common = rows.groupBy("group", "item").agg(F.count("*").alias("holders")).join(baskets, "group")
+    common = rows.distinct().groupBy("group", "item").agg(F.count("*").alias("holders")).join(baskets, "group")
     common = common.withColumn("needed", needed).where("holders >= needed")
     # Numbers ascend with the number of holders, so the commonest items have the smallest searches.
     number = F.row_number().over(Window.partitionBy("group").orderBy("holders", "item"))
     common = common.select("group", "item", "needed", number.alias("number"))
+    # Once written, its size is known: while it is small, the join drops rare items before rows are shuffled.
+    common = Workspace(items.sparkSession, "closed-itemsets").keep(common, "common")
 
     numbered = rows.join(common, ["group", "item"]).groupBy("group", "basket", "needed")
-    numbered = numbered.agg(F.array_sort(F.collect_list("number")).alias("numbers"))
+    numbered = numbered.agg(F.array_sort(F.collect_set("number")).alias("numbers"))
     shares = numbered.select("group", "needed", "numbers", F.explode("numbers").alias("first"))
     group_type = rows.schema["group"].dataType.simpleString()
     found = shares.groupBy("group", "first").applyInPandas(_mine, f"group {group_type}, numbers array<int>, freq long")

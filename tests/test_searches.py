@@ -6,6 +6,7 @@ from decimal import Decimal
 from fractions import Fraction
 from itertools import chain, combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.functions import decimals
@@ -34,6 +35,29 @@ def test_closed_itemsets_of_each_group(spark):
     assert len(got) == len(want) and {(row.group, tuple(row.items), row["size"], row.freq) for row in got} == want
 
 
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+def test_closed_itemsets_drop_rare_items_before_the_shuffle_if_common_ones_are_few(spark, limit):
+    lines = [("x", n // 3, f"item {n % 7}") for n in range(300)] * 2 + [("x", n, f"rare {n}") for n in range(100)]
+    frame = spark.createDataFrame(spark.sparkContext.parallelize(lines, 3), "group string, basket long, item string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    try:
+        found = closed_itemsets.closed_itemsets(frame, "group", "basket", "item", 0.1)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        single = {row["items"][0]: row.freq for row in found.collect() if row["size"] == 1}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert ("SortMergeJoin" in plan) == (limit == "-1")
+    assert single == {f"item {i}": len({n // 3 for n in range(300) if n % 7 == i}) for i in range(7)}
+
+
+def test_closed_itemsets_of_nothing_and_of_incomplete_rows(spark):
+    rows = [(None, 1, "a"), ("x", None, "a"), ("y", 1, None), ("z", 1, ""), ("z", 1, ""), ("", 2, "a")]
+    frame = spark.createDataFrame(rows, "group string, basket long, item string")
+    found = closed_itemsets.closed_itemsets(frame, "group", "basket", "item", 0.5)
+    assert sorted(map(tuple, found.collect())) == [("", ["a"], 1, 1), ("z", [""], 1, 1)]
+    assert closed_itemsets.closed_itemsets(frame.limit(0), "group", "basket", "item", 0.5).collect() == []
+
+
 def test_purchase_sequences_equal_a_direct_count(spark):
     rng = random.Random(2)
     rows = [(c, f"2024-01-{rng.randint(1, 6):02d}", rng.choice("aaabbcde")) for c in range(12) for _ in range(rng.randint(1, 12))]
